@@ -15,6 +15,10 @@ from atlasflow import catalogs as C
 from atlasflow.plans import clean as CL
 from atlasflow.plans import extract as X
 from atlasflow.plans import views as V
+from atlasflow.plans import analyses as A
+from atlasflow.plans import insights as I
+from atlasflow.plans import load as L
+from atlasflow.plans import reports as R
 from atlasflow.plans.warehouse import warehouse_for
 from atlasflow.sources.tables import read_table
 
@@ -214,3 +218,173 @@ def vw_impacts_base(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def vw_demographic_profile_base(spark: SparkSession, source_dir: str) -> DataFrame:
     return V.vw_demographic_profile_base(_wh(spark, source_dir))
+
+
+# -- analyses ------------------------------------------------------------------------
+
+
+
+def _best(spark, source_dir):
+    return A.best_figure_per_year(V.vw_international_comparison(_wh(spark, source_dir)))
+
+
+def _pair(spark, source_dir, focus=C.HOME_NAME, rival=C.RIVAL_NAME, y0=None, y1=None):
+    return A.pair_frame(_best(spark, source_dir), focus, rival, y0, y1)
+
+
+def headline_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return A.headline_indicators(V.vw_top_motives(wh), V.vw_origin_countries(wh),
+                                 V.vw_international_comparison(wh), V.vw_migrant_risks(wh),
+                                 V.vw_impacts_on_home(wh))
+
+
+def motive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.motive_summary(V.vw_top_motives(_wh(spark, source_dir)))
+
+
+def motives_ranked(spark: SparkSession, source_dir: str, category: str = "All", ascending: bool = False) -> DataFrame:
+    return A.motives_ranked(V.vw_top_motives(_wh(spark, source_dir)), category, ascending)
+
+
+def best_figure_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _best(spark, source_dir)
+
+
+def focus_overview(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME) -> DataFrame:
+    return A.focus_overview(_best(spark, source_dir), focus)
+
+
+def focus_snapshot(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, year: int | None = None) -> DataFrame:
+    return A.focus_snapshot(_best(spark, source_dir), focus, year)
+
+
+def top_peers(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, k: int = 3) -> DataFrame:
+    return A.top_peers(_best(spark, source_dir), focus, k)
+
+
+def peer_series(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, peers=None,
+                y0: int | None = None, y1: int | None = None) -> DataFrame:
+    return A.peer_series(_best(spark, source_dir), focus, peers, y0, y1)
+
+
+def year_leaders(spark: SparkSession, source_dir: str, year: int | None = None, n: int = 10) -> DataFrame:
+    return A.year_leaders(_best(spark, source_dir), year, n)
+
+
+def focus_trend(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME,
+                y0: int | None = None, y1: int | None = None) -> DataFrame:
+    return A.focus_trend(_best(spark, source_dir), focus, y0, y1)
+
+
+def origin_summary(spark: SparkSession, source_dir: str, minimum: int | None = None) -> DataFrame:
+    return A.origin_summary(V.vw_origin_countries(_wh(spark, source_dir)), minimum)
+
+
+def origins_ranked(spark: SparkSession, source_dir: str, countries=None) -> DataFrame:
+    return A.origins_ranked(V.vw_origin_countries(_wh(spark, source_dir)), countries)
+
+
+def origin_evolution(spark: SparkSession, source_dir: str, countries=None,
+                     y0: int | None = None, y1: int | None = None) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return A.origin_evolution(V.vw_origin_countries(wh), V.vw_international_comparison(wh), countries, y0, y1)
+
+
+def top_origins_flagged(spark: SparkSession, source_dir: str, n: int = 6, rival: str = C.RIVAL_NAME) -> DataFrame:
+    return A.top_origins_flagged(V.vw_origin_countries(_wh(spark, source_dir)), n, rival)
+
+
+def risk_tag_totals(spark: SparkSession, source_dir: str, wanted=None) -> DataFrame:
+    return A.risk_tag_totals(V.vw_migrant_risks(_wh(spark, source_dir)), wanted)
+
+
+def risk_combo_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.risk_combo_summary(V.vw_migrant_risks(_wh(spark, source_dir)))
+
+
+def risk_rows(spark: SparkSession, source_dir: str, mode: str = "All", tags=None, ascending: bool = False) -> DataFrame:
+    return A.risk_rows(V.vw_migrant_risks(_wh(spark, source_dir)), mode, tags, ascending)
+
+
+def pair_series(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, rival: str = C.RIVAL_NAME,
+                y0: int | None = None, y1: int | None = None) -> DataFrame:
+    return _pair(spark, source_dir, focus, rival, y0, y1)[0]
+
+
+def pair_headline(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, rival: str = C.RIVAL_NAME) -> DataFrame:
+    ps, span = _pair(spark, source_dir, focus, rival)
+    return A.pair_headline(ps, span, V.vw_origin_countries(_wh(spark, source_dir)), focus, rival)
+
+
+def pair_evolution(spark: SparkSession, source_dir: str, metric: str = "total", cumulative: bool = False) -> DataFrame:
+    return A.pair_evolution(_pair(spark, source_dir)[0], metric, cumulative)
+
+
+def pair_share(spark: SparkSession, source_dir: str, scope: str = "range") -> DataFrame:
+    ps, span = _pair(spark, source_dir)
+    return A.pair_share(ps, span, scope=scope)
+
+
+def pair_yearly_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.pair_yearly_table(_pair(spark, source_dir)[0])
+
+
+def pair_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    ps, span = _pair(spark, source_dir)
+    return A.pair_gap(ps, span)
+
+
+def pair_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    ps, span = _pair(spark, source_dir)
+    return A.pair_heatmap(ps, span)
+
+
+def pair_scaled_risks(spark: SparkSession, source_dir: str, scaled: bool = True) -> DataFrame:
+    tags = A.risk_tag_totals(V.vw_migrant_risks(_wh(spark, source_dir)))
+    return A.pair_scaled_risks(tags, pair_headline(spark, source_dir), scaled)
+
+
+def pair_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.pair_yoy(_pair(spark, source_dir)[0])
+
+
+def pair_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.pair_summary(_pair(spark, source_dir)[0])
+
+
+# -- clean-table analyses and reports -------------------------------------------------
+
+def incident_cause_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.incident_cause_tags(_wh(spark, source_dir).clean_incidents())
+
+
+def stock_top_corridors(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return I.stock_top_corridors(_wh(spark, source_dir).clean_stock(), k)
+
+
+def approx_distinct_origins(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.approx_distinct_origins(_wh(spark, source_dir).clean_stock())
+
+
+def approx_stock_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.approx_stock_quantiles(_wh(spark, source_dir).clean_stock())
+
+
+def demographic_flows_all_asylum(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = X.extract_demographics(read_table(spark, source_dir, "demographic_pages"), asylum=None)
+    return I.demographic_flows(CL.clean_demographics(raw, per_asylum=True))
+
+
+def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.cleaning_report(_wh(spark, source_dir))
+
+
+def unmatched_statistics_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return L.unresolved_statistics(wh.harmonized(), wh.clean_demographics(), wh.countries())
+
+
+def check_country_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return L.check_country_constraints(wh.country_candidates(), wh.regions())
