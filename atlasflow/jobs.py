@@ -18,8 +18,10 @@ from atlasflow.plans import views as V
 from atlasflow.plans import analyses as A
 from atlasflow.plans import insights as I
 from atlasflow.plans import load as L
+from atlasflow.plans import publish as P
 from atlasflow.plans import reports as R
-from atlasflow.plans.warehouse import warehouse_for
+from atlasflow.plans.warehouse import build_digest, warehouse_for
+from atlasflow.session import fresh_work_path, work_path
 from atlasflow.sources.tables import read_table
 
 
@@ -388,3 +390,21 @@ def unmatched_statistics_countries(spark: SparkSession, source_dir: str) -> Data
 def check_country_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return L.check_country_constraints(wh.country_candidates(), wh.regions())
+
+
+# -- full job and exports --------------------------------------------------------------
+
+
+
+def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole job into ``out_dir`` (default: a folder keyed by the source below the checkpoint folder)."""
+    target = out_dir or work_path(spark, "builds", build_digest(source_dir))
+    return P.build_warehouse(spark, source_dir, target)
+
+
+def export_views(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return P.export_views(_wh(spark, source_dir), out_dir or fresh_work_path(spark, "views"))
+
+
+def export_documents(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    return P.export_documents(_wh(spark, source_dir), out_dir or fresh_work_path(spark, "documents"))
