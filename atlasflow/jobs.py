@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
 from atlasflow.plans import clean as CL
+from atlasflow.plans import edits as ED
 from atlasflow.plans import extract as X
 from atlasflow.plans import views as V
 from atlasflow.plans import analyses as A
@@ -408,3 +409,59 @@ def export_views(spark: SparkSession, source_dir: str, out_dir: str | None = Non
 
 def export_documents(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     return P.export_documents(_wh(spark, source_dir), out_dir or fresh_work_path(spark, "documents"))
+
+
+# -- record edits -------------------------------------------------------------------------
+
+def _edit_run(spark: SparkSession, source_dir: str) -> dict:
+    """Updates, then deletions over the updated tables, and creations over the loaded tables.
+
+    Each changed snapshot is written to a new folder (never over its input)
+    and read back; the results are shared by the edit jobs of one session.
+    """
+    wh = _wh(spark, source_dir)
+    if "edit_run" in wh._lazy:
+        return wh._lazy["edit_run"]
+    tables = {t: wh.table(t) for t in C.WAREHOUSE_TABLES if t != "audit"}
+    edits = wh.raw("record_edits")
+    profiles = wh.profiles()
+    up_out, up_audit, t1 = ED.apply_updates(spark, tables, profiles, edits)
+    t1 = _write_snapshot(spark, t1, tables, "updated")
+    del_out, del_audit, t2 = ED.apply_deletes(t1, profiles, edits)
+    t2 = _write_snapshot(spark, t2, t1, "deleted")
+    cr_out, cr_audit, t3 = ED.apply_creates(spark, tables, edits)
+    t3 = _write_snapshot(spark, t3, tables, "created")
+    run = {"updates": up_out, "deletes": del_out, "creates": cr_out,
+           "audit": up_audit.unionByName(del_audit).unionByName(cr_audit),
+           "snapshots": (t1, t2, t3)}
+    wh._lazy["edit_run"] = run
+    return run
+
+
+def _write_snapshot(spark: SparkSession, new: dict, old: dict, label: str) -> dict:
+    folder = fresh_work_path(spark, f"snapshot-{label}")
+    out = {}
+    for name, df in new.items():
+        if df is old.get(name):
+            out[name] = df
+            continue
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
+def apply_record_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _edit_run(spark, source_dir)["updates"]
+
+
+def apply_record_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _edit_run(spark, source_dir)["deletes"]
+
+
+def apply_record_creates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _edit_run(spark, source_dir)["creates"]
+
+
+def audit_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _edit_run(spark, source_dir)["audit"]
