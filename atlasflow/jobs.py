@@ -465,3 +465,17 @@ def apply_record_creates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def audit_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     return _edit_run(spark, source_dir)["audit"]
+
+
+# -- streaming --------------------------------------------------------------------------------
+
+def stream_demographic_pages(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Run the demographics stream over what has arrived; returns the current clean table."""
+    from atlasflow.streaming.ingest import stream_demographic_pages as run
+    return run(spark, source_dir, work or fresh_work_path(spark, "stream-demographics"))
+
+
+def stream_incident_lines(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    """Run the incident stream over what has arrived; returns the current clean incidents."""
+    from atlasflow.streaming.ingest import stream_incident_lines as run
+    return run(spark, source_dir, work or fresh_work_path(spark, "stream-incidents"))[0]
