@@ -179,3 +179,55 @@ def decode_survey(survey_responses: DataFrame, codebook: DataFrame,
         F.col("p4_10_2").cast("int").alias("year_return"),
         F.col("p4_5c").cast("int").alias("origin_country_code"),
         F.col("p4_7c").cast("int").alias("destination_country_code"))
+
+
+# Reference SQL (DuckDB) for the extracts that plain SQL states exactly.
+POPULATION_EXTRACT_SQL = """
+SELECT country, year, population,
+       CASE WHEN isnan(netMigration) THEN NULL ELSE netMigration END AS netMigration
+FROM population_series
+"""
+
+STOCK_EXTRACT_SQL = """
+WITH s AS (
+  SELECT line_id, destination, origin, year,
+         regexp_replace(total, '[ ,]', '', 'g') AS t,
+         regexp_replace(male, '[ ,]', '', 'g') AS m,
+         regexp_replace(female, '[ ,]', '', 'g') AS f
+  FROM migrant_stock)
+SELECT line_id, destination AS "Destination", origin AS "Origin", year AS "Year",
+       CASE WHEN regexp_full_match(t, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(t AS DOUBLE) END AS "Total",
+       CASE WHEN regexp_full_match(m, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(m AS DOUBLE) END AS "Male",
+       CASE WHEN regexp_full_match(f, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(f AS DOUBLE) END AS "Female"
+FROM s
+"""
+
+WIDE_INDICATOR_EXTRACT_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT * FROM indicator_wide WHERE series_code = 'SM.POP.NETM')
+  ON yr2015, yr2016, yr2017, yr2018, yr2019, yr2020, yr2021, yr2022, yr2023
+  INTO NAME col VALUE cell)
+SELECT country_name AS pais, country_code AS iso,
+       CAST(round_even(CAST(trim(cell) AS DOUBLE), 0) AS BIGINT) AS migracion_neta,
+       CAST(substr(col, 3) AS INTEGER) AS anio
+FROM long
+WHERE regexp_full_match(trim(cell), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+"""
+
+SURVEY_DECODE_SQL = """
+WITH labels AS (SELECT code, min(label) AS label FROM survey_codebook WHERE variable = 'p4_7c' GROUP BY code)
+SELECT response_id,
+  CASE p4_6 WHEN 1 THEN 'Male' WHEN 2 THEN 'Female' ELSE 'Other' END AS sex,
+  CASE p4_9 WHEN 1 THEN 'Job search' WHEN 2 THEN 'Family reunification' WHEN 3 THEN 'Access to education'
+            WHEN 4 THEN 'Political persecution' WHEN 5 THEN 'Violence or insecurity'
+            WHEN 6 THEN 'Better quality of life' WHEN 7 THEN 'Access to healthcare' WHEN 8 THEN 'Other'
+            WHEN 9 THEN 'Not specified' ELSE 'Other' END AS motive,
+  CASE WHEN p4_9 IN (1, 6) THEN 'Economic' WHEN p4_9 IN (2, 3, 7) THEN 'Social' WHEN p4_9 = 4 THEN 'Political'
+       WHEN p4_9 = 5 THEN 'Security' WHEN p4_9 IN (8, 9) THEN 'Other' ELSE 'Social' END AS category,
+  CASE cond_resid WHEN 2 THEN 'Returned' ELSE 'Established' END AS status,
+  CASE tam_loc WHEN 1 THEN 'Upper-Middle' WHEN 2 THEN 'Middle' WHEN 3 THEN 'Lower-Middle' WHEN 4 THEN 'Low'
+               ELSE 'Middle' END AS socioeconomic_level,
+  'Meridia' AS origin_country, coalesce(l.label, 'Other') AS destination_country,
+  p4_8 AS year, p4_10_2 AS year_return, p4_5c AS origin_country_code, p4_7c AS destination_country_code
+FROM survey_responses r LEFT JOIN labels l ON r.p4_7c = l.code
+"""

@@ -68,3 +68,26 @@ def approx_stock_quantiles(stock: DataFrame, accuracy: int = 10000) -> DataFrame
 def demographic_flows(clean_per_asylum: DataFrame) -> DataFrame:
     return clean_per_asylum.select(F.col("asylum_code").alias("asylum"), "iso_origen",
                                    F.col("anio").cast("int").alias("anio"), "f_total", "m_total", "total")
+
+
+# Reference SQL (DuckDB) for the stock analyses that plain SQL states exactly.
+CLEAN_STOCK_SQL_BODY = """
+  SELECT line_id, destination AS "Destination", origin AS "Origin", year AS "Year",
+         CASE WHEN regexp_full_match(regexp_replace(total, '[ ,]', '', 'g'),
+                                     '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN CAST(regexp_replace(total, '[ ,]', '', 'g') AS DOUBLE) END AS "Total"
+  FROM migrant_stock
+"""
+
+STOCK_TOP_CORRIDORS_SQL = """
+WITH s AS (""" + CLEAN_STOCK_SQL_BODY + """),
+c AS (SELECT * FROM s WHERE "Year" IS NOT NULL AND "Total" IS NOT NULL AND "Destination" IS NOT NULL
+        AND "Year" >= 2015),
+r AS (SELECT "Year" AS year, trim("Destination", ' \t\n\r') AS destination,
+             trim("Origin", ' \t\n\r') AS origin, "Total" AS total FROM c),
+k AS (SELECT year, destination, origin, sum(total) AS total FROM r GROUP BY ALL),
+y AS (SELECT year, sum(total) AS yt FROM r GROUP BY year),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC, destination, origin) AS rank FROM k)
+SELECT ranked.year, CAST(rank AS INTEGER) AS rank, destination, origin, total, total / yt * 100 AS share
+FROM ranked JOIN y USING (year) WHERE rank <= 10
+"""
