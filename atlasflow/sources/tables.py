@@ -11,9 +11,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A raw input table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(source_dir, name))
+def read_table(spark: SparkSession, source_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """A raw input table; Catalyst prunes columns and pushes filters into the scan.
+
+    A small file may arrive as a single split, which would run all per-row
+    parsing in one task; such inputs are spread over the cluster first.
+    Large inputs already have many splits and are read as they are.
+    """
+    df = spark.read.parquet(table_path(source_dir, name))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition when the input has fewer splits than the cluster has cores."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def optional_scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
