@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atlasflow.functions.numbers import parse_number, round_half_even
+from atlasflow.functions.numbers import round_half_even
 
 COUNTRY_PAYLOAD = T.ArrayType(T.StructType([
     T.StructField("name", T.StructType([T.StructField("common", T.StringType())])),
@@ -46,9 +46,15 @@ def is_json_object(c) -> F.Column:
     return F.json_object_keys(c).isNotNull()
 
 
+def json_number(c) -> F.Column:
+    """A JSON scalar's text as a double (plain or exponent notation); other text is null."""
+    text = F.trim(c)
+    return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
+
+
 def _int_text(c) -> F.Column:
     """JSON scalar text to an integer: whole numbers only, else null."""
-    v = parse_number(c)
+    v = json_number(c)
     return F.when(v == F.floor(v), v.try_cast("long"))
 
 
@@ -83,7 +89,7 @@ def flatten_indicator_json(pages: DataFrame, y0: int, y1: int, ok_status: int =
     exploded = good.select(
         "fetch_id", "request_code",
         F.explode(F.from_json(rows_text, INDICATOR_ROWS)).alias("_r"))
-    value = parse_number(F.col("_r")["value"])
+    value = json_number(F.col("_r")["value"])
     year = _int_text(F.col("_r")["date"])
     out = exploded.select(
         "fetch_id",
