@@ -113,6 +113,7 @@ def parse_demographic_page(pages: DataFrame) -> DataFrame:
 def flatten_demographic_items(pages: DataFrame) -> DataFrame:
     """One row per item of the given (already selected) pages.
 
+    Items are numbered from 1 within their page, like pages and lines.
     Names fall back to the request codes; absent counts are 0.
     """
     exploded = pages.select("page_id", "origin_code", "asylum_code",
@@ -121,7 +122,7 @@ def flatten_demographic_items(pages: DataFrame) -> DataFrame:
     counts = [F.coalesce(_int_text(it[c]), F.lit(0)).cast("long").alias(c) for c in DEMOGRAPHIC_COUNTS]
     return exploded.select(
         "page_id",
-        F.col("item_no").cast("int").alias("item_no"),
+        (F.col("item_no") + 1).cast("int").alias("item_no"),
         _int_text(it["year"]).cast("int").alias("anio"),
         F.coalesce(it["coo_name"], F.col("origin_code")).alias("pais_origen"),
         F.coalesce(it["coo"], F.col("origin_code")).alias("iso_origen"),
