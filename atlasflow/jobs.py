@@ -423,7 +423,7 @@ def _edit_run(spark: SparkSession, source_dir: str) -> dict:
     if "edit_run" in wh._lazy:
         return wh._lazy["edit_run"]
     tables = {t: wh.table(t) for t in C.WAREHOUSE_TABLES if t != "audit"}
-    edits = wh.raw("record_edits")
+    edits = ED.sequence_edits(wh.raw("record_edits"))
     profiles = wh.profiles()
     up_out, up_audit, t1 = ED.apply_updates(spark, tables, profiles, edits)
     t1 = _write_snapshot(spark, t1, tables, "updated")

@@ -54,10 +54,15 @@ OUTCOME_SCHEMA = "edit_id BIGINT, entity STRING, outcome STRING, matched BIGINT"
 AUDIT_COLUMNS = ["edit_id", "affected_table", "affected_id", "action_type", "action_timestamp", "db_user"]
 
 
+def sequence_edits(edits: DataFrame) -> DataFrame:
+    """All edits with ``seq``, their dense position in (edited_at, edit_id) order."""
+    return assign_keys(edits, ["edited_at", "edit_id"], "seq")
+
+
 def ordered_edits(edits: DataFrame, action: str) -> DataFrame:
-    """Edits of one action with ``seq``, their dense position in (edited_at, edit_id) order."""
-    sel = edits.where(F.col("action") == action)
-    return assign_keys(sel, ["edited_at", "edit_id"], "seq")
+    """Edits of one action with ``seq`` (computed here unless already present)."""
+    seqd = edits if "seq" in edits.columns else sequence_edits(edits)
+    return seqd.where(F.col("action") == action)
 
 
 # -- dimension replay ------------------------------------------------------------------

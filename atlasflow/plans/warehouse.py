@@ -100,7 +100,8 @@ class Warehouse:
         return self._memo("c_inc", lambda: CL.clean_incidents(self.incident_extract()))
 
     def risk_catalog(self) -> DataFrame:
-        return self._memo("c_risks", lambda: CL.derive_risk_catalog(self.clean_incidents()))
+        # Read by the risks dimension and by the risk links: written once.
+        return self._written("risk_catalog", lambda: CL.derive_risk_catalog(self.clean_incidents()))
 
     # -- written tables -------------------------------------------------------
     def _written(self, name: str, build) -> DataFrame:
