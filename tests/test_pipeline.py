@@ -63,3 +63,43 @@ def test_edit_outcomes_cover_every_edit(spark, sf0001):
         out = job(spark, sf0001)
         assert out.count() == edits.where(F.col("action") == action).count()
         assert out.select("edit_id").distinct().count() == out.count()
+
+
+def _read_pages_sequentially(rows, asylum="MEX", cap=50):
+    """A plain Python paged reader over recorded pages: the rule the job must match."""
+    import json
+    pages = {}
+    for pid, o, a, p, st, body in rows:
+        if a != asylum:
+            continue
+        k = (o, a, p)
+        if k not in pages or pid < pages[k][0]:
+            pages[k] = (pid, st, body)
+    items = set()
+    for o, a in sorted({(o, a) for (o, a, _) in pages}):
+        p = 1
+        while p <= cap and (o, a, p) in pages:
+            pid, st, body = pages[(o, a, p)]
+            try:
+                js = json.loads(body) if st == 200 else None
+            except ValueError:
+                js = None
+            if not isinstance(js, dict) or not js.get("items"):
+                break
+            for i, it in enumerate(js["items"], start=1):
+                items.add((pid, i, it.get("coo") or o, it.get("total") or 0))
+            max_pages = js.get("maxPages") or 1
+            if p >= cap or p >= max_pages:
+                break
+            p += 1
+    return items
+
+
+def test_paged_extract_matches_sequential_reader(spark, sf0001):
+    from atlasflow.sources.tables import read_table
+    raw = read_table(spark, sf0001, "demographic_pages").select(
+        "page_id", "origin_code", "asylum_code", "page", "http_status", "body").collect()
+    expected = _read_pages_sequentially([tuple(r) for r in raw])
+    got = {(r["page_id"], r["item_no"], r["iso_origen"], r["total"])
+           for r in jobs.extract_demographics_api(spark, sf0001).collect()}
+    assert got == expected
