@@ -7,6 +7,7 @@ names.  Only queries whose result plain SQL states exactly are listed.
 from atlasflow.plans.extract import (
     POPULATION_EXTRACT_SQL, STOCK_EXTRACT_SQL, SURVEY_DECODE_SQL, WIDE_INDICATOR_EXTRACT_SQL,
 )
+from atlasflow.plans.clean import CLEAN_SURVEY_SQL
 from atlasflow.plans.insights import STOCK_TOP_CORRIDORS_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -15,4 +16,5 @@ ORACLE_SQL: dict[str, str] = {
     "extract_wide_indicator": WIDE_INDICATOR_EXTRACT_SQL,
     "decode_survey": SURVEY_DECODE_SQL,
     "stock_top_corridors": STOCK_TOP_CORRIDORS_SQL,
+    "clean_survey": CLEAN_SURVEY_SQL,
 }

@@ -198,3 +198,30 @@ def derive_risk_catalog(clean_incident_rows: DataFrame) -> DataFrame:
     return causes.select("description",
                          classify_keywords("description", C.RISK_KEYWORD_RULES, C.DEFAULT_RISK_TYPE).alias("type"),
                          "first_seen")
+
+
+# Reference SQL (DuckDB) for the survey profiles, built on the decoding SQL.
+def _clean_survey_sql() -> str:
+    from atlasflow.plans.extract import SURVEY_DECODE_SQL
+    return """
+WITH d AS (""" + SURVEY_DECODE_SQL + """),
+y AS (SELECT *, CASE WHEN year BETWEEN 1 AND 24 THEN year + 2000
+                     WHEN year BETWEEN 25 AND 98 THEN year + 1900 END AS y2 FROM d),
+v AS (SELECT response_id,
+        CASE WHEN trim(sex) IN ('Male', 'Female', 'Other') THEN trim(sex) ELSE 'Other' END AS sex,
+        trim(origin_country) AS origin_country, destination_country, trim(motive) AS motive,
+        CASE WHEN trim(category) IN ('Economic', 'Political', 'Security', 'Social', 'Other')
+             THEN trim(category) ELSE 'Social' END AS category,
+        y2 AS year,
+        CASE WHEN trim(socioeconomic_level) IN ('Low', 'Lower-Middle', 'Middle', 'Upper-Middle', 'High')
+             THEN trim(socioeconomic_level) ELSE 'Middle' END AS socioeconomic_level,
+        CASE WHEN trim(status) IN ('In transit', 'Established', 'Returned', 'Deported')
+             THEN trim(status) ELSE 'Established' END AS status
+      FROM y WHERE y2 BETWEEN 2015 AND 2024)
+SELECT sex, origin_country, destination_country, motive, category, year, socioeconomic_level, status,
+       min(response_id) AS first_response_id
+FROM v GROUP BY ALL
+"""
+
+
+CLEAN_SURVEY_SQL = _clean_survey_sql()
