@@ -34,27 +34,27 @@ def _pct(part, whole) -> F.Column:
 
 # -- headline and motives ------------------------------------------------------
 
-def headline_indicators(v1: DataFrame, v2: DataFrame, v3: DataFrame, v4: DataFrame, v5: DataFrame) -> DataFrame:
+def headline_indicators(motives_view: DataFrame, origins_view: DataFrame, comparison_view: DataFrame, risks_view: DataFrame, impacts_view: DataFrame) -> DataFrame:
     """Five headline numbers; an empty view gives 0."""
     return combine_rows([
-        v1.agg(F.coalesce(F.sum("total_migrations"), F.lit(0)).cast("long").alias("migrations")),
-        v2.agg(F.count_distinct("origin_country").cast("long").alias("origin_countries")),
-        v3.agg(F.count(F.lit(1)).cast("long").alias("comparison_rows")),
-        v4.agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("long").alias("risk_cases")),
-        v5.agg(F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("impact_records")),
+        motives_view.agg(F.coalesce(F.sum("total_migrations"), F.lit(0)).cast("long").alias("migrations")),
+        origins_view.agg(F.count_distinct("origin_country").cast("long").alias("origin_countries")),
+        comparison_view.agg(F.count(F.lit(1)).cast("long").alias("comparison_rows")),
+        risks_view.agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("long").alias("risk_cases")),
+        impacts_view.agg(F.coalesce(F.sum("frequency"), F.lit(0)).cast("long").alias("impact_records")),
     ])
 
 
-def motive_summary(v1: DataFrame) -> DataFrame:
+def motive_summary(motives_view: DataFrame) -> DataFrame:
     """Total, leading motive and category with shares, distinct counts; no row for an empty view."""
-    top = v1.agg(
+    top = motives_view.agg(
         F.sum("total_migrations").cast("long").alias("total"),
         F.min_by(F.struct("motive", "total_migrations"),
                  F.struct(-F.col("total_migrations"), F.col("category"), F.col("motive"))).alias("_top"),
         F.count_distinct("motive").alias("motives"),
         F.count_distinct("category").alias("categories"),
         F.count(F.lit(1)).alias("_rows"))
-    cats = v1.groupBy("category").agg(F.sum("total_migrations").alias("_cat_total"))
+    cats = motives_view.groupBy("category").agg(F.sum("total_migrations").alias("_cat_total"))
     lead = cats.agg(F.min_by(F.struct("category", "_cat_total"),
                              F.struct(-F.col("_cat_total"), F.col("category"))).alias("_lead"))
     both = combine_rows([top, lead]).where(F.col("_rows") > 0)
@@ -67,9 +67,9 @@ def motive_summary(v1: DataFrame) -> DataFrame:
         F.col("motives").cast("long"), F.col("categories").cast("long"))
 
 
-def motives_ranked(v1: DataFrame, category: str = "All", ascending: bool = False) -> DataFrame:
+def motives_ranked(motives_view: DataFrame, category: str = "All", ascending: bool = False) -> DataFrame:
     """Motives of one category (or all) with share of the shown total and a label."""
-    rows = v1 if category == "All" else v1.where(F.col("category") == category)
+    rows = motives_view if category == "All" else motives_view.where(F.col("category") == category)
     shown = rows.agg(F.sum("total_migrations").alias("_shown"))
     df = combine_rows([rows, shown])
     pct = round_half_even(_pct(F.col("total_migrations"), F.col("_shown")), 1)
@@ -83,9 +83,9 @@ def motives_ranked(v1: DataFrame, category: str = "All", ascending: bool = False
 
 # -- comparison (best figure per country and year) ---------------------------------
 
-def best_figure_per_year(v3: DataFrame) -> DataFrame:
+def best_figure_per_year(comparison_view: DataFrame) -> DataFrame:
     """The largest figure per (country, year); a partial aggregate, safe under skew."""
-    rows = v3.where(F.col("year").isNotNull() & F.col("total_migrants").isNotNull())
+    rows = comparison_view.where(F.col("year").isNotNull() & F.col("total_migrants").isNotNull())
     best = F.max_by(F.struct("total_migrants", "world_percentage", "source"),
                     F.struct(F.col("total_migrants"), F.col("source"), F.col("world_percentage")))
     return rows.groupBy("destination_country", "year").agg(best.alias("_b")).select(
@@ -187,8 +187,8 @@ def focus_trend(best: DataFrame, focus: str = C.HOME_NAME, y0: int | None = None
 
 # -- origins ---------------------------------------------------------------------
 
-def origin_summary(v2: DataFrame, minimum: int | None = None) -> DataFrame:
-    rows = v2 if minimum is None else v2.where(F.col("total_migrants") >= minimum)
+def origin_summary(origins_view: DataFrame, minimum: int | None = None) -> DataFrame:
+    rows = origins_view if minimum is None else origins_view.where(F.col("total_migrants") >= minimum)
     agg = rows.agg(
         F.min_by(F.struct("origin_country", "total_migrants"),
                  F.struct(-F.col("total_migrants"), F.col("origin_country"))).alias("_top"),
@@ -204,13 +204,13 @@ def _rank_by_total(df: DataFrame, name_col: str) -> F.Column:
     return F.row_number().over(Window.orderBy(F.desc("total_migrants"), F.col(name_col)))
 
 
-def origins_ranked(v2: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
-    rows = v2
+def origins_ranked(origins_view: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
+    rows = origins_view
     if countries is not None:
         if len(countries) == 0:
-            rows = v2.where(F.lit(False))
+            rows = origins_view.where(F.lit(False))
         else:
-            rows = v2.where(F.col("origin_country").isin(list(countries)))
+            rows = origins_view.where(F.col("origin_country").isin(list(countries)))
     # The origin view has one row per origin country: bounded by the country list.
     return rows.select(
         _rank_by_total(rows, "origin_country").cast("int").alias("position"),
@@ -218,25 +218,25 @@ def origins_ranked(v2: DataFrame, countries: Sequence[str] | None = None) -> Dat
         log_scale("total_migrants").alias("map_value"))
 
 
-def top_origins(v2: DataFrame, n: int) -> DataFrame:
-    return v2.orderBy(F.desc("total_migrants"), "origin_country").limit(n)
+def top_origins(origins_view: DataFrame, n: int) -> DataFrame:
+    return origins_view.orderBy(F.desc("total_migrants"), "origin_country").limit(n)
 
 
-def origin_evolution(v2: DataFrame, v3: DataFrame, countries: Sequence[str] | None = None,
+def origin_evolution(origins_view: DataFrame, comparison_view: DataFrame, countries: Sequence[str] | None = None,
                      y0: int | None = None, y1: int | None = None) -> DataFrame:
-    spark = v3.sparkSession
+    spark = comparison_view.sparkSession
     if countries is None:
-        chosen = top_origins(v2, 5).select(F.col("origin_country").alias("destination_country"))
+        chosen = top_origins(origins_view, 5).select(F.col("origin_country").alias("destination_country"))
     else:
         chosen = spark.createDataFrame([(c,) for c in countries], "destination_country STRING")
-    rows = v3.join(F.broadcast(chosen.distinct()), "destination_country", "left_semi")
-    span = _span(v3.where(F.col("year").isNotNull()), y0, y1)
+    rows = comparison_view.join(F.broadcast(chosen.distinct()), "destination_country", "left_semi")
+    span = _span(comparison_view.where(F.col("year").isNotNull()), y0, y1)
     return _in_span(rows, span).select("destination_country", "year", "total_migrants",
                                        "world_percentage", "source")
 
 
-def top_origins_flagged(v2: DataFrame, n: int = 6, rival: str = C.RIVAL_NAME) -> DataFrame:
-    top = top_origins(v2, n)
+def top_origins_flagged(origins_view: DataFrame, n: int = 6, rival: str = C.RIVAL_NAME) -> DataFrame:
+    top = top_origins(origins_view, n)
     return top.select(_rank_by_total(top, "origin_country").cast("int").alias("position"),
                       "origin_country", "total_migrants",
                       (F.col("origin_country") == rival).alias("is_rival"))
@@ -244,22 +244,22 @@ def top_origins_flagged(v2: DataFrame, n: int = 6, rival: str = C.RIVAL_NAME) ->
 
 # -- risk tags -------------------------------------------------------------------
 
-def tagged(v4: DataFrame, vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
-    return v4.withColumn("tags", extract_tags("risk", vocabulary))
+def tagged(risks_view: DataFrame, vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
+    return risks_view.withColumn("tags", extract_tags("risk", vocabulary))
 
 
 def vocabulary_frame(spark: SparkSession, vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
     return spark.createDataFrame([(t, i) for i, t in enumerate(vocabulary)], "tag STRING, _vorder INT")
 
 
-def risk_tag_totals(v4: DataFrame, wanted: Sequence[str] | None = None,
+def risk_tag_totals(risks_view: DataFrame, wanted: Sequence[str] | None = None,
                     vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
     """Cases per tag, overall and within multi-tag labels; every term gets a row."""
-    t = tagged(v4, vocabulary)
+    t = tagged(risks_view, vocabulary)
     per_tag = (t.select(F.explode("tags").alias("tag"), "cases", (F.size("tags") >= 2).alias("_combo"))
                 .groupBy("tag").agg(F.sum("cases").alias("_cases"),
                                     F.sum(F.when(F.col("_combo"), F.col("cases")).otherwise(0)).alias("_combo_cases")))
-    vocab = vocabulary_frame(v4.sparkSession, vocabulary)
+    vocab = vocabulary_frame(risks_view.sparkSession, vocabulary)
     if wanted is not None:
         vocab = vocab.where(F.col("tag").isin(list(wanted)))
     out = vocab.join(per_tag, "tag", "left").select(
@@ -268,12 +268,12 @@ def risk_tag_totals(v4: DataFrame, wanted: Sequence[str] | None = None,
     return out.orderBy("_vorder").drop("_vorder")
 
 
-def risk_combo_summary(v4: DataFrame, vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
-    t = tagged(v4, vocabulary)
+def risk_combo_summary(risks_view: DataFrame, vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
+    t = tagged(risks_view, vocabulary)
     totals = t.agg(F.coalesce(F.sum("cases"), F.lit(0)).cast("long").alias("total"),
                    F.coalesce(F.sum(F.when(F.size("tags") >= 2, F.col("cases"))), F.lit(0)).cast("long").alias("combined"))
-    vocab = vocabulary_frame(v4.sparkSession, vocabulary)
-    per_tag = risk_tag_totals(v4, None, vocabulary).join(vocab, "tag")
+    vocab = vocabulary_frame(risks_view.sparkSession, vocabulary)
+    per_tag = risk_tag_totals(risks_view, None, vocabulary).join(vocab, "tag")
     top = per_tag.agg(F.min_by(F.struct("tag", "cases"), F.struct(-F.col("cases"), F.col("_vorder"))).alias("_t"))
     both = combine_rows([totals, top])
     return both.select("total", (F.col("total") - F.col("combined")).alias("single"), "combined",
@@ -281,9 +281,9 @@ def risk_combo_summary(v4: DataFrame, vocabulary: Sequence[str] = C.RISK_TAGS) -
                        F.col("_t.tag").alias("top_tag"), F.col("_t.cases").cast("long").alias("top_tag_cases"))
 
 
-def risk_rows(v4: DataFrame, mode: str = "All", tags: Sequence[str] | None = None, ascending: bool = False,
+def risk_rows(risks_view: DataFrame, mode: str = "All", tags: Sequence[str] | None = None, ascending: bool = False,
               vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
-    t = tagged(v4, vocabulary).withColumn("_combo", F.size("tags") >= 2)
+    t = tagged(risks_view, vocabulary).withColumn("_combo", F.size("tags") >= 2)
     if mode == "Single":
         t = t.where(~F.col("_combo"))
     elif mode == "Combined":
@@ -339,7 +339,7 @@ def _side_stats(ps: DataFrame) -> DataFrame:
         F.avg("total_migrants").alias("_mean"))
 
 
-def pair_headline(ps: DataFrame, span: DataFrame, v2: DataFrame, focus: str = C.HOME_NAME,
+def pair_headline(ps: DataFrame, span: DataFrame, origins_view: DataFrame, focus: str = C.HOME_NAME,
                   rival: str = C.RIVAL_NAME) -> DataFrame:
     st = _side_stats(ps).withColumn("growth", _growth(F.col("_first"), F.col("_last")))
     f = st.where(F.col("country") == focus).select(
@@ -348,7 +348,7 @@ def pair_headline(ps: DataFrame, span: DataFrame, v2: DataFrame, focus: str = C.
     r = st.where(F.col("country") == rival).select(
         F.col("total").alias("rival_total"), F.col("avg_share").alias("rival_avg_share"),
         F.col("growth").alias("rival_growth"))
-    flow = v2.where(F.lower("origin_country") == rival.lower()).agg(
+    flow = origins_view.where(F.lower("origin_country") == rival.lower()).agg(
         F.coalesce(F.max("total_migrants"), F.lit(0)).cast("long").alias("rival_to_focus"))
     both = combine_rows([f, r, flow, span])
     ratio = F.when(F.col("rival_total") == 0, F.lit(float("inf"))).otherwise(

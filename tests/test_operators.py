@@ -54,12 +54,12 @@ def test_pair_yoy_edges(spark):
 
 
 def test_risk_combo_example(spark):
-    v4 = spark.createDataFrame([("Physical", "Drowning", 10), ("Physical", "Drowning,Violence", 10)],
+    risks_view = spark.createDataFrame([("Physical", "Drowning", 10), ("Physical", "Drowning,Violence", 10)],
                                "risk_type STRING, risk STRING, cases BIGINT")
-    s = A.risk_combo_summary(v4).first()
+    s = A.risk_combo_summary(risks_view).first()
     assert (s["total"], s["combined"], s["combined_share"], s["top_tag"], s["top_tag_cases"]) == \
         (20, 10, 50.0, "Drowning", 20)
-    tags = {r["tag"]: (r["cases"], r["combo_cases"]) for r in A.risk_tag_totals(v4).collect()}
+    tags = {r["tag"]: (r["cases"], r["combo_cases"]) for r in A.risk_tag_totals(risks_view).collect()}
     assert tags["Drowning"] == (20, 10) and tags["Violence"] == (10, 10) and tags["Accidental death"] == (0, 0)
 
 
