@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atlasflow.llm.contamination import with_benchmark_matches
+from atlasflow.llm.licences import find_licences
 from atlasflow.llm.lines import drop_shared_lines
+from atlasflow.llm.mixing import mix_sources
 from atlasflow.llm.substrings import remove_repeated_passages
+from atlasflow.llm.url_rules import UrlRule, judge_urls
+
+#: Which parts of the crawl may be used.
+URL_RULES = (
+    UrlRule("net", "/", "block"),
+    UrlRule("example.net", "/en/", "allow"),
+    UrlRule("example.com", "/de/", "block"),
+    UrlRule("org", "/fr/", "allow"),
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -27,3 +39,27 @@ def shared_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: lines, lines dropped because a smaller document id holds them, and a digest of the text kept."""
     cleaned = drop_shared_lines(_table(spark, source_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", _digest("text").alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: words, words inside 10-word windows of benchmark items, and which items these are."""
+    found = with_benchmark_matches(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id", "leak.n_words", "leak.n_hit", F.size("leak.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leak.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("leak.n_hit") > 0).alias("contaminated"))
+
+
+def licence_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the licence notices and texts it holds, with their similarity to the known wording."""
+    return find_licences(_table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page: host, path, the longest URL rule that fits and whether the page may be used."""
+    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its words, its source's size and target, and the words that the mix takes from it."""
+    return mix_sources(_table(spark, source_dir, "documents"))

@@ -23,7 +23,7 @@ from atlasflow.llm.text_arrays import (
 )
 
 _BUCKET_CHARS = 4_000_000
-_FLUSH_WINDOWS = 2_000_000
+_FLUSH_WINDOWS = 1_000_000
 
 
 def _order_windows(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
