@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasflow.llm.contamination import with_benchmark_matches
+from atlasflow.llm.labelled import labelled_sample
 from atlasflow.llm.licences import find_licences
 from atlasflow.llm.lines import drop_shared_lines
 from atlasflow.llm.mixing import mix_sources
+from atlasflow.llm.quality import fit_quality, quality_score
 from atlasflow.llm.substrings import remove_repeated_passages
+from atlasflow.llm.toxicity import fit_toxicity, toxicity
 from atlasflow.llm.url_rules import UrlRule, judge_urls
 
 #: Which parts of the crawl may be used.
@@ -63,3 +66,37 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its words, its source's size and target, and the words that the mix takes from it."""
     return mix_sources(_table(spark, source_dir, "documents"))
+
+
+def _fold(folds: int):
+    """A document's fold for held-out tests, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+#: Labelled texts that a classifier is fitted on, at most.
+QUALITY_SAMPLE = 4096
+TOXICITY_SAMPLE = 8000
+
+
+def quality_model(spark: SparkSession, source_dir: str):
+    """The quality classifier of this corpus; fold 0 of 5 is held out."""
+    labels = _table(spark, source_dir, "labels").where(_fold(5) != 0)
+    return fit_quality(labelled_sample(_table(spark, source_dir, "documents"), labels, "quality", QUALITY_SAMPLE))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the chance that it is of good quality, by the votes of similar labelled texts."""
+    score = quality_score("text", quality_model(spark, source_dir))
+    return (_table(spark, source_dir, "documents")
+            .select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, and the sentences to blame; fold 2 of 4 is held out."""
+    documents = _table(spark, source_dir, "documents")
+    labels = _table(spark, source_dir, "labels").where(_fold(4) != 2)
+    model = fit_toxicity(labelled_sample(documents, labels, "toxic", TOXICITY_SAMPLE))
+    return (documents.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), toxicity("text", model).alias("found"))
+            .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"),
+                    "found.sentences"))

@@ -61,12 +61,12 @@ def flat_texts(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(data[offsets[0]:offsets[-1]], offsets - offsets[0])
 
 
-def slices(texts: Texts, max_bytes: int = _SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
-    """Consecutive texts of up to ``max_bytes`` together, or one longer text, with the first one's index."""
+def slices(texts: Texts, max_bytes: int = _SLICE_BYTES, max_texts: int = 4096) -> Iterator[tuple[int, Texts]]:
+    """Up to ``max_texts`` consecutive texts of ``max_bytes`` together, or one longer text, with the first one's index."""
     at, n = 0, len(texts)
     while at < n:
         to = int(np.searchsorted(texts.offsets, texts.offsets[at] + max_bytes, "right")) - 1
-        to = min(max(to, at + 1), n)
+        to = min(max(to, at + 1), at + max_texts, n)
         low, high = texts.offsets[at], texts.offsets[to]
         yield at, Texts(texts.data[low:high], texts.offsets[at:to + 1] - low)
         at = to
