@@ -85,8 +85,17 @@ def cuts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(sorted_keys[1:] != sorted_keys[:-1]) + 1, [len(sorted_keys)]])
 
 
-def packed_rows(buckets: np.ndarray, schema: pa.Schema, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row of packed columns for each run of equal buckets; columns of ``schema`` beyond those given are null."""
+def packed_rows(buckets: np.ndarray, schema: pa.Schema, *columns: np.ndarray | None) -> pa.RecordBatch:
+    """One row of packed columns for each run of equal buckets.
+
+    Columns that are None, or that ``schema`` has beyond those given, are null.
+    """
     at = cuts(buckets)
-    rows = [[int(buckets[low]), *(to_planes(c[low:high]) for c in columns)] for low, high in zip(at[:-1], at[1:])]
+    rows = [[int(buckets[low]), *(None if c is None else to_planes(c[low:high]) for c in columns)] for low, high in zip(at[:-1], at[1:])]
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+
+
+def unpacked(column: pa.ChunkedArray, dtype=np.int64) -> np.ndarray:
+    """All entries of a packed column, without its nulls."""
+    parts = [from_planes(x, dtype) for x in column.to_pylist() if x is not None]
+    return np.concatenate(parts) if parts else np.zeros(0, dtype)

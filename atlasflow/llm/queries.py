@@ -11,6 +11,7 @@ from atlasflow.llm.licences import find_licences
 from atlasflow.llm.lines import drop_shared_lines
 from atlasflow.llm.mixing import mix_sources
 from atlasflow.llm.quality import fit_quality, quality_score
+from atlasflow.llm.similar_texts import group_similar_texts
 from atlasflow.llm.substrings import remove_repeated_passages
 from atlasflow.llm.toxicity import fit_toxicity, toxicity
 from atlasflow.llm.url_rules import UrlRule, judge_urls
@@ -100,3 +101,8 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return (documents.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), toxicity("text", model).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.3).cast("int").alias("predicted"),
                     "found.sentences"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its distinct five-word runs and the smallest document id of its group of near copies."""
+    return group_similar_texts(_table(spark, source_dir, "documents"))
