@@ -10,6 +10,7 @@ from atlasflow.llm.labelled import labelled_sample
 from atlasflow.llm.licences import find_licences
 from atlasflow.llm.lines import drop_shared_lines
 from atlasflow.llm.mixing import mix_sources
+from atlasflow.llm.nearest import nearest_neighbours
 from atlasflow.llm.quality import fit_quality, quality_score
 from atlasflow.llm.similar_texts import group_similar_texts
 from atlasflow.llm.substrings import remove_repeated_passages
@@ -106,3 +107,9 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its distinct five-word runs and the smallest document id of its group of near copies."""
     return group_similar_texts(_table(spark, source_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
