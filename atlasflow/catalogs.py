@@ -209,3 +209,9 @@ def code_map(mapping: dict) -> "F.Column":
     for key, value in mapping.items():
         items.extend([F.lit(key), F.lit(value)])
     return F.create_map(*items)
+
+#: The warehouse's raw input tables.
+RAW_TABLES = (
+    "country_payloads", "indicator_pages", "indicator_wide", "population_series", "survey_codebook", "migrant_stock",
+    "incident_lines", "demographic_pages", "survey_responses", "record_edits",
+)

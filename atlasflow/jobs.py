@@ -228,7 +228,7 @@ def vw_demographic_profile_base(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def _best(spark, source_dir):
-    return A.best_figure_per_year(V.vw_international_comparison(_wh(spark, source_dir)))
+    return A.best_figure_per_year(V.comparison_rows(_wh(spark, source_dir)))
 
 
 def _pair(spark, source_dir, focus=C.HOME_NAME, rival=C.RIVAL_NAME, y0=None, y1=None):
@@ -398,8 +398,8 @@ def check_country_constraints(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Whole job into ``out_dir`` (default: a folder keyed by the source below the checkpoint folder)."""
-    target = out_dir or work_path(spark, "builds", build_digest(source_dir))
+    """Whole job into ``out_dir`` (default: a folder keyed by the source and its files below the checkpoint folder)."""
+    target = out_dir or work_path(spark, "builds", build_digest(spark, source_dir))
     return P.build_warehouse(spark, source_dir, target)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
@@ -142,10 +142,11 @@ def _fact_update_outcomes(updates: DataFrame, tables: dict, profiles: DataFrame)
     t = t.join(mig, t["_target"] == mig["_mid"], "left").join(mgr, t["_target"] == mgr["_gid"], "left")
     exists = F.when(F.col("entity") == "migration", F.col("_mid").isNotNull()).otherwise(F.col("_gid").isNotNull())
     age_ok = F.col("new_value").rlike(r"^[+-]?\d{1,9}$") & (F.col("new_value").try_cast("int") >= 0)
+    cleared = F.col("new_value").isNull()  # these columns may be null
     valid = (F.when(F.col("entity") == "migration",
-                    (F.col("field") == "migration_status") & F.col("new_value").isin(C.STATUSES))
-              .when(F.col("field") == "age", F.coalesce(age_ok, F.lit(False)))
-              .when(F.col("field") == "socioeconomic_level", F.col("new_value").isin(C.LEVELS))
+                    (F.col("field") == "migration_status") & (cleared | F.col("new_value").isin(C.STATUSES)))
+              .when(F.col("field") == "age", cleared | F.coalesce(age_ok, F.lit(False)))
+              .when(F.col("field") == "socioeconomic_level", cleared | F.col("new_value").isin(C.LEVELS))
               .otherwise(F.lit(False)))
     valid = F.coalesce(valid, F.lit(False))
     outcome = F.when(~exists, F.lit("no_match")).when(valid, F.lit("applied")).otherwise(F.lit("rejected"))
@@ -193,9 +194,9 @@ def apply_updates(spark: SparkSession, tables: dict, profiles: DataFrame, edits:
         new_tables[dim.table] = j.select(*cols)
     applied = facts.where(F.col("outcome") == "applied")
     last = F.max_by(F.col("new_value"), F.col("seq"))
-    mig_new = applied.where(F.col("entity") == "migration").groupBy("target").agg(last.alias("_status"))
+    mig_new = applied.where(F.col("entity") == "migration").groupBy("target").agg(last.alias("_status"), F.lit(True).alias("_set"))
     m = tables["migrations"].join(mig_new, tables["migrations"]["migration_id"] == mig_new["target"], "left")
-    new_tables["migrations"] = m.select(*[F.coalesce("_status", "migration_status").alias(c) if c == "migration_status"
+    new_tables["migrations"] = m.select(*[F.when(F.col("_set"), F.col("_status")).otherwise(F.col("migration_status")).alias(c) if c == "migration_status"
                                          else F.col(c) for c in tables["migrations"].columns])
     levels = F.broadcast(C.socioeconomic_levels(spark).select(F.col("description").alias("_lvl"), "level_id"))
     mg = applied.where(F.col("entity") == "migrant").join(levels, F.col("new_value") == F.col("_lvl"), "left")
@@ -203,11 +204,13 @@ def apply_updates(spark: SparkSession, tables: dict, profiles: DataFrame, edits:
         F.max_by(F.when(F.col("field") == "age", F.col("new_value").try_cast("int")),
                  F.when(F.col("field") == "age", F.col("seq"))).alias("_age"),
         F.max_by(F.when(F.col("field") == "socioeconomic_level", F.col("level_id")),
-                 F.when(F.col("field") == "socioeconomic_level", F.col("seq"))).alias("_lvl_id"))
+                 F.when(F.col("field") == "socioeconomic_level", F.col("seq"))).alias("_lvl_id"),
+        F.bool_or(F.col("field") == "age").alias("_age_set"),
+        F.bool_or(F.col("field") == "socioeconomic_level").alias("_lvl_set"))
     g = tables["migrants"].join(mg_new, tables["migrants"]["migrant_id"] == mg_new["target"], "left")
     new_tables["migrants"] = g.select(*[
-        F.coalesce("_age", "age").alias("age") if c == "age" else
-        F.coalesce("_lvl_id", "socioeconomic_level_id").cast("long").alias(c) if c == "socioeconomic_level_id" else
+        F.when(F.col("_age_set"), F.col("_age")).otherwise(F.col("age")).alias("age") if c == "age" else
+        F.when(F.col("_lvl_set"), F.col("_lvl_id")).otherwise(F.col("socioeconomic_level_id")).cast("long").alias(c) if c == "socioeconomic_level_id" else
         F.col(c) for c in tables["migrants"].columns])
     return outcomes, touched, new_tables
 
@@ -355,6 +358,28 @@ CREATABLE = {"region": ("regions", "region_id"), "motive_category": ("motive_cat
              "country": ("countries", "country_id"), "motive": ("motives", "motive_id")}
 
 
+def _accepted_creates(open_: DataFrame) -> DataFrame:
+    """Creates that get their unique name and code when all are inserted in the order of ``seq``.
+
+    Each pass accepts the creates that are first for all their keys, then drops
+    the rest of those keys; creates that only a dropped one stood before are
+    settled by the next pass.
+    """
+    accepted = None
+    open_ = open_.checkpoint()
+    while not open_.isEmpty():
+        by_name, by_code = Window.partitionBy("entity", "new_value"), Window.partitionBy("entity", "code")
+        first = (F.col("seq") == F.min("seq").over(by_name)) & (
+            F.col("code").isNull() | (F.col("seq") == F.min("seq").over(by_code)))
+        told = open_.withColumn("_first", first)
+        taken = F.max("_first").over(by_name) | (F.col("code").isNotNull() & F.max("_first").over(by_code))
+        told = told.withColumn("_taken", taken).checkpoint()
+        now = told.where("_first").select("seq")
+        accepted = now if accepted is None else accepted.union(now)
+        open_ = told.where("NOT _taken").drop("_first", "_taken")
+    return accepted if accepted is not None else open_.select("seq")
+
+
 def apply_creates(spark: SparkSession, tables: dict, edits: DataFrame):
     """Returns (outcomes with new_id, inserted rows for the audit, tables with the new rows)."""
     creates = ordered_edits(edits, "create")
@@ -375,12 +400,11 @@ def apply_creates(spark: SparkSession, tables: dict, edits: DataFrame):
     in_table = F.coalesce("_in_n", F.lit(False)) | (
         (F.col("entity") == "country") & F.coalesce("_in_c", F.lit(False)))
     c = c.withColumn("_cand", F.col("_valid") & ~in_table & F.col("entity").isin("region", "motive_category", "country"))
-    # An earlier candidate create with the same name (or, for countries, code) wins.
-    first_name = c.where("_cand").groupBy("entity", "new_value").agg(F.min("seq").alias("_first_n"))
-    first_code = c.where(F.col("_cand") & (F.col("entity") == "country")).groupBy("entity", "natural_key").agg(F.min("seq").alias("_first_c"))
-    c = c.join(first_name, ["entity", "new_value"], "left").join(first_code, ["entity", "natural_key"], "left")
-    dup_earlier = (F.col("_cand") & ((F.col("seq") > F.col("_first_n"))
-                                     | (F.col("seq") > F.coalesce(F.col("_first_c"), F.col("seq")))))
+    # An earlier create that was inserted blocks later ones with its name (or, for countries, its code).
+    accepted = _accepted_creates(c.where("_cand").select(
+        "entity", "seq", "new_value", F.when(F.col("entity") == "country", F.col("natural_key")).alias("code")))
+    c = c.join(accepted.select("seq", F.lit(True).alias("_accepted")), "seq", "left")
+    dup_earlier = F.col("_cand") & F.col("_accepted").isNull()
     outcome = (F.when(~F.col("_valid"), F.lit("rejected"))
                 .when(in_table & (F.col("entity") != "motive"), F.lit("duplicate"))
                 .when(dup_earlier, F.lit("duplicate"))

@@ -65,9 +65,14 @@ def _comparison(wh) -> DataFrame:
     return wh.global_statistics().join(ctry, "country_id")
 
 
-def vw_international_comparison(wh) -> DataFrame:
+def comparison_rows(wh) -> DataFrame:
+    """Every statistics row with its country, in no order: the input of the comparison analyses."""
     return _comparison(wh).select("destination_country", "iso_code", "year", "total_migrants",
-                                  "world_percentage", "source").orderBy(
+                                  "world_percentage", "source")
+
+
+def vw_international_comparison(wh) -> DataFrame:
+    return comparison_rows(wh).orderBy(
         F.desc("year"), F.desc("total_migrants"), "destination_country", "source")
 
 

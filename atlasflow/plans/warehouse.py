@@ -22,7 +22,7 @@ from atlasflow.plans import clean as CL
 from atlasflow.plans import extract as X
 from atlasflow.plans import load as L
 from atlasflow.session import path_exists, work_path
-from atlasflow.sources.tables import read_table
+from atlasflow.sources.tables import read_table, source_state
 
 _REGISTRY: dict[tuple, "Warehouse"] = {}
 
@@ -184,8 +184,9 @@ class Warehouse:
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, **params) -> Warehouse:
-    """The session's warehouse of ``source_dir`` (built at most once per session)."""
-    key = (id(spark._jsparkSession), source_dir.rstrip("/"), tuple(sorted(params.items())))
+    """The session's warehouse of ``source_dir``, built once for each state of its files."""
+    state = source_state(spark, source_dir, C.RAW_TABLES)
+    key = (id(spark._jsparkSession), source_dir.rstrip("/"), state, tuple(sorted(params.items())))
     wh = _REGISTRY.get(key)
     if wh is None:
         wh = Warehouse(spark, source_dir, **params)
@@ -193,8 +194,9 @@ def warehouse_for(spark: SparkSession, source_dir: str, **params) -> Warehouse:
     return wh
 
 
-def build_digest(source_dir: str, **params) -> str:
-    text = source_dir.rstrip("/") + repr(sorted(params.items()))
+def build_digest(spark: SparkSession, source_dir: str, **params) -> str:
+    """Names a build by its source, the state of the source's files and the parameters."""
+    text = source_dir.rstrip("/") + source_state(spark, source_dir, C.RAW_TABLES) + repr(sorted(params.items()))
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 

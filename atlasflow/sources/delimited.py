@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 BOM_HEX = "EFBBBF"
 
-# One CSV field after a separator (or at the start of the line): a quoted
+# One CSV field after a separator (one is put before the line's first): a quoted
 # field with doubled quotes inside (an unclosed quote runs to the end of the
 # line, text after the closing quote is kept), or a plain run of non-commas.
 # Possessive quantifiers keep long fields from deep backtracking.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
 QUOTED_PARTS = r'^"((?:[^"]++|"")*+)"?(.*)$'
 
 
@@ -36,7 +36,7 @@ def file_encodings(lines: DataFrame) -> DataFrame:
 
 def split_fields(text: Column) -> Column:
     """CSV fields of one line (quotes removed, doubled quotes undone)."""
-    raw_fields = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.regexp_extract(f, QUOTED_PARTS, 1)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -11,23 +14,20 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A raw input table; Catalyst prunes columns and pushes filters into the scan.
 
-    A small file may arrive as a single split, which would run all per-row
-    parsing in one task; such inputs are spread over the cluster first.
-    Large inputs already have many splits and are read as they are.
+    ``spark.sql.files.maxPartitionBytes`` sets how finely the scan is split.
     """
-    df = spark.read.parquet(table_path(source_dir, name))
-    return spread(df) if spread_rows else df
+    return spark.read.parquet(table_path(source_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition when the input has fewer splits than the cluster has cores."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def source_state(spark: SparkSession, source_dir: str, names: Sequence[str]) -> str:
+    """A digest of the tables' files (paths, sizes and times), which changes when rows are added."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load([table_path(source_dir, name) for name in names]))
+    found = files.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("path", "length", "modificationTime"), F.lit(1 << 40)))).first()
+    return f"{found[0]}-{found[1] or 0:x}"
 
 
 def optional_scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
@@ -51,7 +51,6 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
     """Project the required columns; an absent required column gives an empty table."""
     missing = [c for c in required if c not in df.columns]
     if missing:
-        from pyspark.sql import functions as F
         filler = [F.lit(None).cast("string").alias(c) if c in missing else F.col(c) for c in required]
         return df.select(*filler).where("false")
     return df.select(*required)
