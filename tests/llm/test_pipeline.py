@@ -1,0 +1,17 @@
+"""The corpus pipeline over the small tables, and its stages over rows with nulls; the odd rows are made up."""
+
+import corpus_pipeline
+
+
+def test_stages_keep_columns_and_mix(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    odd = docs.limit(30).unionByName(spark.createDataFrame(
+        [(90001, None, None, None, None), (90002, "", "en", "a", 0), (None, "no id", "en", None, 5)], docs.schema))
+    for name, stage in corpus_pipeline.STAGES:
+        left = stage(spark, odd, sf0001)
+        assert left.columns[:5] == docs.columns, name
+        assert left.count() <= odd.count()
+        assert stage(spark, odd.limit(0), sf0001).count() == 0, name
+    mixed = corpus_pipeline.run(spark, sf0001)
+    assert 0 < mixed.count() < docs.count()
+    assert mixed.selectExpr("min(copies) > 0 AND max(copies) <= 3").first()[0]
