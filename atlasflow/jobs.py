@@ -362,6 +362,14 @@ def incident_cause_tags(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.incident_cause_tags(_wh(spark, source_dir).clean_incidents())
 
 
+def incident_route_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.incident_route_totals(_wh(spark, source_dir).clean_incidents())
+
+
+def focus_rank_history(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME) -> DataFrame:
+    return A.focus_rank_history(_best(spark, source_dir), focus)
+
+
 def stock_top_corridors(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return I.stock_top_corridors(_wh(spark, source_dir).clean_stock(), k)
 
@@ -467,6 +475,10 @@ def audit_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     return _edit_run(spark, source_dir)["audit"]
 
 
+def vw_audit_summary_after_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    return V.vw_audit_summary_after_edits(_wh(spark, source_dir), audit_record_edits(spark, source_dir))
+
+
 # -- streaming --------------------------------------------------------------------------------
 
 def stream_demographic_pages(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:

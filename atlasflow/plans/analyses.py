@@ -440,3 +440,17 @@ def pair_summary(ps: DataFrame) -> DataFrame:
     return st.select("country", "total", F.col("_mean").cast("long").alias("mean"), "peak",
                      F.col("peak_year").cast("int"), "avg_share",
                      _growth(F.col("_first"), F.col("_last")).alias("growth"))
+
+
+def focus_rank_history(best: DataFrame, focus: str = C.HOME_NAME) -> DataFrame:
+    """The focus country's rank, figure and share in every year; nulls where it has no positive figure."""
+    year = Window.partitionBy("year")  # one year's rows: bounded by the number of countries
+    ranked = best.select(
+        "year", "total_migrants", (F.col("destination_country") == focus).alias("_focus"),
+        F.row_number().over(year.orderBy(F.desc("total_migrants"), "destination_country")).alias("_rank"),
+        F.sum("total_migrants").over(year).alias("_sum"))
+    hit = F.col("_focus") & (F.col("total_migrants") > 0)
+    return ranked.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.max(F.when(hit, F.col("_rank"))).cast("int").alias("rank"), F.count(F.lit(1)).alias("field"),
+        F.max(F.when(hit, F.col("total_migrants"))).cast("long").alias("value"),
+        F.max(F.when(hit, _pct(F.col("total_migrants"), F.col("_sum")))).alias("share"))

@@ -91,3 +91,11 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC, d
 SELECT ranked.year, CAST(rank AS INTEGER) AS rank, destination, origin, total, total / yt * 100 AS share
 FROM ranked JOIN y USING (year) WHERE rank <= 10
 """
+
+
+def incident_route_totals(incidents: DataFrame) -> DataFrame:
+    """Incidents, dead and missing per migration route and year."""
+    return incidents.groupBy("migration_route", F.col("incident_year").cast("int").alias("incident_year")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.sum("number_of_dead").cast("long").alias("dead"),
+        F.sum("minimum_missing").cast("long").alias("missing"),
+        F.sum("total_dead_and_missing").cast("long").alias("dead_and_missing"))

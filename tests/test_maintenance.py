@@ -4,6 +4,8 @@ import csv
 
 from pyspark.sql import functions as F
 
+from atlasflow import jobs
+from atlasflow.plans.analyses import focus_rank_history
 from atlasflow.plans.edits import _accepted_creates
 from atlasflow.sources.delimited import split_fields
 from atlasflow.sources.tables import source_state
@@ -37,3 +39,24 @@ def test_new_rows_change_the_state_of_a_source(spark, tmp_path):
     assert source_state(spark, str(tmp_path), ["stock"]) == before
     spark.range(2).write.mode("append").parquet(table)
     assert source_state(spark, str(tmp_path), ["stock"]) != before
+
+
+def test_rank_history_agrees_with_snapshots(spark):
+    rows = [(2015, "Meridia", 5), (2015, "A", 5), (2015, "B", 10), (2016, "A", 1), (2017, "Meridia", 0), (2017, "A", 0)]
+    best = spark.createDataFrame(rows, "year int, destination_country string, total_migrants long")
+    got = {r.year: tuple(r)[1:] for r in focus_rank_history(best).collect()}
+    assert got == {2015: (3, 3, 5, 25.0), 2016: (None, 1, None, None), 2017: (None, 2, None, None)}
+
+
+def test_incident_routes_cover_all_incidents(spark, sf0001):
+    routes = jobs.incident_route_totals(spark, sf0001)
+    assert routes.agg(F.sum("incidents")).first()[0] == jobs.clean_incidents(spark, sf0001).count()
+    assert routes.where("dead < 0 OR missing IS NULL").isEmpty()
+
+
+def test_audit_summary_counts_both_logs(spark, sf0001):
+    rows = jobs.vw_audit_summary_after_edits(spark, sf0001).collect()
+    edits = jobs.audit_record_edits(spark, sf0001).count()
+    assert sum(r.edit_acciones for r in rows) == edits
+    assert sum(r.total_acciones for r in rows) == edits + sum(r.total_acciones for r in jobs.vw_audit_summary(spark, sf0001).collect())
+    assert all((r.last_edit is None) == (r.edit_acciones == 0) for r in rows)
