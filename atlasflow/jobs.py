@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
 from atlasflow.plans import clean as CL
+from atlasflow.plans import countries as CO
 from atlasflow.plans import edits as ED
 from atlasflow.plans import extract as X
 from atlasflow.plans import views as V
@@ -21,6 +22,7 @@ from atlasflow.plans import insights as I
 from atlasflow.plans import load as L
 from atlasflow.plans import publish as P
 from atlasflow.plans import reports as R
+from atlasflow.plans.lookup import lookup_records as look_up
 from atlasflow.plans.warehouse import build_digest, warehouse_for
 from atlasflow.session import fresh_work_path, work_path
 from atlasflow.sources.tables import read_table
@@ -69,7 +71,7 @@ def detect_incident_encodings(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quarantine_malformed_incident_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.quarantine_malformed_incident_lines(read_table(spark, source_dir, "incident_lines"))
+    return _wh(spark, source_dir).quarantined_lines().drop("raw")
 
 
 # -- clean ---------------------------------------------------------------------
@@ -315,8 +317,9 @@ def pair_series(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME,
     return _pair(spark, source_dir, focus, rival, y0, y1)[0]
 
 
-def pair_headline(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, rival: str = C.RIVAL_NAME) -> DataFrame:
-    ps, span = _pair(spark, source_dir, focus, rival)
+def pair_headline(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME, rival: str = C.RIVAL_NAME,
+                  y0: int | None = None, y1: int | None = None) -> DataFrame:
+    ps, span = _pair(spark, source_dir, focus, rival, y0, y1)
     return A.pair_headline(ps, span, V.vw_origin_countries(_wh(spark, source_dir)), focus, rival)
 
 
@@ -387,20 +390,64 @@ def demographic_flows_all_asylum(spark: SparkSession, source_dir: str) -> DataFr
     return I.demographic_flows(CL.clean_demographics(raw, per_asylum=True))
 
 
+def weighted_motives_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return I.weighted_motives_by_state(wh.raw("survey_responses"), wh.raw("survey_codebook"))
+
+
 def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.cleaning_report(_wh(spark, source_dir))
 
 
 def unmatched_statistics_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return L.unresolved_statistics(wh.harmonized(), wh.clean_demographics(), wh.countries())
+    return _wh(spark, source_dir).unmatched_statistics()
 
 
 def check_country_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
+    wh.rejected_countries()
     return L.check_country_constraints(wh.country_candidates(), wh.regions())
 
 
+# -- countries across sources -----------------------------------------------------------
+
+def recover_unmatched_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alias of every unmatched name; also writes the statistics table with the recovered rows."""
+    wh = _wh(spark, source_dir)
+    wh.recovered_statistics()
+    return wh.country_aliases()
+
+
+def reconcile_net_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return CO.reconcile_net_migration(wh.api_extract(), wh.wide_extract(), wh.population_extract(), wh.countries(), wh.country_codes())
+
+
+def stock_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return CO.stock_balance(wh.clean_stock(), wh.countries())
+
+
+def stock_names_left_out(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return CO.stock_names_left_out(wh.clean_stock(), wh.countries())
+
+
+def country_profile(spark: SparkSession, source_dir: str, search: str = "") -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return CO.country_profile(wh.countries(), wh.regions(), wh.global_statistics(), stock_balance(spark, source_dir),
+                              wh.population_extract(), wh.migrations(), wh.clean_incidents(), search)
+
+
+def backfill_survey_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Migrations of the survey's earlier years, with the year of their period."""
+    wh = _wh(spark, source_dir)
+    added = wh.history()
+    years = wh.periods().unionByName(added["periods"]).select("period_id", "year")
+    return added["migrations"].join(F.broadcast(years), "period_id").select(
+        "migration_id", "migrant_id", "destination_country_id", "motive_id", "period_id", "year", "migration_status")
+
+
 # -- full job and exports --------------------------------------------------------------
 
 
@@ -421,29 +468,47 @@ def export_documents(spark: SparkSession, source_dir: str, out_dir: str | None =
 
 # -- record edits -------------------------------------------------------------------------
 
-def _edit_run(spark: SparkSession, source_dir: str) -> dict:
-    """Updates, then deletions over the updated tables, and creations over the loaded tables.
-
-    Each changed snapshot is written to a new folder (never over its input)
-    and read back; the results are shared by the edit jobs of one session.
-    """
+def _edit_inputs(spark: SparkSession, source_dir: str):
+    """The loaded tables, the edits in order and the survey profiles that they address."""
     wh = _wh(spark, source_dir)
-    if "edit_run" in wh._lazy:
-        return wh._lazy["edit_run"]
-    tables = {t: wh.table(t) for t in C.WAREHOUSE_TABLES if t != "audit"}
-    edits = ED.sequence_edits(wh.raw("record_edits"))
-    profiles = wh.profiles()
-    up_out, up_audit, t1 = ED.apply_updates(spark, tables, profiles, edits)
-    t1 = _write_snapshot(spark, t1, tables, "updated")
-    del_out, del_audit, t2 = ED.apply_deletes(t1, profiles, edits)
-    t2 = _write_snapshot(spark, t2, t1, "deleted")
-    cr_out, cr_audit, t3 = ED.apply_creates(spark, tables, edits)
-    t3 = _write_snapshot(spark, t3, tables, "created")
-    run = {"updates": up_out, "deletes": del_out, "creates": cr_out,
-           "audit": up_audit.unionByName(del_audit).unionByName(cr_audit),
-           "snapshots": (t1, t2, t3)}
-    wh._lazy["edit_run"] = run
-    return run
+    return wh._memo("edit_inputs", lambda: (
+        {t: wh.table(t) for t in C.WAREHOUSE_TABLES if t != "audit"}, ED.sequence_edits(wh.raw("record_edits")), wh.profiles()))
+
+
+def _updated(spark: SparkSession, source_dir: str):
+    """(outcomes, audit entries, new snapshot) of the updates; run once a session, like the two below."""
+    def run():
+        tables, edits, profiles = _edit_inputs(spark, source_dir)
+        outcomes, audit, new = ED.apply_updates(spark, tables, profiles, edits)
+        return outcomes, audit, _write_snapshot(spark, new, tables, "updated")
+    return _wh(spark, source_dir)._memo("updated", run)
+
+
+def _deleted(spark: SparkSession, source_dir: str):
+    """Deletions over the updated tables."""
+    def run():
+        _, edits, profiles = _edit_inputs(spark, source_dir)
+        tables = _updated(spark, source_dir)[2]
+        outcomes, audit, new = ED.apply_deletes(tables, profiles, edits)
+        return outcomes, audit, _write_snapshot(spark, new, tables, "deleted")
+    return _wh(spark, source_dir)._memo("deleted", run)
+
+
+def _created(spark: SparkSession, source_dir: str):
+    """Creations over the loaded tables."""
+    def run():
+        tables, edits, _ = _edit_inputs(spark, source_dir)
+        outcomes, audit, new = ED.apply_creates(spark, tables, edits)
+        return outcomes, audit, _write_snapshot(spark, new, tables, "created")
+    return _wh(spark, source_dir)._memo("created", run)
+
+
+def _edit_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Audit entries of all edits, written as a part of their own beside the load's audit table."""
+    def build():
+        parts = [run(spark, source_dir)[1] for run in (_updated, _deleted, _created)]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return _wh(spark, source_dir)._written("audit_of_edits", build)
 
 
 def _write_snapshot(spark: SparkSession, new: dict, old: dict, label: str) -> dict:
@@ -460,19 +525,31 @@ def _write_snapshot(spark: SparkSession, new: dict, old: dict, label: str) -> di
 
 
 def apply_record_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _edit_run(spark, source_dir)["updates"]
+    return _updated(spark, source_dir)[0].drop("reason")
 
 
 def apply_record_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _edit_run(spark, source_dir)["deletes"]
+    return _deleted(spark, source_dir)[0]
 
 
 def apply_record_creates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _edit_run(spark, source_dir)["creates"]
+    return _created(spark, source_dir)[0]
 
 
 def audit_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _edit_run(spark, source_dir)["audit"]
+    return _edit_log(spark, source_dir)
+
+
+def rejected_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Updates that were rejected, with the reason."""
+    return _updated(spark, source_dir)[0].where("outcome = 'rejected'").select("edit_id", "entity", "reason")
+
+
+def lookup_records(spark: SparkSession, source_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Records as loaded, by (table_name, key); by default those that the record edits touched."""
+    if keys is None:
+        keys = audit_record_edits(spark, source_dir).select(F.col("affected_table").alias("table_name"), F.col("affected_id").alias("key"))
+    return look_up(_edit_inputs(spark, source_dir)[0], keys)
 
 
 def vw_audit_summary_after_edits(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -402,7 +402,7 @@ def pair_gap(ps: DataFrame, span: DataFrame, focus: str = C.HOME_NAME, rival: st
     out = _years(span).join(table, "year", "left").select(
         F.col("year").cast("int"),
         (F.coalesce("focus_value", F.lit(0)) - F.coalesce("rival_value", F.lit(0))).cast("long").alias("gap"))
-    return out.withColumn("ahead", F.when(F.col("gap") > 0, F.lit(focus)).otherwise(F.lit(rival))).orderBy("year")
+    return out.withColumn("ahead", F.when(F.col("gap") >= 0, F.lit(focus)).otherwise(F.lit(rival))).orderBy("year")
 
 
 def pair_heatmap(ps: DataFrame, span: DataFrame, focus: str = C.HOME_NAME, rival: str = C.RIVAL_NAME) -> DataFrame:

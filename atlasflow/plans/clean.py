@@ -151,9 +151,9 @@ def survey_validated(df: DataFrame, codebook: DataFrame) -> DataFrame:
               .drop("label", "_code")
 
 
-def clean_survey(decoded: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Distinct emigrant profiles with the smallest response id of each."""
-    df = survey_validated(survey_in_range(survey_with_years(decoded)), codebook)
+def clean_survey(decoded: DataFrame, codebook: DataFrame, years: tuple[int, int] = C.SURVEY_YEARS) -> DataFrame:
+    """Distinct emigrant profiles of some departure years with the smallest response id of each."""
+    df = survey_validated(survey_in_range(survey_with_years(decoded), years), codebook)
     return distinct_rows(df, SURVEY_PROFILE, "first_response_id", "response_id")
 
 

@@ -9,19 +9,22 @@ motives -> categories): a row becomes free once everything referring to it
 has been deleted by an earlier edit, so each level is one join and one
 grouped aggregate over the level below.  Dimension renames can change the
 very key later edits address and must keep names unique, so they are
-replayed in order per dimension with a grouped pandas function; a
-dimension's edit stream is the unit of that replay.
+replayed in order with a grouped pandas function; names and codes that
+renames connect form one group.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
+from atlasflow.operators.components import connected_components
 from atlasflow.operators.keys import assign_keys
 
 BIG = 1 << 62  # "never freed" in the deletion levels
@@ -42,7 +45,7 @@ DIMENSIONS = {
     "country": Dimension("country", "countries", "country_id", "iso_code", ("name", "iso_code"),
                          ("name", "iso_code"), ("name",)),
     "region": Dimension("region", "regions", "region_id", "name", ("name",), ("name",), ("name",)),
-    "motive": Dimension("motive", "motives", "motive_id", "name", ("name",), (), ("name",)),
+    "motive": Dimension("motive", "motives", "motive_id", "name", ("name",), ("name",), ("name",)),
     "motive_category": Dimension("motive_category", "motive_categories", "category_id", "name", ("name",),
                                  ("name",), ("name",)),
     "risk": Dimension("risk", "risks", "risk_id", "description", ("description",), (), ("description",)),
@@ -68,43 +71,48 @@ def ordered_edits(edits: DataFrame, action: str) -> DataFrame:
 # -- dimension replay ------------------------------------------------------------------
 
 _REPLAY_SCHEMA = ("kind STRING, entity STRING, edit_id BIGINT, outcome STRING, matched BIGINT, "
-                  "row_id BIGINT, name STRING, code STRING")
+                  "reason STRING, row_id BIGINT, name STRING, code STRING")
 
 
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply one dimension's update edits in order over its rows."""
+    """Apply the update edits of one group of connected names in order over its rows."""
     entity = pdf["entity"].iloc[0]
     dim = DIMENSIONS[entity]
-    rows = pdf[pdf["kind"] == "row"]
-    state = {int(r.row_id): {"name": r.name_val, "code": r.code_val} for r in rows.itertuples()}
     slot = {f: ("code" if f == "iso_code" else "name") for f in dim.fields}
-    key_slot = slot[dim.key]
+    state, holders = {}, {"name": defaultdict(set), "code": defaultdict(set)}
+    for r in pdf[pdf["kind"] == "row"].itertuples():
+        state[int(r.row_id)] = row = {"name": r.name_val, "code": r.code_val}
+        for part, value in row.items():
+            if not pd.isna(value):
+                holders[part][value].add(int(r.row_id))
     out = []
-    edits = pdf[pdf["kind"] == "edit"].sort_values("seq")
-    for e in edits.itertuples():
-        nk = e.natural_key
-        targets = [rid for rid, v in state.items() if v[key_slot] is not None and v[key_slot] == nk]
-        if not targets:
-            out.append(("outcome", entity, e.edit_id, "no_match", 0, None, None, None))
-            continue
-        field = e.field
+
+    def told(edit_id, outcome, matched=0, reason=None):
+        out.append(("outcome", entity, edit_id, outcome, matched, reason, None, None, None))
+
+    for e in pdf[pdf["kind"] == "edit"].sort_values("seq").itertuples():
+        targets = set() if pd.isna(e.natural_key) else set(holders[slot[dim.key]].get(e.natural_key, ()))
         value = None if pd.isna(e.new_value) else e.new_value
-        ok = field in slot
-        if ok and value is None and field in dim.not_null:
-            ok = False
-        if ok and value is not None and field in dim.unique:
-            s = slot[field]
-            ok = not any(v[s] == value for rid, v in state.items() if rid not in targets)
-        if not ok:
-            out.append(("outcome", entity, e.edit_id, "rejected", 0, None, None, None))
-            continue
-        for rid in targets:
-            state[rid][slot[field]] = value
-            out.append(("touched", entity, e.edit_id, None, None, rid, None, None))
-        out.append(("outcome", entity, e.edit_id, "applied", len(targets), None, None, None))
-    for rid, v in state.items():
-        out.append(("final", entity, None, None, None, rid, v["name"], v["code"]))
-    return pd.DataFrame(out, columns=["kind", "entity", "edit_id", "outcome", "matched", "row_id", "name", "code"])
+        if not targets:
+            told(e.edit_id, "no_match")
+        elif e.field not in slot:
+            told(e.edit_id, "rejected", reason="unknown field")
+        elif value is None and e.field in dim.not_null:
+            told(e.edit_id, "rejected", reason="must not be null")
+        elif value is not None and e.field in dim.unique and holders[slot[e.field]].get(value, set()) - targets:
+            told(e.edit_id, "rejected", reason="already used by another row")
+        else:
+            part = slot[e.field]
+            for row_id in sorted(targets):
+                holders[part][state[row_id][part]].discard(row_id)
+                state[row_id][part] = value
+                if value is not None:
+                    holders[part][value].add(row_id)
+                out.append(("touched", entity, e.edit_id, None, None, None, row_id, None, None))
+            told(e.edit_id, "applied", len(targets))
+    for row_id, row in state.items():
+        out.append(("final", entity, None, None, None, None, row_id, row["name"], row["code"]))
+    return pd.DataFrame(out, columns=["kind", "entity", "edit_id", "outcome", "matched", "reason", "row_id", "name", "code"])
 
 
 def _dimension_rows(tables: dict, dim: Dimension) -> DataFrame:
@@ -117,14 +125,34 @@ def _dimension_rows(tables: dict, dim: Dimension) -> DataFrame:
 
 
 def _replay_dimensions(tables: dict, updates: DataFrame) -> DataFrame:
-    dim_edits = updates.where(F.col("entity").isin(list(DIMENSIONS))).select(
-        "entity", F.lit("edit").alias("kind"), "edit_id", "seq", "field", "new_value", "natural_key")
-    rows = None
-    for dim in DIMENSIONS.values():
-        part = _dimension_rows(tables, dim)
-        rows = part if rows is None else rows.unionByName(part)
-    both = rows.unionByName(dim_edits, allowMissingColumns=True)
-    return both.groupBy("entity").applyInPandas(_replay, _REPLAY_SCHEMA)
+    """Outcomes, touched rows and final values; rows that no edit can reach are left out.
+
+    An edit ties the name or code it addresses to the one it sets, and a
+    country ties its name to its code. Edits of different components cannot
+    affect each other, so each component is replayed on its own.
+    """
+    def token(part, value):
+        return F.concat_ws("\n", "entity", part, value)  # null only where the caller says so
+
+    key_part = F.when(F.col("entity") == "country", "code").otherwise("name")
+    field_part = F.when(F.col("field") == "iso_code", "code").otherwise("name")
+    edits = updates.where(F.col("entity").isin(list(DIMENSIONS))).select(
+        "entity", F.lit("edit").alias("kind"), "edit_id", "seq", "field", "new_value", "natural_key",
+        F.when(F.col("natural_key").isNull(), token(F.lit("none"), F.col("edit_id").cast("string")))
+         .otherwise(token(key_part, F.col("natural_key"))).alias("_token"))
+    rows = reduce(DataFrame.unionByName, [_dimension_rows(tables, dim) for dim in DIMENSIONS.values()])
+    rows = rows.withColumn("_token", token(F.lit("name"), F.col("name_val")))
+    links = (edits.where("new_value IS NOT NULL").select(F.col("_token").alias("a"), token(field_part, F.col("new_value")).alias("b"))
+             .union(rows.where("code_val IS NOT NULL").select("_token", token(F.lit("code"), F.col("code_val")))))
+    groups = connected_components(links)
+
+    def grouped(df):
+        return df.join(groups, df["_token"] == groups["id"], "left").withColumn(
+            "_group", F.coalesce("component", "_token")).drop("id", "component", "_token")
+
+    edits = grouped(edits)
+    reached = grouped(rows).join(edits.select("_group").distinct(), "_group", "left_semi")
+    return reached.unionByName(edits, allowMissingColumns=True).groupBy("entity", "_group").applyInPandas(_replay, _REPLAY_SCHEMA)
 
 
 # -- updates ---------------------------------------------------------------------------
@@ -150,20 +178,23 @@ def _fact_update_outcomes(updates: DataFrame, tables: dict, profiles: DataFrame)
               .otherwise(F.lit(False)))
     valid = F.coalesce(valid, F.lit(False))
     outcome = F.when(~exists, F.lit("no_match")).when(valid, F.lit("applied")).otherwise(F.lit("rejected"))
+    known = F.when(F.col("entity") == "migration", F.col("field") == "migration_status").otherwise(
+        F.col("field").isin("age", "socioeconomic_level"))
+    reason = F.when(outcome == "rejected", F.when(F.coalesce(known, F.lit(False)), "value not allowed").otherwise("unknown field"))
     return t.select("edit_id", "entity", "seq", "field", "new_value", "edited_at", "db_user",
-                    F.col("_target").alias("target"), outcome.alias("outcome"))
+                    F.col("_target").alias("target"), outcome.alias("outcome"), reason.alias("reason"))
 
 
 def apply_updates(spark: SparkSession, tables: dict, profiles: DataFrame, edits: DataFrame):
-    """Returns (outcomes, touched rows for the audit, updated tables)."""
+    """Returns (outcomes with the reasons of rejections, touched rows for the audit, updated tables)."""
     updates = ordered_edits(edits, "update")
     facts = _fact_update_outcomes(updates, tables, profiles)
     replay = _replay_dimensions(tables, updates)
     replay = replay.checkpoint(eager=True)
 
-    dim_out = replay.where(F.col("kind") == "outcome").select("edit_id", "entity", "outcome", "matched")
+    dim_out = replay.where(F.col("kind") == "outcome").select("edit_id", "entity", "outcome", "matched", "reason")
     fact_out = facts.select("edit_id", "entity", "outcome",
-                            F.when(F.col("outcome") == "applied", 1).otherwise(0).cast("long").alias("matched"))
+                            F.when(F.col("outcome") == "applied", 1).otherwise(0).cast("long").alias("matched"), "reason")
     outcomes = dim_out.unionByName(fact_out)
 
     table_of = F.create_map(*[x for e, d in DIMENSIONS.items() for x in (F.lit(e), F.lit(d.table))],
@@ -181,14 +212,14 @@ def apply_updates(spark: SparkSession, tables: dict, profiles: DataFrame, edits:
         t = tables[dim.table]
         name_col = "name" if "name" in t.columns else "description"
         f = final.where(F.col("entity") == dim.entity).select(
-            F.col("row_id").alias(dim.id_col), F.col("name").alias("_n"), F.col("code").alias("_c"))
+            F.col("row_id").alias(dim.id_col), F.col("name").alias("_n"), F.col("code").alias("_c"), F.lit(True).alias("_hit"))
         j = t.join(f, dim.id_col, "left")
         cols = []
         for c in t.columns:
             if c == name_col:
-                cols.append(F.col("_n").alias(c))
+                cols.append(F.when(F.col("_hit"), F.col("_n")).otherwise(F.col(c)).alias(c))
             elif c == "iso_code" and dim.entity == "country":
-                cols.append(F.col("_c").alias(c))
+                cols.append(F.when(F.col("_hit"), F.col("_c")).otherwise(F.col(c)).alias(c))
             else:
                 cols.append(F.col(c))
         new_tables[dim.table] = j.select(*cols)

@@ -151,6 +151,11 @@ def destination_labels(codebook: DataFrame, variable: str = C.DESTINATION_VARIAB
                     .groupBy("code").agg(F.min("label").alias("label")))
 
 
+def decoded(column: str, mapping: dict, default: str) -> F.Column:
+    """The label of a survey code, or the default."""
+    return F.coalesce(F.try_element_at(C.code_map(mapping), F.col(column)), F.lit(default))
+
+
 def decode_survey(survey_responses: DataFrame, codebook: DataFrame,
                   home: str = C.HOME_NAME) -> DataFrame:
     """Labelled emigrant records from survey codes.
@@ -163,16 +168,13 @@ def decode_survey(survey_responses: DataFrame, codebook: DataFrame,
                                    "p4_7c", "p4_8", "p4_10_2", "p4_5c")
     joined = resp.join(labels, resp["p4_7c"] == labels["_code"], "left")
 
-    def decode(col, mapping, default):
-        return F.coalesce(F.try_element_at(C.code_map(mapping), F.col(col)), F.lit(default))
-
     return joined.select(
         "response_id",
-        decode("p4_6", C.SEX_CODES, C.DEFAULT_SEX).alias("sex"),
-        decode("p4_9", C.MOTIVE_CODES, C.DEFAULT_MOTIVE).alias("motive"),
-        decode("p4_9", C.CATEGORY_CODES, C.DEFAULT_CATEGORY).alias("category"),
-        decode("cond_resid", C.STATUS_CODES, C.DEFAULT_STATUS).alias("status"),
-        decode("tam_loc", C.LEVEL_CODES, C.DEFAULT_LEVEL).alias("socioeconomic_level"),
+        decoded("p4_6", C.SEX_CODES, C.DEFAULT_SEX).alias("sex"),
+        decoded("p4_9", C.MOTIVE_CODES, C.DEFAULT_MOTIVE).alias("motive"),
+        decoded("p4_9", C.CATEGORY_CODES, C.DEFAULT_CATEGORY).alias("category"),
+        decoded("cond_resid", C.STATUS_CODES, C.DEFAULT_STATUS).alias("status"),
+        decoded("tam_loc", C.LEVEL_CODES, C.DEFAULT_LEVEL).alias("socioeconomic_level"),
         F.lit(home).alias("origin_country"),
         F.coalesce(F.col("label"), F.lit(C.DEFAULT_DESTINATION)).alias("destination_country"),
         F.col("p4_8").cast("int").alias("year"),

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
+from atlasflow.functions.numbers import expand_two_digit_year
 from atlasflow.functions.tags import extract_tags
 from atlasflow.functions.text import strip_ws
+from atlasflow.plans.extract import decoded, destination_labels
 
 
 def incident_cause_tags(clean_incident_rows: DataFrame, vocabulary: Sequence[str] = C.RISK_TAGS) -> DataFrame:
@@ -99,3 +101,18 @@ def incident_route_totals(incidents: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("incidents"), F.sum("number_of_dead").cast("long").alias("dead"),
         F.sum("minimum_missing").cast("long").alias("missing"),
         F.sum("total_dead_and_missing").cast("long").alias("dead_and_missing"))
+
+
+def weighted_motives_by_state(responses: DataFrame, codebook: DataFrame, years: tuple[int, int] = C.SURVEY_YEARS) -> DataFrame:
+    """People who left per home state and motive, estimated by the survey's household weights."""
+    labels = F.broadcast(destination_labels(codebook, "ent")).withColumnRenamed("code", "ent")
+    rows = responses.where(expand_two_digit_year("p4_8").between(*years)).join(labels, "ent", "left").select(
+        F.coalesce("label", F.lit("Unknown")).alias("state"), decoded("p4_9", C.MOTIVE_CODES, C.DEFAULT_MOTIVE).alias("motive"),
+        F.coalesce("fac_hog", F.lit(0)).cast("long").alias("weight"),
+        decoded("cond_resid", C.STATUS_CODES, C.DEFAULT_STATUS).alias("status"))
+    sums = rows.groupBy("state", "motive").agg(
+        F.count("*").alias("responses"), F.sum("weight").alias("people"),
+        F.coalesce(F.sum(F.when(F.col("status") == "Returned", F.col("weight"))), F.lit(0)).alias("returned"))
+    # The window runs over the grouped sums: one row per state and motive.
+    whole = F.sum("people").over(Window.partitionBy("state"))
+    return sums.withColumn("pct", F.when(whole == 0, 0.0).otherwise(F.col("people") / whole * 100))

@@ -195,26 +195,40 @@ def load_migrants(profiles: DataFrame, countries: DataFrame, spark: SparkSession
         F.coalesce("_lvl_id", F.lit(middle)).cast("long").alias("socioeconomic_level_id"))
 
 
-def load_survey_facts(profiles: DataFrame, countries: DataFrame, spark: SparkSession) -> DataFrame:
+def add_missing_periods(periods: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``periods`` and the profiles' years that it lacks, with the next ids in order of first appearance."""
+    missing = (profiles.where("year IS NOT NULL").groupBy("year").agg(F.min("first_response_id").alias("_first"))
+               .join(F.broadcast(periods.select("year")), "year", "left_anti"))
+    last = F.broadcast(periods.agg(F.coalesce(F.max("period_id"), F.lit(0)).alias("_last"), F.lit(1).alias("_one")))
+    # One row per calendar year: a small, bounded input.
+    added = assign_keys(missing, ["_first", "year"], "_n", small=True).withColumn("_one", F.lit(1)).join(last, "_one")
+    return periods.unionByName(added.select((F.col("_last") + F.col("_n")).alias("period_id"), F.col("year").cast("int")))
+
+
+def continue_ids(profiles: DataFrame, migrants: DataFrame) -> DataFrame:
+    """Profiles whose migrant ids follow the largest one in ``migrants``."""
+    last = F.broadcast(migrants.agg(F.coalesce(F.max("migrant_id"), F.lit(0)).alias("_last"), F.lit(1).alias("_one")))
+    joined = profiles.withColumn("_one", F.lit(1)).join(last, "_one")
+    return joined.withColumn("migrant_id", F.col("migrant_id") + F.col("_last")).drop("_one", "_last")
+
+
+def load_survey_facts(profiles: DataFrame, countries: DataFrame, periods: DataFrame, spark: SparkSession) -> DataFrame:
     """(migration_id, migrant_id, destination_country_id, motive_id, period_id, migration_status)."""
     _, by_name = _country_lookups(countries)
     mot = C.motives(spark).groupBy(F.col("name").alias("_mname")).agg(F.max("motive_id").alias("_mid"))
-    other = C.motives(spark).where(F.col("name") == C.DEFAULT_MOTIVE).agg(F.max("motive_id")).first()[0]
-    per = C.periods(spark).select(F.col("year").alias("_pyear"), "period_id")
+    other = max(i for i, (name, _) in enumerate(C.MOTIVES, start=1) if name == C.DEFAULT_MOTIVE)
+    per = periods.groupBy(F.col("year").alias("_pyear")).agg(F.min("period_id").alias("period_id"))
     df = profiles.withColumn("_cname", F.lower(strip_ws("destination_country")))
     df = df.join(by_name, df["_cname"] == by_name["_lname"], "left")
     df = df.join(F.broadcast(mot), df["motive"] == mot["_mname"], "left")
     df = df.join(F.broadcast(per), df["year"] == per["_pyear"], "left")
-    facts = df.select(
+    # Each profile has its own migrant, so a (migrant, destination, period) triple cannot repeat.
+    return df.select(
         F.col("migrant_id").alias("migration_id"), "migrant_id",
         F.coalesce("_by_name", "_home_id").cast("long").alias("destination_country_id"),
         F.coalesce("_mid", F.lit(other)).cast("long").alias("motive_id"),
         F.col("period_id").cast("long"),
         coerce_enum("status", C.STATUSES, C.DEFAULT_STATUS).alias("migration_status"))
-    # Each profile has its own migrant, so a (migrant, destination, period)
-    # triple cannot repeat; rows without a period (a year outside the
-    # catalog) would need the period added first.
-    return facts.where(F.col("period_id").isNotNull())
 
 
 def target_positions(migrations: DataFrame, cap: int | None = None) -> DataFrame:
@@ -234,7 +248,7 @@ def link_risks(derived: DataFrame, risks: DataFrame, targets: DataFrame, block:
     """
     by_desc = risks.groupBy("description").agg(F.max("risk_id").alias("risk_id"))
     items = derived.join(by_desc, "description")
-    items = assign_keys(items, ["first_seen", "description"], "j", start=0, small=True)
+    items = assign_keys(items, ["first_seen", "description"], "j", start=0)
     n_df = targets.agg(F.count(F.lit(1)).alias("_n"))
     b = F.least(F.lit(block), F.col("_n"))
     # n_df is the one-row target count, attached on a constant key.

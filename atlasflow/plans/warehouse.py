@@ -21,7 +21,9 @@ from atlasflow import catalogs as C
 from atlasflow.plans import clean as CL
 from atlasflow.plans import extract as X
 from atlasflow.plans import load as L
+from atlasflow.plans.countries import match_aliases, recovered_statistics
 from atlasflow.session import path_exists, work_path
+from atlasflow.sources.payloads import country_codes
 from atlasflow.sources.tables import read_table, source_state
 
 _REGISTRY: dict[tuple, "Warehouse"] = {}
@@ -139,7 +141,7 @@ class Warehouse:
 
     def migrations(self) -> DataFrame:
         return self._written("migrations", lambda: L.load_survey_facts(
-            self.profiles(), self.countries(), self.spark))
+            self.profiles(), self.countries(), self.periods(), self.spark))
 
     def targets(self) -> DataFrame:
         return self._written("link_targets", lambda: L.target_positions(self.migrations(), self.link_target_cap))
@@ -157,7 +159,7 @@ class Warehouse:
             self.harmonized(), self.clean_demographics(), self.countries()))
 
     def periods(self) -> DataFrame:
-        return C.periods(self.spark)
+        return self._written("periods", lambda: L.add_missing_periods(C.periods(self.spark), self.profiles()))
 
     def socioeconomic_levels(self) -> DataFrame:
         return C.socioeconomic_levels(self.spark)
@@ -175,6 +177,56 @@ class Warehouse:
         return self._written("audit", lambda: L.load_audit_log(
             {t: self.table(t) for t in C.WAREHOUSE_TABLES if t != "audit"}))
 
+    # -- written beside the tables ---------------------------------------------
+    def rejected_countries(self) -> DataFrame:
+        """Country candidates that break a rule, with the rules."""
+        return self._written("rejected_countries", lambda: L.check_country_constraints(
+            self.country_candidates(), self.regions()).where("size(violations) > 0"))
+
+    def quarantined_lines(self) -> DataFrame:
+        """Over-long incident lines with their raw bytes."""
+        return self._written("quarantined_lines", lambda: X.quarantine_malformed_incident_lines(
+            self.raw("incident_lines"), keep_raw=True))
+
+    def country_codes(self) -> DataFrame:
+        return self._memo("x_codes", lambda: country_codes(self.raw("country_payloads")))
+
+    def unmatched_statistics(self) -> DataFrame:
+        return self._memo("unmatched", lambda: L.unresolved_statistics(
+            self.harmonized(), self.clean_demographics(), self.countries()))
+
+    def country_aliases(self) -> DataFrame:
+        """Unmatched statistics names with the country that their code or base name finds, if any."""
+        return self._written("country_aliases", lambda: match_aliases(
+            self.unmatched_statistics(), self.countries(), self.country_codes()))
+
+    def recovered_statistics(self) -> DataFrame:
+        """The statistics table with the rows that aliases recover, under new ids."""
+        def build():
+            loaded = self.global_statistics()
+            found = recovered_statistics(self.harmonized(), self.clean_demographics(), self.countries(), self.country_codes())
+            last = F.broadcast(loaded.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"), F.lit(1).alias("_one")))
+            found = found.withColumn("_one", F.lit(1)).join(last, "_one").withColumn(
+                "id", F.col("_last") + 1 + F.monotonically_increasing_id())
+            return loaded.unionByName(found.select(loaded.columns))
+        return self._written("recovered_statistics", build)
+
+    # -- survey history -----------------------------------------------------------
+    def earlier_profiles(self) -> DataFrame:
+        """Profiles that left before the warehouse's first survey year; their ids continue the migrants'."""
+        before = (1, C.SURVEY_YEARS[0] - 1)
+        return self._written("earlier_profiles", lambda: L.continue_ids(L.survey_profiles(
+            CL.clean_survey(self.survey_extract(), self.raw("survey_codebook"), before), self.countries(), self.home), self.migrants()))
+
+    def history(self) -> dict[str, DataFrame]:
+        """The rows that the earlier survey years add to each table; written once, so a repeated run adds nothing."""
+        periods = self._written("history/all_periods", lambda: L.add_missing_periods(self.periods(), self.earlier_profiles()))
+        migrants = self._written("history/migrants", lambda: L.load_migrants(self.earlier_profiles(), self.countries(), self.spark))
+        migrations = self._written("history/migrations", lambda: L.load_survey_facts(
+            self.earlier_profiles(), self.countries(), periods, self.spark))
+        added = {"periods": periods.join(self.periods(), "period_id", "left_anti"), "migrants": migrants, "migrations": migrations}
+        return {**added, "audit": self._written("history/audit", lambda: L.load_audit_log(added))}
+
     def table(self, name: str) -> DataFrame:
         """A warehouse table by name."""
         return getattr(self, name)()
@@ -202,7 +254,3 @@ def build_digest(spark: SparkSession, source_dir: str, **params) -> str:
 
 def clear_registry() -> None:
     _REGISTRY.clear()
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))

@@ -11,6 +11,7 @@ from atlasflow.functions.numbers import round_half_even
 COUNTRY_PAYLOAD = T.ArrayType(T.StructType([
     T.StructField("name", T.StructType([T.StructField("common", T.StringType())])),
     T.StructField("region", T.StringType()),
+    T.StructField("cca3", T.StringType()),
 ]))
 
 INDICATOR_ROWS = T.ArrayType(T.StructType([
@@ -76,6 +77,13 @@ def flatten_country_json(payloads: DataFrame, ok_status: int = 200) -> DataFrame
     return out.where(F.col("nombre").isNotNull())
 
 
+def country_codes(payloads: DataFrame, ok_status: int = 200) -> DataFrame:
+    """(request_code, cca3): the three-letter code in each successful country-info call."""
+    code = F.get(F.from_json("body", COUNTRY_PAYLOAD), 0)["cca3"]
+    calls = payloads.where((F.col("http_status") == ok_status) & is_json_array(F.col("body")))
+    return calls.select("request_code", code.alias("cca3")).where("cca3 IS NOT NULL").distinct()
+
+
 def flatten_indicator_json(pages: DataFrame, y0: int, y1: int, ok_status: int = 200) -> DataFrame:
     """Yearly rows from ``[meta, rows]`` indicator pages, for years y0..y1.
 
