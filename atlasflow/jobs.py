@@ -8,6 +8,8 @@ once to the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -558,13 +560,18 @@ def vw_audit_summary_after_edits(spark: SparkSession, source_dir: str) -> DataFr
 
 # -- streaming --------------------------------------------------------------------------------
 
+def _stream_work(spark: SparkSession, source_dir: str, name: str) -> str:
+    """One folder for each source and stream, so that a later run goes on where the last one stopped."""
+    return work_path(spark, "streams", hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12], name)
+
+
 def stream_demographic_pages(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     """Run the demographics stream over what has arrived; returns the current clean table."""
     from atlasflow.streaming.ingest import stream_demographic_pages as run
-    return run(spark, source_dir, work or fresh_work_path(spark, "stream-demographics"))
+    return run(spark, source_dir, work or _stream_work(spark, source_dir, "demographics"))
 
 
 def stream_incident_lines(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
     """Run the incident stream over what has arrived; returns the current clean incidents."""
     from atlasflow.streaming.ingest import stream_incident_lines as run
-    return run(spark, source_dir, work or fresh_work_path(spark, "stream-incidents"))[0]
+    return run(spark, source_dir, work or _stream_work(spark, source_dir, "incidents"))[0]

@@ -1,11 +1,11 @@
 """Per-key recomputation from an append-only landing table.
 
-A micro-batch lands its raw rows (written under its batch id, so a replayed
-batch overwrites its own folder and never duplicates), then the derived
-rows of the request keys it touched are recomputed from all landed rows of
-those keys and swapped into a versioned store.  Results therefore depend on
-the rows' ids, not on arrival order, and a restart from the checkpoint
-resumes without loss or duplicates.
+A micro-batch lands its raw rows, then the derived rows of the key buckets
+it touched are recomputed from all landed rows of those buckets.  Landing
+and store are partitioned by bucket, and a batch replaces whole partitions:
+its own in the landing, the touched ones in the store.  The result depends
+on the rows' ids, not on arrival order, and a batch that runs again after a
+stop writes the same partitions again.
 """
 
 from __future__ import annotations
@@ -16,79 +16,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasflow.session import path_exists
+from atlasflow.sources.tables import table_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def latest_version(spark: SparkSession, store: str) -> str | None:
-    """The newest completed version folder of a store (v<batch id>), if any."""
-    fs, p = _fs(spark, store)
-    if not fs.exists(p):
-        return None
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            if path_exists(spark, f"{store}/{name}/_SUCCESS"):
-                n = int(name[1:])
-                best = n if best is None or n > best else best
-    return None if best is None else f"{store}/v{best:012d}"
-
-
-class KeyedStore:
-    """Derived rows grouped by request key, replaced key by key."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
-
-    def current(self) -> DataFrame | None:
-        path = latest_version(self.spark, self.root)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def replace(self, batch_id: int, keys_df: DataFrame, rows: DataFrame) -> None:
-        cur = self.current()
-        new = rows if cur is None else cur.join(keys_df, self.keys, "left_anti").unionByName(rows)
-        new.write.mode("overwrite").parquet(f"{self.root}/v{batch_id:012d}")
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write ``rows`` over the partitions that they belong to; large buckets are split into several files."""
+    (rows.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
 
 
 def run_incremental(spark: SparkSession, source: DataFrame, work: str, key_cols: Sequence[str],
-                    derive: Callable[[DataFrame], DataFrame], stores_keys: Sequence[str] | None = None) -> KeyedStore:
-    """Land each micro-batch, then recompute ``derive`` for the keys it touched.
+                    derive: Callable[[DataFrame], DataFrame], buckets: int = 64) -> DataFrame | None:
+    """Process what has arrived since the last run in ``work``; returns all derived rows (None before any input).
 
-    ``derive`` maps all landed rows of some keys to derived rows carrying the
-    key columns.  Processing uses a trigger that reads all available input
-    and stops, so it also serves catch-up runs.
+    ``derive`` maps all landed rows of some keys to derived rows that keep
+    the key columns.  ``buckets`` must stay the same for one ``work`` folder.
     """
-    landing = f"{work}/landing"
-    store = KeyedStore(spark, f"{work}/store", stores_keys or key_cols)
+    landing, store = f"{work}/landing", f"{work}/store"
+    bucket = F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landing}/batch={batch_id}")
-        keys_df = batch.select(*key_cols).distinct()
-        landed = spark.read.parquet(landing).drop("batch")
-        affected = landed.join(keys_df, list(key_cols), "left_semi")
-        store.replace(batch_id, keys_df, derive(affected))
+        if batch.isEmpty():
+            return
+        _replace_partitions(batch.withColumn("bucket", bucket).withColumn("batch", F.lit(batch_id)), landing, "bucket", "batch")
+        landed = spark.read.parquet(landing)
+        touched = [r.bucket for r in landed.where(F.col("batch") == batch_id).select("bucket").distinct().collect()]  # at most ``buckets``
+        rows = derive(landed.where(F.col("bucket").isin(touched)).drop("bucket", "batch"))
+        # A row that only marks its bucket replaces the old rows of one that has none left.
+        marks = spark.createDataFrame([(b, False) for b in touched], "bucket INT, derived BOOLEAN")
+        rows = rows.withColumn("bucket", bucket).withColumn("derived", F.lit(True))
+        _replace_partitions(rows.unionByName(marks, allowMissingColumns=True), store, "bucket")
 
     query = (source.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return store
-
-
-def stream_table(spark: SparkSession, source_dir: str, table: str, max_files: int = 1) -> DataFrame:
-    """A raw input table read as a stream of its files (new files are picked up as they land)."""
-    path = source_dir.rstrip("/")
-    schema = spark.read.parquet(f"{path}/{table}.parquet").schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
-            .option("maxFilesPerTrigger", max_files).parquet(path))
-
-
-def empty_frame(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    return spark.read.parquet(store).where("derived").drop("derived", "bucket") if path_exists(spark, store) else None
 
 
+def stream_table(spark: SparkSession, source_dir: str, table: str, max_files: int = 1000) -> DataFrame:
+    """A raw input table, one file or a folder of part files, read as a stream; new files are picked up as they land."""
+    path = table_path(source_dir, table)
+    return (spark.readStream.schema(spark.read.parquet(path).schema)
+            .option("maxFilesPerTrigger", max_files)
+            .parquet(table_path(source_dir, f"{{{table}}}")))  # a stream takes a single file only as a pattern

@@ -11,59 +11,51 @@ from atlasflow.plans import extract as X
 from atlasflow.streaming.incremental import run_incremental, stream_table
 
 
+def _written(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """The current state of a clean table, replacing the one before."""
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_demographic_pages(spark: SparkSession, source_dir: str, work: str,
-                             asylum: str = C.HOME_ASYLUM_CODE) -> DataFrame:
-    """Keep the clean demographics current as pages arrive, in any order.
+                             asylum: str = C.HOME_ASYLUM_CODE, max_files: int = 1000) -> DataFrame:
+    """Bring the clean demographics in ``work``/clean up to date with the pages that arrived, in any order.
 
-    Per micro-batch, the raw items of each touched request key are
-    recomputed from all landed pages of that key (paging rules depend on
-    page ids, not arrival); the clean table is then the keep-first
-    de-duplication over the stored items.
+    The paging rules depend on page ids, not on arrival, so each touched
+    request key is read anew from all its landed pages; the clean table is
+    the keep-first de-duplication over all keys' items.
     """
-    pages = stream_table(spark, source_dir, "demographic_pages").where(F.col("asylum_code") == asylum)
+    pages = stream_table(spark, source_dir, "demographic_pages", max_files)
 
     def derive(landed: DataFrame) -> DataFrame:
-        return X.extract_demographics(landed, asylum=asylum)
-
-    store = run_incremental(spark, pages, work, ["origin_code", "asylum_code"], _with_request_key(derive))
-    items = store.current()
-    clean = CL.clean_demographics(items.drop("origin_code", "asylum_code") if items is not None else
-                                  spark.createDataFrame([], _DEMO_EMPTY))
-    return clean.select("anio", "iso_origen", "pais_origen", "pais_destino", "total")
-
-
-def _with_request_key(derive):
-    def wrapped(landed: DataFrame) -> DataFrame:
-        out = derive(landed)
         keys = landed.select("page_id", "origin_code").distinct()
-        return out.join(keys, "page_id")
-    return wrapped
-
+        return X.extract_demographics(landed, asylum=asylum).join(keys, "page_id")
 
-_DEMO_EMPTY = ("page_id BIGINT, item_no INT, anio INT, pais_origen STRING, iso_origen STRING, pais_destino STRING, "
-               + ", ".join(f"{c} BIGINT" for c in X.DEMOGRAPHIC_COLUMNS[4:]))
+    items = run_incremental(spark, pages.where(F.col("asylum_code") == asylum), work, ["origin_code"], derive)
+    if items is None:
+        items = derive(spark.read.parquet(f"{source_dir.rstrip('/')}/demographic_pages.parquet").limit(0))
+    clean = CL.clean_demographics(items.drop("origin_code", "asylum_code"))
+    return _written(spark, clean.select("anio", "iso_origen", "pais_origen", "pais_destino", "total"), f"{work}/clean")
 
 
-def stream_incident_lines(spark: SparkSession, source_dir: str, work: str) -> tuple[DataFrame, DataFrame]:
-    """Keep the clean incidents and the quarantine current as lines arrive.
+def stream_incident_lines(spark: SparkSession, source_dir: str, work: str, max_files: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """Bring the clean incidents and the quarantine in ``work`` up to date with the lines that arrived.
 
     A file's encoding and header depend on all of its lines, so each touched
-    file is re-decoded from all its landed lines.  Returns (clean rows,
-    quarantined lines).
+    file is decoded anew from all its landed lines.  Returns (clean rows,
+    quarantined lines with their raw bytes).
     """
-    lines = stream_table(spark, source_dir, "incident_lines")
-
     def derive(landed: DataFrame) -> DataFrame:
         rec = X.incident_records(landed)
         fields = [X.field_by_name(F.col("fields"), F.col("header"), h).alias(c) for h, c in X.INCIDENT_FIELDS]
-        return rec.select("file_name", "line_id", "line_no", "raw",
-                          F.col("n_fields").cast("int").alias("n_fields"),
-                          F.col("expected").cast("int").alias("expected"),
-                          (F.col("n_fields") > F.col("expected")).alias("_over"), *fields)
-
-    store = run_incremental(spark, lines, work, ["file_name"], derive)
-    rows = store.current()
-    kept = rows.where(~F.col("_over")).select("line_id", *X.INCIDENT_COLUMNS)
-    quarantine = rows.where(F.col("_over")).select("line_id", "file_name", "line_no", "n_fields", "expected", "raw")
-    clean = CL.clean_incidents(kept)
-    return clean.select("first_line_id", "incident_year", "cause_of_death", "total_dead_and_missing"), quarantine
+        return rec.select("file_name", "line_id", "line_no", "raw", F.col("n_fields").cast("int").alias("n_fields"),
+                          F.col("expected").cast("int").alias("expected"), *fields)
+
+    rows = run_incremental(spark, stream_table(spark, source_dir, "incident_lines", max_files), work, ["file_name"], derive)
+    if rows is None:
+        rows = derive(spark.read.parquet(f"{source_dir.rstrip('/')}/incident_lines.parquet").limit(0))
+    over = F.col("n_fields") > F.col("expected")
+    clean = CL.clean_incidents(rows.where(~over).select("line_id", *X.INCIDENT_COLUMNS))
+    quarantine = rows.where(over).select("line_id", "file_name", "line_no", "n_fields", "expected", "raw")
+    return (_written(spark, clean.select("first_line_id", "incident_year", "cause_of_death", "total_dead_and_missing"), f"{work}/clean"),
+            _written(spark, quarantine, f"{work}/quarantine"))
