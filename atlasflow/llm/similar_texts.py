@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atlasflow.llm.components import connected_components
 from atlasflow.llm.packing import (
     NO_ID, bucket_of, buckets_for, cuts, id_bucket, id_bucket_column, packed_rows, text_size, unpacked, written,
 )
@@ -25,6 +24,7 @@ from atlasflow.llm.prefix_tree import PrefixTree, overlap_needed
 from atlasflow.llm.text_arrays import (
     LOWER_ASCII, NOT_SPACE, Texts, byte_hashes, flat_texts, mixed, slices, split_words, window_hashes, window_starts,
 )
+from atlasflow.operators.components import connected_components
 
 _BUCKET_CHARS = 4_000_000
 _FLUSH_RUNS = 1_000_000
@@ -255,7 +255,7 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .select("hub", "id", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")).distinct())
     cell = F.pmod(F.xxhash64("hub", "low", "high"), F.lit(buckets_for(total, _TREE_RUNS)))
     links = cells.join(sets, "id").groupBy(cell.alias("cell")).applyInArrow(_link(percent), "a long, b long")
-    component = connected_components(links).toDF("copy_of", "joined")
+    component = connected_components(links, lambda df: written(docs.sparkSession, df, "links")).toDF("copy_of", "joined")
     known = copies.join(component, "copy_of", "left").select("print", F.coalesce("joined", "copy_of").alias("component"))
     result = texts.join(known, "print", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), F.col("size").alias("n_shingles"),

@@ -6,7 +6,6 @@ import re
 import numpy as np
 
 from atlasflow.llm import similar_texts
-from atlasflow.llm.components import connected_components
 from atlasflow.llm.prefix_tree import PrefixTree
 from atlasflow.llm.similar_texts import group_similar_texts
 
@@ -72,14 +71,6 @@ def test_odd_ids_and_empty_table(spark):
     assert group_similar_texts(table.limit(0)).count() == 0
 
 
-def test_components_of_a_long_chain(spark):
-    order = list(range(40))
-    random.Random(1).shuffle(order)
-    links = spark.createDataFrame([*zip(order, order[1:]), (100, 99), (99, 100), (7, 7)], "a long, b long")
-    got = {r.id: r.component for r in connected_components(links).collect()}
-    assert got == {i: 0 for i in range(1, 40)} | {100: 99}
-
-
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(0)
     for _ in range(20):
