@@ -30,9 +30,3 @@ def distinct_rows(df: DataFrame, cols: Sequence[str], first_col: str | None = No
     if first_col is None:
         return df.select(*cols).distinct()
     return df.groupBy(*cols).agg(F.min(order_col).alias(first_col))
-
-
-def distinct_values(df: DataFrame, col: str, order_col: str, first_col: str = "first_seen") -> DataFrame:
-    """Non-null distinct values with the order of their first appearance."""
-    return (df.where(F.col(col).isNotNull())
-              .groupBy(col).agg(F.min(order_col).alias(first_col)))

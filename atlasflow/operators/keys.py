@@ -48,8 +48,3 @@ def assign_keys(df: DataFrame, order: Sequence, id_col: str, start: int = 1,
                          F.shiftright(tagged["_mid"], _PART_BITS) == offsets["_pid"])
     ids = F.lit(start) + F.col("_off") + F.col("_mid").bitwiseAND(F.lit(_ROW_MASK))
     return joined.withColumn(id_col, ids.cast("long")).drop("_mid", "_pid", "_off")
-
-
-def dense_positions(df: DataFrame, order: Sequence, pos_col: str, small: bool = False) -> DataFrame:
-    """0-based dense positions in the given order."""
-    return assign_keys(df, order, pos_col, start=0, small=small)

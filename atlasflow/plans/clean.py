@@ -21,6 +21,16 @@ INCIDENT_TEXT_COLUMNS = ["cause_of_death", "migration_route", "region_of_inciden
 SURVEY_PROFILE = ["sex", "origin_country", "destination_country", "motive", "category",
                   "year", "socioeconomic_level", "status"]
 
+# What a row must meet to stay, for each cleaning step that filters.
+STATISTICS_KEYED = "anio IS NOT NULL AND value IS NOT NULL AND _keyed"
+STATISTICS_YEARS = f"anio >= {C.STATISTICS_FIRST_YEAR}"
+DEMOGRAPHICS_KEYED = "anio IS NOT NULL AND pais_origen IS NOT NULL"
+DEMOGRAPHICS_POSITIVE = "total > 0"
+SURVEY_IN_RANGE = "year BETWEEN {} AND {}".format(*C.SURVEY_YEARS)
+INCIDENTS_IN_RANGE = "incident_year BETWEEN {} AND {}".format(*C.INCIDENT_YEARS)
+STOCK_KEYED = "Year IS NOT NULL AND Total IS NOT NULL AND Destination IS NOT NULL"
+STOCK_YEARS = f"Year >= {C.STATISTICS_FIRST_YEAR}"
+
 
 def coerce_enum(c, allowed, default) -> F.Column:
     """Values outside the domain become the default (null included)."""
@@ -66,14 +76,6 @@ def statistics_sources(api: DataFrame, wide: DataFrame, population: DataFrame, s
     return a.unionByName(b).unionByName(p).unionByName(s)
 
 
-def drop_statistics_nulls(sources: DataFrame) -> DataFrame:
-    return sources.where(F.col("anio").isNotNull() & F.col("value").isNotNull() & F.col("_keyed"))
-
-
-def statistics_in_range(df: DataFrame, first_year: int = C.STATISTICS_FIRST_YEAR) -> DataFrame:
-    return df.where(F.col("anio") >= first_year)
-
-
 def statistics_with_shares(df: DataFrame) -> DataFrame:
     """Absolute totals and each row's share of its (year, source) total.
 
@@ -94,20 +96,15 @@ def statistics_with_shares(df: DataFrame) -> DataFrame:
 def harmonize_statistics(api: DataFrame, wide: DataFrame, population: DataFrame, stock: DataFrame,
                          home: str = C.HOME_NAME) -> DataFrame:
     """(iso, pais, anio, total_migrantes, fuente, world_percentage) from four sources."""
-    rows = statistics_with_shares(statistics_in_range(drop_statistics_nulls(
-        statistics_sources(api, wide, population, stock, home))))
+    sources = statistics_sources(api, wide, population, stock, home)
+    rows = statistics_with_shares(sources.where(STATISTICS_KEYED).where(STATISTICS_YEARS))
     kept = dedup_keep_first(rows, ["iso", "pais", "anio", "fuente"], ["_src", "_ord"])
     return kept.select("iso", "pais", "anio", "total_migrantes", "fuente", "world_percentage")
 
 
-def clean_stock(stock: DataFrame, first_year: int = C.STATISTICS_FIRST_YEAR) -> DataFrame:
+def clean_stock(stock: DataFrame) -> DataFrame:
     """Stock rows of every destination with year, total and destination, from 2015."""
-    return stock.where(F.col("Year").isNotNull() & F.col("Total").isNotNull()
-                       & F.col("Destination").isNotNull() & (F.col("Year") >= first_year))
-
-
-def demographics_required(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("anio").isNotNull() & F.col("pais_origen").isNotNull())
+    return stock.where(STOCK_KEYED).where(STOCK_YEARS)
 
 
 def demographics_normalized(df: DataFrame) -> DataFrame:
@@ -118,13 +115,9 @@ def demographics_normalized(df: DataFrame) -> DataFrame:
     return out
 
 
-def demographics_positive(df: DataFrame) -> DataFrame:
-    return df.where(F.col("total") > 0)
-
-
 def clean_demographics(raw: DataFrame, per_asylum: bool = False) -> DataFrame:
     """One row per (anio, iso_origen) (and asylum), the first by (page_id, item_no)."""
-    df = demographics_positive(demographics_normalized(demographics_required(raw)))
+    df = demographics_normalized(raw.where(DEMOGRAPHICS_KEYED)).where(DEMOGRAPHICS_POSITIVE)
     keys = ["anio", "iso_origen"] + (["asylum_code"] if per_asylum else [])
     return dedup_keep_first(df, keys, ["page_id", "item_no"])
 
@@ -166,13 +159,9 @@ def incidents_typed(raw: DataFrame) -> DataFrame:
     return out
 
 
-def incidents_in_range(df: DataFrame, years: tuple[int, int] = C.INCIDENT_YEARS) -> DataFrame:
-    return df.where(F.col("incident_year").between(*years))
-
-
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """Distinct incident rows over the sixteen columns, with their first line id."""
-    df = incidents_in_range(incidents_typed(raw))
+    df = incidents_typed(raw).where(INCIDENTS_IN_RANGE)
     return distinct_rows(df, INCIDENT_COLUMNS, "first_line_id", "line_id")
 
 

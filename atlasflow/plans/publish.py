@@ -8,6 +8,7 @@ the same tables without duplicates.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from atlasflow.plans import views as V
 from atlasflow.plans.reports import table_row_counts
 from atlasflow.plans.warehouse import Warehouse
 from atlasflow.session import path_exists
-from atlasflow.sources.sinks import csv_rows, csv_sink, json_sink, parquet_sink
+from atlasflow.sources.sinks import csv_rows, csv_sink, json_sink
 
+LOG = logging.getLogger(__name__)
 MANIFEST_VIEWS = "view STRING, rows BIGINT, ok BOOLEAN"
 MANIFEST_DOCS = "table_name STRING, documents BIGINT"
 
@@ -39,6 +41,7 @@ def export_views(wh: Warehouse, out_dir: str, views: dict | None = None) -> Data
             csv_sink(fn(wh), path)
             manifest.append((name, csv_rows(spark, path), True))
         except Exception:  # one view's failure must not stop the others
+            LOG.exception("view %s was not exported", name)
             manifest.append((name, 0, False))
     return spark.createDataFrame(manifest, MANIFEST_VIEWS)
 
@@ -56,14 +59,14 @@ def export_documents(wh: Warehouse, out_dir: str) -> DataFrame:
             json_sink(df, path)
             manifest.append((name, spark.read.json(path).count()))
         except Exception:  # one table's failure must not stop the others
-            continue
+            LOG.exception("table %s was not exported", name)
     return spark.createDataFrame(manifest, MANIFEST_DOCS)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, log=print) -> DataFrame:
     """Run every phase into ``out_dir``; returns (table_name, rows) per warehouse table."""
     out_dir = out_dir.rstrip("/")
-    wh = Warehouse(spark, source_dir, out_dir=f"{out_dir}/warehouse")
+    wh = Warehouse(spark, source_dir, out_dir=f"{out_dir}/warehouse", keep_steps=True)
     timings = {}
 
     start = time.time()
@@ -78,14 +81,9 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, log=prin
     timings["extract"] = time.time() - start
 
     start = time.time()
-    clean = {
-        "clean_countries": wh.clean_countries(), "clean_statistics": wh.harmonized(),
-        "clean_stock": wh.clean_stock(), "clean_demographics": wh.clean_demographics(),
-        "clean_survey": wh.clean_survey(), "clean_incidents": wh.clean_incidents(),
-        "clean_risks": wh.risk_catalog(),
-    }
-    for name, df in clean.items():
-        _once(spark, f"{out_dir}/clean/{name}", lambda p, d=df: parquet_sink(d, p))
+    for clean in (wh.clean_countries, wh.harmonized, wh.clean_stock, wh.clean_demographics, wh.clean_survey,
+                  wh.clean_incidents, wh.risk_catalog):
+        clean()  # each is written once and read by the load
     timings["clean"] = time.time() - start
 
     start = time.time()

@@ -34,12 +34,14 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, source_dir: str, out_dir: str | None = None,
                  home: str = C.HOME_NAME, home_iso: str = C.HOME_ISO, home_region: str = C.HOME_REGION,
-                 asylum: str = C.HOME_ASYLUM_CODE, link_target_cap: int | None = None):
+                 asylum: str = C.HOME_ASYLUM_CODE, link_target_cap: int | None = None,
+                 keep_steps: bool = False):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.home, self.home_iso, self.home_region = home, home_iso, home_region
         self.asylum = asylum
         self.link_target_cap = link_target_cap
+        self.keep_steps = keep_steps  # write extracts and clean tables too, so that each input is parsed once
         if out_dir is None:
             out_dir = work_path(spark, "warehouse", uuid.uuid4().hex[:12])
         self.out_dir = out_dir.rstrip("/")
@@ -51,6 +53,9 @@ class Warehouse:
         return read_table(self.spark, self.source_dir, name)
 
     def _memo(self, key: str, build) -> DataFrame:
+        step = {"x_": "extracts", "c_": "cleaned"}.get(key[:2])
+        if self.keep_steps and step:
+            return self._written(f"{step}/{key[2:]}", build)
         if key not in self._lazy:
             self._lazy[key] = build()
         return self._lazy[key]

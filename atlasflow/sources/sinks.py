@@ -38,7 +38,3 @@ def flat_documents(df: DataFrame) -> DataFrame:
 def json_sink(df: DataFrame, path: str) -> None:
     """JSON Lines, one flat object per row, nulls written as null."""
     flat_documents(df).write.mode("overwrite").option("ignoreNullFields", False).json(path)
-
-
-def parquet_sink(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -30,23 +28,6 @@ def source_state(spark: SparkSession, source_dir: str, names: Sequence[str]) ->
     return f"{found[0]}-{found[1] or 0:x}"
 
 
-def optional_scan(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                  **options) -> DataFrame:
-    """Read ``path``, or an empty table of ``schema`` when the input is absent."""
-    try:
-        return spark.read.format(fmt).options(**options).schema(schema).load(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def select_present(df: DataFrame, wanted: list[str]) -> DataFrame:
-    """Keep whichever wanted columns exist, in wanted order."""
-    present = set(df.columns)
-    return df.select(*[c for c in wanted if c in present])
-
-
 def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
     """Project the required columns; an absent required column gives an empty table."""
     missing = [c for c in required if c not in df.columns]
