@@ -139,6 +139,10 @@ def _order_sets(often: np.ndarray, percent: int):
         runs = np.where(np.isin(runs, often), runs | _LAST, runs)
         order = np.lexsort((runs, place))
         place, runs = place[order], runs[order]
+        # A text that several tasks have met comes with its runs from each.
+        new = np.ones(len(runs), bool)
+        new[1:] = (runs[1:] != runs[:-1]) | (place[1:] != place[:-1])
+        place, runs = place[new], runs[new]
         first = np.searchsorted(place, np.arange(len(ids) + 1))
         able = np.flatnonzero((np.diff(first) * 100 >= percent * sizes) & (sizes > 0))
         return pa.table({"id": pa.array(ids[able]), "size": pa.array(sizes[able]), "n_runs": pa.array(np.diff(first)[able]),

@@ -71,6 +71,14 @@ def test_odd_ids_and_empty_table(spark):
     assert group_similar_texts(table.limit(0)).count() == 0
 
 
+def test_repeated_row_beside_half_similar_texts(spark):
+    x, y, z, w = (" ".join(f"{part}{i}" for i in range(40)) for part in "xyzw")
+    rows = [(1, f"{x} {y}"), (2, f"{x} {z}"), (2, f"{x} {z}"), (3, f"{y} {w}"), (4, f"{z} {w}")]
+    table = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in group_similar_texts(table).collect())
+    assert got == [(1, 1), (2, 2), (2, 2), (3, 3), (4, 4)]
+
+
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(0)
     for _ in range(20):
