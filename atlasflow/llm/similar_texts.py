@@ -30,11 +30,12 @@ _BUCKET_CHARS = 4_000_000
 _FLUSH_RUNS = 1_000_000
 _TREE_RUNS = 1_000_000
 _LAST = np.uint64(1 << 63)
+_ID_SLOTS = 1 << 20
 
 _SENT = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary()), ("counts", pa.binary()),
-                   ("sizes", pa.binary()), ("prints", pa.binary())])
+                   ("sizes", pa.binary()), ("prints", pa.binary()), ("keys", pa.binary())])
 _SHARED = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary()), ("sizes", pa.binary()),
-                     ("prints", pa.binary())])
+                     ("prints", pa.binary()), ("keys", pa.binary())])
 _PREFIX = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary())])
 
 
@@ -60,18 +61,20 @@ def _run_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return runs, text, sizes, mixed((sums[first[1:]] - sums[first[:-1]]) + sizes.astype(np.uint64)).view(np.int64)
 
 
-def _send_runs(width: int, buckets: int):
+def _send_runs(width: int, buckets: int, repeated: np.ndarray):
     def flush(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-        runs, texts, ids, sizes, prints = (np.concatenate(x) for x in zip(*parts))
+        runs, texts, ids, slots, sizes, prints = (np.concatenate(x) for x in zip(*parts))
+        # An id that may occur again doesn't tell whose runs these are; the set's fingerprint does, but takes more space.
+        keys = np.where(repeated[slots], prints, ids)
         to = id_bucket(ids, buckets)
         order = np.argsort(to, kind="stable")
-        yield packed_rows(to[order], _SENT, ids[order], None, None, sizes[order], prints[order])
-        # Of texts with the same set, the smallest id stands for all.
-        order = np.lexsort((ids, prints))
+        yield packed_rows(to[order], _SENT, ids[order], None, None, sizes[order], prints[order], keys[order])
+        # Of texts with the same set, the smallest key stands for all.
+        order = np.lexsort((keys, prints))
         speaks = np.zeros(len(ids), bool)
         speaks[order[cuts(prints[order])[:-1]]] = True
         told = speaks[texts]
-        runs, owner = runs[told], ids[texts[told]]
+        runs, owner = runs[told], keys[texts[told]]
         order = np.lexsort((owner, runs))
         runs, owner = runs[order], owner[order]
         at = cuts(runs)
@@ -86,10 +89,10 @@ def _send_runs(width: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held, texts = [], 0, 0
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, slots = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for at, part in slices(flat_texts(batch.column(1))):
                 runs, text, sizes, prints = _run_sets(part, width)
-                parts.append((runs, text + texts, ids[at:at + len(part)], sizes, prints))
+                parts.append((runs, text + texts, ids[at:at + len(part)], slots[at:at + len(part)], sizes, prints))
                 held, texts = held + len(runs), texts + len(part)
                 if held >= _FLUSH_RUNS:
                     yield from flush(parts)
@@ -104,8 +107,8 @@ def _keep_shared(buckets: int, frequent: int):
     """Runs that several texts have, for each text; what is known of texts passes through; bucket -1 has frequent runs."""
     def run(sent: pa.Table) -> pa.Table:
         columns = {c: sent[c].to_pylist() for c in _SENT.names}
-        out = [{"bucket": b, "ids": i, "runs": r, "sizes": s, "prints": p}
-               for b, i, r, n, s, p in zip(*columns.values()) if n is None]
+        out = [{"bucket": b, "ids": i, "runs": r, "sizes": s, "prints": p, "keys": k}
+               for b, i, r, n, s, p, k in zip(*columns.values()) if n is None]
         asked = sent.filter(pc.is_valid(sent["counts"]))
         ids, runs, counts = unpacked(asked["ids"]), unpacked(asked["runs"], np.uint64), unpacked(asked["counts"])
         order = np.argsort(runs, kind="stable")
@@ -124,7 +127,16 @@ def _keep_shared(buckets: int, frequent: int):
 def _list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        yield pa.record_batch([pa.array(unpacked(table[c])) for c in ("ids", "sizes", "prints")], ["id", "size", "print"])
+        yield pa.record_batch([pa.array(unpacked(table[c])) for c in ("ids", "sizes", "prints", "keys")],
+                              ["id", "size", "print", "key"])
+
+
+def _repeated_slots(rows: DataFrame) -> np.ndarray:
+    """For each slot that ids are hashed to, whether it has an id of several rows."""
+    slots = rows.groupBy("id", "slot").count().where("count > 1").select("slot").distinct().toArrow()["slot"].to_numpy()
+    repeated = np.zeros(_ID_SLOTS, bool)
+    repeated[slots] = True
+    return repeated
 
 
 def _order_sets(often: np.ndarray, percent: int):
@@ -221,25 +233,25 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns, for each row, the id, ``n_shingles`` (the set's size) and
     ``component_id``, the smallest id in the group.  A text without words is
-    linked with nothing.  Ids should name one text each: rows that share an id but
-    not their words, as rows without an id may, are linked with exact copies only.
-    Other input columns are ignored.
+    linked with nothing.  Rows that share an id, or have none, are compared each by
+    its own words; a missing id counts as the smallest.  Other input columns are
+    ignored.
     """
     spark = docs.sparkSession
     chars = text_size(docs, text_col)
     buckets = buckets_for(chars, _BUCKET_CHARS)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(_ID_SLOTS)))
     # At most chars / 2 runs exist, so at most 2**21 can be as frequent as this.
     frequent = max(32, chars >> 22)
-    shared = written(spark, rows.mapInArrow(_send_runs(width, buckets), _ddl(_SENT)).groupBy("bucket")
+    shared = written(spark, rows.mapInArrow(_send_runs(width, buckets, _repeated_slots(rows)), _ddl(_SENT)).groupBy("bucket")
                      .applyInArrow(_keep_shared(buckets, frequent), _ddl(_SHARED)), "shared-runs")
     often = np.unique(unpacked(shared.where("bucket = -1").select("runs").toArrow()["runs"], np.uint64))
 
-    texts = written(spark, shared.where("prints IS NOT NULL").mapInArrow(_list_texts, "id long, size long, print long"), "texts")
-    one_text = texts.groupBy("id").agg(F.min("print").alias("print"), F.max("print").alias("other"), F.max("size").alias("size"))
-    copies = written(spark, texts.where("size > 0").groupBy("print").agg(F.min("id").alias("copy_of")), "copies")
-    first = (one_text.where("print = other AND size > 0").groupBy("print", "size").agg(F.min("id").alias("id"))
-             .select("id", "size"))
+    texts = written(spark, shared.where("prints IS NOT NULL").mapInArrow(_list_texts, "id long, size long, print long, key long"), "texts")
+    copies = written(spark, texts.where("size > 0").groupBy("print").agg(
+        F.min("key").alias("key"), F.min("id").alias("id"), F.min("size").alias("size")), "copies")
+    first = copies.select(F.col("key").alias("id"), "size")
     sets = written(spark, (
         first.groupBy(id_bucket_column("id", buckets).alias("bucket"))
         .cogroup(shared.where("prints IS NULL AND bucket >= 0").select("bucket", "ids", "runs").groupBy("bucket"))
@@ -259,8 +271,9 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
              .select("hub", "id", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")).distinct())
     cell = F.pmod(F.xxhash64("hub", "low", "high"), F.lit(buckets_for(total, _TREE_RUNS)))
     links = cells.join(sets, "id").groupBy(cell.alias("cell")).applyInArrow(_link(percent), "a long, b long")
-    component = connected_components(links, lambda df: written(docs.sparkSession, df, "links")).toDF("copy_of", "joined")
-    known = copies.join(component, "copy_of", "left").select("print", F.coalesce("joined", "copy_of").alias("component"))
+    component = connected_components(links, lambda df: written(docs.sparkSession, df, "links")).toDF("key", "joined")
+    joined = copies.join(component, "key", "left").select("print", "id", F.coalesce("joined", "key").alias("group"))
+    known = joined.join(joined.groupBy("group").agg(F.min("id").alias("component")), "group").select("print", "component")
     result = texts.join(known, "print", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), F.col("size").alias("n_shingles"),
                          F.when(F.col("component") != NO_ID, F.col("component")).alias("component_id"))

@@ -79,6 +79,14 @@ def test_repeated_row_beside_half_similar_texts(spark):
     assert got == [(1, 1), (2, 2), (2, 2), (3, 3), (4, 4)]
 
 
+def test_near_copies_of_rows_with_one_id(spark):
+    a, b, c, d = (" ".join(f"{part}{i}" for i in range(60)) for part in "abcd")
+    rows = [(None, a), (None, b), (5, a), (6, f"{a} more"), (7, c), (7, d), (8, c), (9, f"{c} more"), (10, f"more {d}"), (11, f"{b} more")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id or 0, r.component_id or 0) for r in group_similar_texts(table).collect())
+    assert got == [(0, 0), (0, 0), (5, 0), (6, 0), (7, 7), (7, 7), (8, 7), (9, 7), (10, 7), (11, 0)]
+
+
 def test_prefix_tree_finds_all_similar_sets():
     rng = np.random.default_rng(0)
     for _ in range(20):
