@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasflow.llm.packing import (
@@ -33,9 +33,9 @@ _LAST = np.uint64(1 << 63)
 _ID_SLOTS = 1 << 20
 
 _SENT = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary()), ("counts", pa.binary()),
-                   ("sizes", pa.binary()), ("prints", pa.binary()), ("keys", pa.binary())])
+                   ("sizes", pa.binary()), ("prints", pa.binary()), ("keys", pa.binary()), ("marks", pa.binary())])
 _SHARED = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary()), ("sizes", pa.binary()),
-                     ("prints", pa.binary()), ("keys", pa.binary())])
+                     ("prints", pa.binary()), ("keys", pa.binary()), ("marks", pa.binary())])
 _PREFIX = pa.schema([("bucket", pa.int32()), ("ids", pa.binary()), ("runs", pa.binary())])
 
 
@@ -63,12 +63,12 @@ def _run_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def _send_runs(width: int, buckets: int, repeated: np.ndarray):
     def flush(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-        runs, texts, ids, slots, sizes, prints = (np.concatenate(x) for x in zip(*parts))
+        runs, texts, ids, slots, marks, sizes, prints = (np.concatenate(x) for x in zip(*parts))
         # An id that may occur again doesn't tell whose runs these are; the set's fingerprint does, but takes more space.
         keys = np.where(repeated[slots], prints, ids)
         to = id_bucket(ids, buckets)
         order = np.argsort(to, kind="stable")
-        yield packed_rows(to[order], _SENT, ids[order], None, None, sizes[order], prints[order], keys[order])
+        yield packed_rows(to[order], _SENT, ids[order], None, None, sizes[order], prints[order], keys[order], marks[order])
         # Of texts with the same set, the smallest key stands for all.
         order = np.lexsort((keys, prints))
         speaks = np.zeros(len(ids), bool)
@@ -89,10 +89,10 @@ def _send_runs(width: int, buckets: int, repeated: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held, texts = [], 0, 0
         for batch in batches:
-            ids, slots = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
+            ids, slots, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2, 3))
             for at, part in slices(flat_texts(batch.column(1))):
                 runs, text, sizes, prints = _run_sets(part, width)
-                parts.append((runs, text + texts, ids[at:at + len(part)], slots[at:at + len(part)], sizes, prints))
+                parts.append((runs, text + texts, *(x[at:at + len(part)] for x in (ids, slots, marks)), sizes, prints))
                 held, texts = held + len(runs), texts + len(part)
                 if held >= _FLUSH_RUNS:
                     yield from flush(parts)
@@ -107,8 +107,8 @@ def _keep_shared(buckets: int, frequent: int):
     """Runs that several texts have, for each text; what is known of texts passes through; bucket -1 has frequent runs."""
     def run(sent: pa.Table) -> pa.Table:
         columns = {c: sent[c].to_pylist() for c in _SENT.names}
-        out = [{"bucket": b, "ids": i, "runs": r, "sizes": s, "prints": p, "keys": k}
-               for b, i, r, n, s, p, k in zip(*columns.values()) if n is None]
+        out = [{"bucket": b, "ids": i, "runs": r, "sizes": s, "prints": p, "keys": k, "marks": m}
+               for b, i, r, n, s, p, k, m in zip(*columns.values()) if n is None]
         asked = sent.filter(pc.is_valid(sent["counts"]))
         ids, runs, counts = unpacked(asked["ids"]), unpacked(asked["runs"], np.uint64), unpacked(asked["counts"])
         order = np.argsort(runs, kind="stable")
@@ -127,8 +127,8 @@ def _keep_shared(buckets: int, frequent: int):
 def _list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        yield pa.record_batch([pa.array(unpacked(table[c])) for c in ("ids", "sizes", "prints", "keys")],
-                              ["id", "size", "print", "key"])
+        yield pa.record_batch([pa.array(unpacked(table[c])) for c in ("ids", "sizes", "prints", "keys", "marks")],
+                              ["id", "size", "print", "key", "mark"])
 
 
 def _repeated_slots(rows: DataFrame) -> np.ndarray:
@@ -222,33 +222,24 @@ def _link(percent: int):
     return run
 
 
-def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                        percent: int = 75) -> DataFrame:
-    """Groups of texts that are linked, directly or through others, by similar sets of word runs.
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """Each row's id, size of its set, hash of its text (``mark``), group and the smallest id in the group.
 
-    Words are runs of characters other than ASCII white space, with A-Z in lower
-    case.  A text's set holds its distinct runs of ``width`` words; a shorter text
-    is one run.  Two texts are linked if their sets' Jaccard similarity is at
-    least ``percent`` / 100.
-
-    Returns, for each row, the id, ``n_shingles`` (the set's size) and
-    ``component_id``, the smallest id in the group.  A text without words is
-    linked with nothing.  Rows that share an id, or have none, are compared each by
-    its own words; a missing id counts as the smallest.  Other input columns are
-    ignored.
+    Texts without words have no group.
     """
     spark = docs.sparkSession
     chars = text_size(docs, text_col)
     buckets = buckets_for(chars, _BUCKET_CHARS)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).alias("text"))
-    rows = rows.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(_ID_SLOTS)))
+    rows = rows.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(_ID_SLOTS))).withColumn("mark", F.xxhash64("text"))
     # At most chars / 2 runs exist, so at most 2**21 can be as frequent as this.
     frequent = max(32, chars >> 22)
     shared = written(spark, rows.mapInArrow(_send_runs(width, buckets, _repeated_slots(rows)), _ddl(_SENT)).groupBy("bucket")
                      .applyInArrow(_keep_shared(buckets, frequent), _ddl(_SHARED)), "shared-runs")
     often = np.unique(unpacked(shared.where("bucket = -1").select("runs").toArrow()["runs"], np.uint64))
 
-    texts = written(spark, shared.where("prints IS NOT NULL").mapInArrow(_list_texts, "id long, size long, print long, key long"), "texts")
+    texts = written(spark, shared.where("prints IS NOT NULL").mapInArrow(
+        _list_texts, "id long, size long, print long, key long, mark long"), "texts")
     copies = written(spark, texts.where("size > 0").groupBy("print").agg(
         F.min("key").alias("key"), F.min("id").alias("id"), F.min("size").alias("size")), "copies")
     first = copies.select(F.col("key").alias("id"), "size")
@@ -273,7 +264,42 @@ def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     links = cells.join(sets, "id").groupBy(cell.alias("cell")).applyInArrow(_link(percent), "a long, b long")
     component = connected_components(links, lambda df: written(docs.sparkSession, df, "links")).toDF("key", "joined")
     joined = copies.join(component, "key", "left").select("print", "id", F.coalesce("joined", "key").alias("group"))
-    known = joined.join(joined.groupBy("group").agg(F.min("id").alias("component")), "group").select("print", "component")
-    result = texts.join(known, "print", "left").select("id", "size", F.coalesce("component", "id").alias("component"))
+    known = joined.join(joined.groupBy("group").agg(F.min("id").alias("component")), "group").select("print", "group", "component")
+    return texts.join(known, "print", "left").select("id", "size", "mark", "group", F.coalesce("component", "id").alias("component"))
+
+
+def group_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                        percent: int = 75) -> DataFrame:
+    """Groups of texts that are linked, directly or through others, by similar sets of word runs.
+
+    Words are runs of characters other than ASCII white space, with A-Z in lower
+    case.  A text's set holds its distinct runs of ``width`` words; a shorter text
+    is one run.  Two texts are linked if their sets' Jaccard similarity is at
+    least ``percent`` / 100.
+
+    Returns, for each row, the id, ``n_shingles`` (the set's size) and
+    ``component_id``, the smallest id in the group.  A text without words is
+    linked with nothing.  Rows that share an id, or have none, are compared each by
+    its own words; a missing id counts as the smallest.  Other input columns are
+    ignored.
+    """
+    result = _grouped(docs, id_col, text_col, width, percent)
     return result.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), F.col("size").alias("n_shingles"),
                          F.when(F.col("component") != NO_ID, F.col("component")).alias("component_id"))
+
+
+def first_of_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                           percent: int = 75) -> DataFrame:
+    """One row of each group that ``group_similar_texts`` finds, with all its columns; texts without words all stay.
+
+    The smallest id stays, a missing one before all others; among rows with that
+    id, hashes of the text and then of the whole row decide.
+    """
+    rows = _grouped(docs, id_col, text_col, width, percent)
+    first = (rows.where("size > 0").groupBy("group").agg(F.min(F.struct("id", "mark")).alias("first"))
+             .select("first.*", F.lit(1).alias("__most")))
+    wordless = rows.where("size = 0").select("id", "mark", F.lit(None).cast("int")).distinct()
+    named = docs.withColumns({"__id": F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)), "__mark": F.xxhash64(text_col)})
+    same = Window.partitionBy("__id", "__mark").orderBy(F.xxhash64(*docs.columns))
+    return (named.join(first.union(wordless).toDF("__id", "__mark", "__most"), ["__id", "__mark"])
+            .withColumn("__place", F.row_number().over(same)).where("__most IS NULL OR __place <= __most").select(docs.columns))

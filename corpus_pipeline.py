@@ -16,7 +16,7 @@ from atlasflow.llm.mixing import mix_sources
 from atlasflow.llm.packing import written
 from atlasflow.llm.quality import quality_score
 from atlasflow.llm.queries import quality_model
-from atlasflow.llm.similar_texts import group_similar_texts
+from atlasflow.llm.similar_texts import first_of_similar_texts
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,11 +31,8 @@ def keep_first_of_shared_lines(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id all stay."""
-    groups = group_similar_texts(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull())
-    first = first.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(first, docs.doc_id.eqNullSafe(first.kept_id), "left_semi")
+    """Keep the document with the smallest id of each group of near copies."""
+    return first_of_similar_texts(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

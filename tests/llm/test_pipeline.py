@@ -15,3 +15,11 @@ def test_stages_keep_columns_and_mix(spark, sf0001):
     mixed = corpus_pipeline.run(spark, sf0001)
     assert 0 < mixed.count() < docs.count()
     assert mixed.selectExpr("min(copies) > 0 AND max(copies) <= 3").first()[0]
+
+
+def test_one_row_of_each_group_of_near_copies(spark, sf0001):
+    a, b, c = (" ".join(f"{part}{i}" for i in range(40)) for part in "abc")
+    rows = [(None, a), (None, a), (None, f"{a} more"), (3, a), (4, b), (4, b), (4, f"{b} more"), (5, b), (6, c), (None, ""), (None, ""), (7, None)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.keep_one_of_similar(spark, docs, sf0001).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in left) == [(0, ""), (0, ""), (0, "a0"), (4, "b0"), (6, "c0"), (7, "")]
