@@ -1,7 +1,7 @@
 """Licence notices and texts in documents, found by comparing word pairs with templates.
 
-Each line and each paragraph is normalised to lower-case words.  Its set of
-neighbouring word pairs is compared with those of the templates by the Dice
+Each line, each paragraph and the sentences within are normalised to lower-case words.  Their sets of
+neighbouring word pairs are compared with those of the templates by the Dice
 coefficient: twice the shared pairs, divided by the pairs of both.  Two sets
 can reach a score only if their sizes are close, so most lines meet few
 templates, or none.
@@ -65,6 +65,26 @@ def telling_words(pairs: list[str], closest: float) -> set[str]:
     return told
 
 
+def _most_sentences(templates: Mapping[str, str]) -> int:
+    """Sentences that a notice may have: one more than the templates, as an abbreviation looks like an end."""
+    return 2 + max(len(re.findall(r"[.!?](?:[^\w\s]|_)*(?=\s)", text.strip())) for text in templates.values())
+
+
+def _with_sentences(units: Column, most: int) -> Column:
+    """Each unit, and its runs of up to ``most`` sentences; of a paragraph, only those that no single line holds."""
+    def runs(sentences: Column, n: int) -> Column:
+        return F.when(F.size(sentences) > n, F.transform(
+            F.sequence(F.lit(1), F.size(sentences) - n + 1),
+            lambda i: F.btrim(F.array_join(F.slice(sentences, i, n), " "), F.lit(" \n")))).otherwise(F.array().cast("array<string>"))
+
+    units = F.transform(units, lambda u: F.struct(
+        F.contains(u, F.lit("\n")).alias("wrapped"),
+        F.filter(F.split(u, " ?\x1e[ \x1e]*"), lambda s: F.btrim(s, F.lit(" \n")) != "").alias("sentences")))
+    units = F.flatten(F.transform(units, lambda u: F.concat(F.array(F.array_join(u.sentences, " ")), F.filter(
+        F.concat(*(runs(u.sentences, n) for n in range(1, most + 1))), lambda t: F.contains(t, F.lit("\n")) == u.wrapped))))
+    return F.transform(units, lambda t: F.trim(F.regexp_replace(t, "[ \n]+", " ")))
+
+
 def _pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
                                        lambda a, b: F.concat_ws(" ", a, b)))
@@ -72,18 +92,20 @@ def _pairs(words: Column) -> Column:
 
 def find_licences(docs: DataFrame, templates: Mapping[str, str] | None = None, id_col: str = "doc_id",
                   text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """Every line or paragraph that resembles a licence template.
+    """Every line, paragraph or run of sentences within one that resembles a licence template.
 
     Words are runs of letters and digits in lower case.  A paragraph is what
-    stands between empty lines; one of a single line counts once.
+    stands between empty lines; one of a single line counts once.  Sentences end
+    with a full stop, exclamation or question mark before white space.
 
-    Returns, for each row, the id, ``n_notices`` and ``notices``: for each line
-    or paragraph whose best template has a score of at least ``threshold``, the
+    Returns, for each row, the id, ``n_notices`` and ``notices``: for each of
+    these parts whose best template has a score of at least ``threshold``, the
     licence, the score and the normalised text, in that text's order; ties go to
     the first name.  Null and empty texts have none.  Other input columns are
     ignored.
     """
-    pairs = {name: template_pairs(text) for name, text in (TEMPLATES if templates is None else templates).items()}
+    templates = TEMPLATES if templates is None else templates
+    pairs = {name: template_pairs(text) for name, text in templates.items()}
     pairs = {name: p for name, p in pairs.items() if p}
     # 2 * shared / (a + b) >= threshold needs a >= b * threshold / (2 - threshold), and the same the other way round.
     closest = threshold / (2 - threshold)
@@ -100,14 +122,19 @@ def find_licences(docs: DataFrame, templates: Mapping[str, str] | None = None, i
         return docs.select(id_col, F.lit(0).alias("n_notices"), none.alias("notices"))
     sizes = [len(p) for p in pairs.values()]
     least, most = math.ceil(min(sizes) * closest - 1e-9), math.floor(max(sizes) / closest + 1e-9)
-    plain = docs.select(id_col, F.regexp_replace(F.lower(text_col), r"[^\p{L}\p{N}\n]+", " ").alias("text"))
-    paragraphs = F.filter(F.split("text", " ?\n ?(?:\n ?)+"), lambda p: F.contains(p, F.lit("\n")))
-    units = F.concat(F.split("text", "\n"), F.transform(paragraphs, lambda p: F.regexp_replace(p, " ?\n ?", " ")))
+    # The character 1E stands for the end of a sentence.
+    ends = F.regexp_replace(F.lower(text_col), r"\x1e|[.!?][^\p{L}\p{N}\s]*(?=\s)", " \x1e ")
+    plain = docs.select(id_col, F.regexp_replace(ends, r"[^\p{L}\p{N}\n\x1e]+", " ").alias("text"))
+    paragraphs = F.filter(F.split("text", "[ \x1e]*\n[ \x1e]*(?:\n[ \x1e]*)+"), lambda p: F.contains(p, F.lit("\n")))
+    units = F.concat(F.split("text", "\n"), F.transform(paragraphs, lambda p: F.regexp_replace(p, " ?\n ?", " \n ")))
     # Each step binds what it computes to a field, so that the next ones use it without computing it again.
-    units = F.transform(units, lambda u: F.trim(u))
-    units = F.transform(units, lambda u: F.struct(u.alias("text"), F.split(u, " ").alias("words")))
     told = F.array(*map(F.lit, sorted(set().union(*(telling_words(p, closest) for p in pairs.values())))))
-    units = F.filter(units, lambda u: (F.size(u.words) > least) & F.arrays_overlap(u.words, told))
+
+    def likely(units: Column) -> Column:
+        units = F.transform(units, lambda u: F.struct(u.alias("text"), F.split(u, " ").alias("words")))
+        return F.filter(units, lambda u: (F.size(u.words) > least) & F.arrays_overlap(u.words, told))
+
+    units = likely(_with_sentences(F.transform(likely(units), lambda u: u.text), _most_sentences(templates)))
     # A text has at least as many distinct pairs as distinct words, but for one.
     units = F.filter(units, lambda u: F.size(F.array_distinct(u.words)) <= most + 1)
     units = F.transform(units, lambda u: F.struct(u.text.alias("text"), _pairs(u.words).alias("pairs")))
