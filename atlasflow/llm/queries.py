@@ -12,6 +12,7 @@ from atlasflow.llm.lines import drop_shared_lines
 from atlasflow.llm.mixing import mix_sources
 from atlasflow.llm.nearest import nearest_neighbours
 from atlasflow.llm.quality import fit_quality, quality_score
+from atlasflow.llm.shards import assign_shards
 from atlasflow.llm.similar_texts import group_similar_texts
 from atlasflow.llm.substrings import remove_repeated_passages
 from atlasflow.llm.toxicity import fit_toxicity, toxicity
@@ -113,3 +114,13 @@ def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     vectors = _table(spark, source_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its bytes and checksum, and its place in 16 shards that hold every source in proportion."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _table(spark, source_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return assign_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
