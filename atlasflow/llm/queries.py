@@ -11,6 +11,7 @@ from atlasflow.llm.licences import find_licences
 from atlasflow.llm.lines import drop_shared_lines
 from atlasflow.llm.mixing import mix_sources
 from atlasflow.llm.nearest import nearest_neighbours
+from atlasflow.llm.phrases import collocations
 from atlasflow.llm.quality import fit_quality, quality_score
 from atlasflow.llm.shards import assign_shards
 from atlasflow.llm.similar_texts import group_similar_texts
@@ -124,3 +125,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return assign_shards(docs).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language."""
+    return collocations(_table(spark, source_dir, "documents"))
