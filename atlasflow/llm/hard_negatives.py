@@ -166,11 +166,11 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, id_col: str = "vec_id
     shards, blocks = rows.count() // _VECTORS + 1, asked.count() // _ANCHORS + 1
     length = F.size("vector").alias("length")
     numbers = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (blocks, shards)]
-    # Every block of anchors meets every block of vectors in a task of its own.
-    left = rows.select("*", length, F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), numbers[0].alias("block"))
+    # Every block of anchors meets every block of vectors in a task of its own.  Both sides need keys of the same type.
+    left = rows.select("*", length, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), numbers[0].alias("block"))
 
     def search(asked: DataFrame, k: int, percent: int | None) -> DataFrame:
-        right = asked.select("*", length, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block"), numbers[1].alias("shard"))
+        right = asked.select("*", length, F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), numbers[1].alias("shard"))
         keys = ["length", "shard", "block"]
         found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
             _mine(k, percent), "anchor_id long, positive_id long, positive_score long, vec_id long, score long")

@@ -3,7 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
+from atlasflow.llm import hard_negatives as module
 from atlasflow.llm.hard_negatives import hard_negatives, spanning_tree, window_scores
 
 
@@ -24,7 +26,10 @@ def mined(spark, rows, anchors="vec_id % 20 = 0"):
     return sorted(tuple(r) for r in hard_negatives(table.repartition(3), table.where(anchors)).collect())
 
 
-def test_all_pairs_agree(spark):
+@pytest.mark.parametrize("block", [1 << 13, 7])
+def test_all_pairs_agree(spark, monkeypatch, block):
+    monkeypatch.setattr(module, "_VECTORS", 10 * block)
+    monkeypatch.setattr(module, "_ANCHORS", block)
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((4, 6))
     rows = {i: (int(rng.integers(3)), (centres[i % 4] + 0.3 * rng.standard_normal(6)).tolist()) for i in range(400)}
