@@ -21,7 +21,7 @@ from atlasflow.llm.text_arrays import ANY_BYTE, LOWER_ASCII, Texts, byte_hashes,
 
 _BREAKS = np.isin(ANY_BYTE, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _WORD_BYTES = ~(_BREAKS | np.isin(ANY_BYTE, np.frombuffer(b" \t", np.uint8)))
-_FLUSH_WORDS = 1 << 20
+_FLUSH_WORDS = 1 << 19
 _BUCKET_CHARS = 8_000_000
 _CHECK_SHIFT = np.uint64(48)
 _COUNT = np.uint64((1 << 48) - 1)
@@ -105,7 +105,7 @@ def _count_runs(longest: int, buckets: int):
             for at, part in slices(flat_texts(batch["text"])):
                 to = at + len(part)
                 starts, _, runs = word_runs(Texts(LOWER_ASCII[part.data], part.offsets), languages[at:to].view(np.uint64), longest)
-                parts.append((runs.prints, runs.tallies, runs.texts + seen))
+                parts.append((runs.prints, runs.tallies, (runs.texts + seen).astype(np.int32)))
                 keys.append(own[at:to])
                 held, seen = held + len(starts), seen + len(part)
                 if held >= _FLUSH_WORDS:
