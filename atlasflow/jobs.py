@@ -3,7 +3,9 @@
 These are the entry points a scheduler or notebook calls.  Each returns a
 lazy DataFrame; nothing is collected to the driver.  Jobs over the same
 folder in one session share one warehouse, whose keyed tables are written
-once to the session's checkpoint folder.
+once to the session's checkpoint folder.  In place of raw tables, the folder
+may hold a warehouse that ``build_warehouse`` stored: jobs then read its tables
+as later edits and loads have left them.
 """
 
 from __future__ import annotations
@@ -22,16 +24,19 @@ from atlasflow.plans import views as V
 from atlasflow.plans import analyses as A
 from atlasflow.plans import insights as I
 from atlasflow.plans import load as L
+from atlasflow.plans import maintain as M
 from atlasflow.plans import publish as P
 from atlasflow.plans import reports as R
 from atlasflow.plans.lookup import lookup_records as look_up
 from atlasflow.plans.warehouse import build_digest, warehouse_for
 from atlasflow.session import fresh_work_path, work_path
+from atlasflow.sources.table_store import TableStore
 from atlasflow.sources.tables import read_table
 
 
 def _wh(spark: SparkSession, source_dir: str):
-    return warehouse_for(spark, source_dir)
+    """The warehouse stored at ``source_dir``, or else the one loaded from the raw tables there."""
+    return M.open_warehouse(spark, source_dir) or warehouse_for(spark, source_dir)
 
 
 # -- extract -----------------------------------------------------------------
@@ -441,15 +446,6 @@ def country_profile(spark: SparkSession, source_dir: str, search: str = "") -> D
                               wh.population_extract(), wh.migrations(), wh.clean_incidents(), search)
 
 
-def backfill_survey_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Migrations of the survey's earlier years, with the year of their period."""
-    wh = _wh(spark, source_dir)
-    added = wh.history()
-    years = wh.periods().unionByName(added["periods"]).select("period_id", "year")
-    return added["migrations"].join(F.broadcast(years), "period_id").select(
-        "migration_id", "migrant_id", "destination_country_id", "motive_id", "period_id", "year", "migration_status")
-
-
 # -- full job and exports --------------------------------------------------------------
 
 
@@ -477,40 +473,28 @@ def _edit_inputs(spark: SparkSession, source_dir: str):
         {t: wh.table(t) for t in C.WAREHOUSE_TABLES if t != "audit"}, ED.sequence_edits(wh.raw("record_edits")), wh.profiles()))
 
 
-def _updated(spark: SparkSession, source_dir: str):
-    """(outcomes, audit entries, new snapshot) of the updates; run once a session, like the two below."""
+def _edited(spark: SparkSession, source_dir: str, action: str) -> ED.Replayed:
+    """The edits of one action over the loaded tables (deletions: over the updated ones), with a snapshot of the result."""
     def run():
         tables, edits, profiles = _edit_inputs(spark, source_dir)
-        outcomes, audit, new = ED.apply_updates(spark, tables, profiles, edits)
-        return outcomes, audit, _write_snapshot(spark, new, tables, "updated")
-    return _wh(spark, source_dir)._memo("updated", run)
-
-
-def _deleted(spark: SparkSession, source_dir: str):
-    """Deletions over the updated tables."""
-    def run():
-        _, edits, profiles = _edit_inputs(spark, source_dir)
-        tables = _updated(spark, source_dir)[2]
-        outcomes, audit, new = ED.apply_deletes(tables, profiles, edits)
-        return outcomes, audit, _write_snapshot(spark, new, tables, "deleted")
-    return _wh(spark, source_dir)._memo("deleted", run)
-
-
-def _created(spark: SparkSession, source_dir: str):
-    """Creations over the loaded tables."""
-    def run():
-        tables, edits, _ = _edit_inputs(spark, source_dir)
-        outcomes, audit, new = ED.apply_creates(spark, tables, edits)
-        return outcomes, audit, _write_snapshot(spark, new, tables, "created")
-    return _wh(spark, source_dir)._memo("created", run)
-
-
-def _edit_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Audit entries of all edits, written as a part of their own beside the load's audit table."""
-    def build():
-        parts = [run(spark, source_dir)[1] for run in (_updated, _deleted, _created)]
-        return parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return _wh(spark, source_dir)._written("audit_of_edits", build)
+        if action == "delete":
+            tables = _edited(spark, source_dir, "update").tables
+        done = ED.replay_edits(spark, tables, profiles, edits.where(F.col("action") == action))
+        return done._replace(tables=_write_snapshot(spark, done.tables, tables, action))
+    return _wh(spark, source_dir)._memo(f"edited_{action}", run)
+
+
+def _edit_log(spark: SparkSession, source_dir: str) -> TableStore:
+    """A warehouse whose audit table holds the entries of all record edits."""
+    if TableStore(spark, source_dir).latest():
+        maintain_warehouse(spark, source_dir)
+    store = _store(spark, source_dir, "audited")
+    if M.EDIT_LOG not in store.rows():
+        change = store.change()
+        parts = [_edited(spark, source_dir, action).touched for action in ("update", "delete", "create")]
+        M.log_edits(change, parts[0].unionByName(parts[1]).unionByName(parts[2]))
+        change.commit()
+    return store
 
 
 def _write_snapshot(spark: SparkSession, new: dict, old: dict, label: str) -> dict:
@@ -527,24 +511,25 @@ def _write_snapshot(spark: SparkSession, new: dict, old: dict, label: str) -> di
 
 
 def apply_record_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _updated(spark, source_dir)[0].drop("reason")
+    return _edited(spark, source_dir, "update").outcomes.select("edit_id", "entity", "outcome", "matched")
 
 
 def apply_record_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _deleted(spark, source_dir)[0]
+    return _edited(spark, source_dir, "delete").outcomes.select("edit_id", "entity", "outcome", "matched")
 
 
 def apply_record_creates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _created(spark, source_dir)[0]
+    return _edited(spark, source_dir, "create").outcomes.select("edit_id", "entity", "outcome", "new_id")
 
 
 def audit_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _edit_log(spark, source_dir)
+    """Append the entries of the record edits to the audit table of a stored warehouse; returns them with their edit."""
+    return _edit_log(spark, source_dir).read(M.EDIT_LOG)
 
 
 def rejected_record_edits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Updates that were rejected, with the reason."""
-    return _updated(spark, source_dir)[0].where("outcome = 'rejected'").select("edit_id", "entity", "reason")
+    return _edited(spark, source_dir, "update").outcomes.where("outcome = 'rejected'").select("edit_id", "entity", "reason")
 
 
 def lookup_records(spark: SparkSession, source_dir: str, keys: DataFrame | None = None) -> DataFrame:
@@ -555,7 +540,43 @@ def lookup_records(spark: SparkSession, source_dir: str, keys: DataFrame | None
 
 
 def vw_audit_summary_after_edits(spark: SparkSession, source_dir: str) -> DataFrame:
-    return V.vw_audit_summary_after_edits(_wh(spark, source_dir), audit_record_edits(spark, source_dir))
+    store = _edit_log(spark, source_dir)
+    return V.vw_audit_summary_after_edits(store.read("audit"), store.read(M.EDIT_LOG))
+
+
+# -- warehouses that live on -------------------------------------------------------------------
+
+def _store(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
+    """The warehouse stored at ``source_dir``.
+
+    A folder of raw tables is only read: the job gets a warehouse of its own
+    below the checkpoint folder, loaded when it runs first.
+    """
+    store = TableStore(spark, source_dir)
+    if not store.latest():
+        store = TableStore(spark, work_path(spark, "warehouses", f"{build_digest(spark, source_dir)}-{purpose}"))
+        if not store.latest():
+            M.store_warehouse(_wh(spark, source_dir), store)
+    return store
+
+
+def maintain_warehouse(spark: SparkSession, source_dir: str, edits: DataFrame | None = None) -> DataFrame:
+    """Apply all record edits that are still open to the stored warehouse; returns what changed in each table."""
+    store = _store(spark, source_dir, "edited")
+    if edits is None:
+        edits = read_table(spark, store.manifest()["notes"]["source"], "record_edits")
+    return M.apply_edits(store, edits)
+
+
+def published_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published figures that the record edits have changed since the warehouse was loaded."""
+    maintain_warehouse(spark, source_dir)
+    return M.published_changes(_store(spark, source_dir, "edited"))
+
+
+def backfill_survey_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the survey's earlier years into the stored warehouse; returns their migrations, with the year of their period."""
+    return M.add_history(_store(spark, source_dir, "history"))
 
 
 # -- streaming --------------------------------------------------------------------------------

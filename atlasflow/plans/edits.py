@@ -1,16 +1,18 @@
-"""Requested record edits applied to a warehouse snapshot: updates, deletions, creations.
-
-Edits are applied in (edited_at, edit_id) order and each sees the results of
-earlier ones.  Fact edits (migrations, migrants; addressed by survey
-response) are independent per target and run as joins and grouped
-aggregates.  Deletions are resolved level by level along the foreign keys
-(links -> migrations -> migrants -> countries -> regions, migrations ->
-motives -> categories): a row becomes free once everything referring to it
-has been deleted by an earlier edit, so each level is one join and one
-grouped aggregate over the level below.  Dimension renames can change the
-very key later edits address and must keep names unique, so they are
-replayed in order with a grouped pandas function; names and codes that
-renames connect form one group.
+"""Requested record edits, applied to a set of warehouse tables as if one by one.
+
+Edits count in (edited_at, edit_id) order, creations, updates and deletions
+mixed, and each sees the results of all earlier ones.  They are settled level by
+level along the foreign keys, and each level is written before the next reads
+it:
+
+1. migrations and migrants, which survey responses address: their edits don't
+   touch other records, so joins and grouped minima settle them;
+2. countries, motives, risks and impacts, which the first level refers to;
+3. regions and motive categories, which the second level refers to.
+
+A row may go once everything that referred to it has gone.  Renames change the
+very names that later edits address, so levels 2 and 3 are replayed in order;
+names and codes that edits connect form one group, and groups run in parallel.
 """
 
 from __future__ import annotations
@@ -18,16 +20,18 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
 from atlasflow.operators.components import connected_components
 from atlasflow.operators.keys import assign_keys
+from atlasflow.session import written
 
-BIG = 1 << 62  # "never freed" in the deletion levels
+NEVER = 1 << 62  # the position after which a row that stays referred to may go
 
 
 @dataclass(frozen=True)
@@ -39,22 +43,39 @@ class Dimension:
     fields: tuple           # updatable columns
     unique: tuple           # columns whose values must stay unique
     not_null: tuple
+    referrers: tuple        # (table, its id, its column) of the rows that refer to this table
+    creatable: bool = True
 
 
 DIMENSIONS = {
-    "country": Dimension("country", "countries", "country_id", "iso_code", ("name", "iso_code"),
-                         ("name", "iso_code"), ("name",)),
-    "region": Dimension("region", "regions", "region_id", "name", ("name",), ("name",), ("name",)),
-    "motive": Dimension("motive", "motives", "motive_id", "name", ("name",), ("name",), ("name",)),
-    "motive_category": Dimension("motive_category", "motive_categories", "category_id", "name", ("name",),
-                                 ("name",), ("name",)),
-    "risk": Dimension("risk", "risks", "risk_id", "description", ("description",), (), ("description",)),
-    "impact": Dimension("impact", "impacts", "impact_id", "description", ("description",), (), ("description",)),
+    "country": Dimension("country", "countries", "country_id", "iso_code", ("name", "iso_code"), ("name", "iso_code"), ("name",), (
+        ("global_statistics", "id", "country_id"), ("migrants", "migrant_id", "origin_country_id"),
+        ("migrations", "migration_id", "destination_country_id"))),
+    "motive": Dimension("motive", "motives", "motive_id", "name", ("name",), (), ("name",), (("migrations", "migration_id", "motive_id"),)),
+    "risk": Dimension("risk", "risks", "risk_id", "description", ("description",), (), ("description",),
+                      (("migration_risk", "id", "risk_id"),), creatable=False),
+    "impact": Dimension("impact", "impacts", "impact_id", "description", ("description",), (), ("description",),
+                        (("migration_impact", "id", "impact_id"),), creatable=False),
+    "region": Dimension("region", "regions", "region_id", "name", ("name",), ("name",), ("name",), (("countries", "country_id", "region_id"),)),
+    "motive_category": Dimension("motive_category", "motive_categories", "category_id", "name", ("name",), ("name",), ("name",),
+                                 (("motives", "motive_id", "category_id"),)),
 }
+LEVELS = (("country", "motive", "risk", "impact"), ("region", "motive_category"))
 FACT_TABLES = {"migration": ("migrations", "migration_id"), "migrant": ("migrants", "migrant_id")}
+TABLE_OF = {e: d.table for e, d in DIMENSIONS.items()} | {e: t for e, (t, _) in FACT_TABLES.items()}
+
 
-OUTCOME_SCHEMA = "edit_id BIGINT, entity STRING, outcome STRING, matched BIGINT"
-AUDIT_COLUMNS = ["edit_id", "affected_table", "affected_id", "action_type", "action_timestamp", "db_user"]
+class Replayed(NamedTuple):
+    """What a replay of edits did.
+
+    ``outcomes``: edit_id, entity, action, outcome, matched, reason, new_id.
+    ``touched``: an audit entry for each row that an edit inserted, updated or deleted.
+    ``tables``: all tables afterwards.
+    """
+
+    outcomes: DataFrame
+    touched: DataFrame
+    tables: dict[str, DataFrame]
 
 
 def sequence_edits(edits: DataFrame) -> DataFrame:
@@ -62,408 +83,300 @@ def sequence_edits(edits: DataFrame) -> DataFrame:
     return assign_keys(edits, ["edited_at", "edit_id"], "seq")
 
 
-def ordered_edits(edits: DataFrame, action: str) -> DataFrame:
-    """Edits of one action with ``seq`` (computed here unless already present)."""
-    seqd = edits if "seq" in edits.columns else sequence_edits(edits)
-    return seqd.where(F.col("action") == action)
+def _map(values: dict) -> F.Column:
+    return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+
 
+# -- migrations and migrants --------------------------------------------------------------
 
-# -- dimension replay ------------------------------------------------------------------
+def _allowed_value() -> F.Column:
+    """Whether an update may set its value; the columns of migrations and migrants may be null."""
+    value, cleared = F.col("new_value"), F.col("new_value").isNull()
+    age = value.rlike(r"^[+-]?\d{1,9}$") & (value.try_cast("int") >= 0)
+    allowed = (F.when(F.col("entity") == "migration", (F.col("field") == "migration_status") & (cleared | value.isin(C.STATUSES)))
+               .when(F.col("field") == "age", cleared | age)
+               .when(F.col("field") == "socioeconomic_level", cleared | value.isin(C.LEVELS)))
+    return F.coalesce(allowed, F.lit(False))
 
-_REPLAY_SCHEMA = ("kind STRING, entity STRING, edit_id BIGINT, outcome STRING, matched BIGINT, "
+
+def replay_facts(tables: dict, profiles: DataFrame, edits: DataFrame) -> DataFrame:
+    """Edits of migrations and migrants with their ``target`` (null if none), ``outcome`` and ``reason``.
+
+    A migration can't go while links refer to it, and a migrant not before its migration.
+    """
+    spark = edits.sparkSession
+    facts = edits.where(F.col("entity").isin(list(FACT_TABLES)))
+    wanted = facts.select("response_id").distinct()
+    own = profiles.select(F.col("first_response_id").alias("response_id"), F.col("migrant_id").alias("target")).join(wanted, "response_id", "left_semi")
+    own = written(spark, own, "edited-profiles")
+    targets = own.select("target").distinct()
+
+    def held(table: DataFrame, column: str, flag: str) -> DataFrame:
+        found = table.select(F.col(column).alias("target")).join(targets, "target", "left_semi").distinct()
+        return found.withColumn(flag, F.lit(True))
+
+    links = tables["migration_risk"].select("migration_id").unionByName(tables["migration_impact"].select("migration_id"))
+    state = (targets.join(held(tables["migrations"], "migration_id", "is_migration"), "target", "left")
+             .join(held(tables["migrants"], "migrant_id", "is_migrant"), "target", "left")
+             .join(held(links, "migration_id", "is_linked"), "target", "left").na.fill(False))
+    rows = facts.join(own, "response_id", "left").join(state, "target", "left").na.fill(False, ["is_migration", "is_migrant", "is_linked"])
+    rows = written(spark, rows, "fact-edits")
+
+    def first_delete(entity: str, of: DataFrame, free: F.Column, name: str) -> DataFrame:
+        chosen = of.where((F.col("entity") == entity) & (F.col("action") == "delete") & free)
+        return of.join(chosen.groupBy("target").agg(F.min("seq").alias(name)), "target", "left")
+
+    rows = first_delete("migration", rows, F.expr("is_migration AND NOT is_linked"), "migration_gone")
+    free_after = F.when(F.col("is_migration"), F.coalesce("migration_gone", F.lit(NEVER))).otherwise(0)
+    rows = first_delete("migrant", rows, F.col("is_migrant") & (F.col("seq") > free_after), "migrant_gone")
+    is_migration = F.col("entity") == "migration"
+    gone = F.when(is_migration, F.col("migration_gone")).otherwise(F.col("migrant_gone"))
+    there = F.when(is_migration, F.col("is_migration")).otherwise(F.col("is_migrant")) & (gone.isNull() | (F.col("seq") <= gone))
+    known = F.when(is_migration, F.col("field") == "migration_status").otherwise(F.col("field").isin("age", "socioeconomic_level"))
+    outcome = (F.when(F.col("action") == "create", "rejected").when(~there, "no_match")
+               .when(F.col("action") == "delete", F.when(F.col("seq") == gone, "deleted").otherwise("refused"))
+               .when(_allowed_value(), "applied").otherwise("rejected"))
+    reason = F.when(F.col("action") == "create", "can't be created by an edit").when(F.coalesce(known, F.lit(False)), "value not allowed").otherwise("unknown field")
+    return written(spark, rows.withColumn("outcome", outcome).withColumn("reason", F.when(F.col("outcome") == "rejected", reason)), "fact-outcomes")
+
+
+def _edited_facts(spark: SparkSession, tables: dict, facts: DataFrame) -> dict[str, DataFrame]:
+    """Migrations and migrants without the deleted rows and with the last value of each updated column."""
+    def last(field: str, value: F.Column) -> list[F.Column]:
+        own = F.col("field") == field
+        return [F.max_by(F.when(own, value), F.when(own, F.col("seq"))).alias("new_" + field), F.bool_or(own).alias("set_" + field)]
+
+    def edited(entity: str, changes: DataFrame, new: dict[str, str]) -> DataFrame:
+        table, id_col = FACT_TABLES[entity]
+        gone = facts.where((F.col("entity") == entity) & (F.col("outcome") == "deleted")).select(F.col("target").alias(id_col))
+        rows = tables[table].join(gone, id_col, "left_anti").join(changes.withColumnRenamed("target", id_col), id_col, "left")
+        types = {f.name: f.dataType for f in tables[table].schema}
+        return rows.select(*[F.when(F.col("set_" + new[c]), F.col("new_" + new[c]).cast(types[c])).otherwise(F.col(c)).alias(c) if c in new else c
+                             for c in tables[table].columns])
+
+    applied = facts.where("outcome = 'applied'")
+    statuses = applied.where("entity = 'migration'").groupBy("target").agg(*last("migration_status", F.col("new_value")))
+    levels = F.broadcast(C.socioeconomic_levels(spark).select(F.col("description").alias("new_value"), "level_id"))
+    people = applied.where("entity = 'migrant'").join(levels, "new_value", "left").groupBy("target").agg(
+        *last("age", F.col("new_value").try_cast("int")), *last("socioeconomic_level", F.col("level_id")))
+    return {"migrations": edited("migration", statuses, {"migration_status": "migration_status"}),
+            "migrants": edited("migrant", people, {"age": "age", "socioeconomic_level_id": "socioeconomic_level"})}
+
+
+# -- dimensions -----------------------------------------------------------------------------
+
+_REPLAY_SCHEMA = ("kind STRING, entity STRING, edit_id BIGINT, seq BIGINT, outcome STRING, matched BIGINT, "
                   "reason STRING, row_id BIGINT, name STRING, code STRING")
 
 
+class _Rows:
+    """The rows of one group of connected names, found by name or code."""
+
+    def __init__(self):
+        self.values: dict[int, dict] = {}
+        self.free_after: dict[int, int] = {}
+        self.holders = {"name": defaultdict(set), "code": defaultdict(set)}
+
+    def add(self, row_id: int, name, code, free_after: int = 0) -> None:
+        self.values[row_id], self.free_after[row_id] = {}, free_after
+        self.set(row_id, "name", name)
+        self.set(row_id, "code", code)
+
+    def set(self, row_id: int, part: str, value) -> None:
+        self.holders[part][self.values[row_id].get(part)].discard(row_id)
+        self.values[row_id][part] = value
+        self.holders[part][value].add(row_id)
+
+    def remove(self, row_id: int) -> None:
+        for part, value in self.values.pop(row_id).items():
+            self.holders[part][value].discard(row_id)
+
+    def holding(self, part: str, value) -> set[int]:
+        return set() if value is None else set(self.holders[part].get(value, ()))
+
+
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Apply the update edits of one group of connected names in order over its rows."""
-    entity = pdf["entity"].iloc[0]
-    dim = DIMENSIONS[entity]
-    slot = {f: ("code" if f == "iso_code" else "name") for f in dim.fields}
-    state, holders = {}, {"name": defaultdict(set), "code": defaultdict(set)}
+    """Apply the edits of one group of connected names in order over its rows.  A created row has the id -seq."""
+    dim = DIMENSIONS[pdf["entity"].iloc[0]]
+    part_of = {f: ("code" if f == "iso_code" else "name") for f in dim.fields}
+    rows, out = _Rows(), []
     for r in pdf[pdf["kind"] == "row"].itertuples():
-        state[int(r.row_id)] = row = {"name": r.name_val, "code": r.code_val}
-        for part, value in row.items():
-            if not pd.isna(value):
-                holders[part][value].add(int(r.row_id))
-    out = []
+        rows.add(r.row_id, r.name_val, r.code_val, r.free_after)
 
-    def told(edit_id, outcome, matched=0, reason=None):
-        out.append(("outcome", entity, edit_id, outcome, matched, reason, None, None, None))
+    def tell(kind, edit, **told):
+        out.append({"kind": kind, "entity": dim.entity, "edit_id": edit and edit.edit_id, "seq": edit and edit.seq, **told})
 
     for e in pdf[pdf["kind"] == "edit"].sort_values("seq").itertuples():
-        targets = set() if pd.isna(e.natural_key) else set(holders[slot[dim.key]].get(e.natural_key, ()))
-        value = None if pd.isna(e.new_value) else e.new_value
-        if not targets:
-            told(e.edit_id, "no_match")
-        elif e.field not in slot:
-            told(e.edit_id, "rejected", reason="unknown field")
-        elif value is None and e.field in dim.not_null:
-            told(e.edit_id, "rejected", reason="must not be null")
-        elif value is not None and e.field in dim.unique and holders[slot[e.field]].get(value, set()) - targets:
-            told(e.edit_id, "rejected", reason="already used by another row")
+        touched, reason = [], None
+        targets = rows.holding(part_of[dim.key], e.natural_key)
+        if e.action == "create":
+            code = e.natural_key if dim.entity == "country" else None
+            if not dim.creatable or e.new_value is None:
+                outcome, reason = "rejected", "must not be null" if dim.creatable else "can't be created by an edit"
+            elif ("name" in dim.unique and rows.holding("name", e.new_value)) or rows.holding("code", code):
+                outcome = "duplicate"
+            else:
+                outcome, touched = "inserted", [-e.seq]
+                rows.add(-e.seq, e.new_value, code)
+        elif not targets:
+            outcome = "no_match"
+        elif e.action == "delete":
+            if any(e.seq <= rows.free_after[i] for i in targets):
+                outcome = "refused"
+            else:
+                outcome, touched = "deleted", sorted(targets)
+                for i in touched:
+                    rows.remove(i)
+                    tell("gone", e, row_id=i)
+        elif e.field not in part_of:
+            outcome, reason = "rejected", "unknown field"
+        elif e.new_value is None and e.field in dim.not_null:
+            outcome, reason = "rejected", "must not be null"
+        elif e.field in dim.unique and rows.holding(part_of[e.field], e.new_value) - targets:
+            outcome, reason = "rejected", "already used by another row"
         else:
-            part = slot[e.field]
-            for row_id in sorted(targets):
-                holders[part][state[row_id][part]].discard(row_id)
-                state[row_id][part] = value
-                if value is not None:
-                    holders[part][value].add(row_id)
-                out.append(("touched", entity, e.edit_id, None, None, None, row_id, None, None))
-            told(e.edit_id, "applied", len(targets))
-    for row_id, row in state.items():
-        out.append(("final", entity, None, None, None, None, row_id, row["name"], row["code"]))
-    return pd.DataFrame(out, columns=["kind", "entity", "edit_id", "outcome", "matched", "reason", "row_id", "name", "code"])
+            outcome, touched = "applied", sorted(targets)
+            for i in touched:
+                rows.set(i, part_of[e.field], e.new_value)
+        for i in touched:
+            tell("touched", e, row_id=i, outcome=outcome)
+        tell("outcome", e, outcome=outcome, reason=reason,
+             matched=len(touched) if outcome in ("inserted", "applied", "deleted") else len(targets) if outcome == "refused" else 0)
+    for i, value in rows.values.items():
+        tell("final", None, row_id=i, **value)
+    # As objects, whole numbers beside nulls stay whole.
+    return pd.DataFrame(out, columns=[c.split()[0] for c in _REPLAY_SCHEMA.split(", ")], dtype=object)
 
 
 def _dimension_rows(tables: dict, dim: Dimension) -> DataFrame:
     t = tables[dim.table]
-    name_col = "name" if "name" in t.columns else "description"
     code = F.col("iso_code") if dim.entity == "country" else F.lit(None).cast("string")
-    return t.select(F.lit(dim.entity).alias("entity"), F.lit("row").alias("kind"),
-                    F.col(dim.id_col).cast("long").alias("row_id"), F.col(name_col).alias("name_val"),
-                    code.alias("code_val"))
+    return t.select(F.lit(dim.entity).alias("entity"), F.lit("row").alias("kind"), F.col(dim.id_col).cast("long").alias("row_id"),
+                    F.col("name" if "name" in t.columns else "description").alias("name_val"), code.alias("code_val"))
 
 
-def _replay_dimensions(tables: dict, updates: DataFrame) -> DataFrame:
-    """Outcomes, touched rows and final values; rows that no edit can reach are left out.
+def group_by_names(tables: dict, edits: DataFrame) -> DataFrame:
+    """Edits of dimensions and the rows that they can reach, with the group in which they have to be replayed.
 
     An edit ties the name or code it addresses to the one it sets, and a
-    country ties its name to its code. Edits of different components cannot
-    affect each other, so each component is replayed on its own.
+    country ties its name to its code.  Edits of different groups can't affect
+    each other.
     """
     def token(part, value):
         return F.concat_ws("\n", "entity", part, value)  # null only where the caller says so
 
-    key_part = F.when(F.col("entity") == "country", "code").otherwise("name")
-    field_part = F.when(F.col("field") == "iso_code", "code").otherwise("name")
-    edits = updates.where(F.col("entity").isin(list(DIMENSIONS))).select(
-        "entity", F.lit("edit").alias("kind"), "edit_id", "seq", "field", "new_value", "natural_key",
-        F.when(F.col("natural_key").isNull(), token(F.lit("none"), F.col("edit_id").cast("string")))
-         .otherwise(token(key_part, F.col("natural_key"))).alias("_token"))
+    creates, country = F.col("action") == "create", F.col("entity") == "country"
+    key = F.when(country, "code").otherwise("name")
+    # A creation addresses its new name, and a new country is tied to its code as well.
+    addressed = F.when(creates, token(F.lit("name"), F.col("new_value"))).otherwise(token(key, F.col("natural_key")))
+    nothing = F.when(creates, F.col("new_value")).otherwise(F.col("natural_key")).isNull()
+    tied = (F.when(creates, F.when(country & F.col("natural_key").isNotNull(), token(F.lit("code"), F.col("natural_key"))))
+            .when(F.col("new_value").isNotNull(), token(F.when(F.col("field") == "iso_code", "code").otherwise("name"), F.col("new_value"))))
+    edits = edits.where(F.col("entity").isin(list(DIMENSIONS))).select(
+        "entity", F.lit("edit").alias("kind"), "edit_id", "seq", "action", "field", "new_value", "natural_key", tied.alias("_tied"),
+        F.when(nothing, token(F.lit("none"), F.col("edit_id").cast("string"))).otherwise(addressed).alias("_token"))
     rows = reduce(DataFrame.unionByName, [_dimension_rows(tables, dim) for dim in DIMENSIONS.values()])
     rows = rows.withColumn("_token", token(F.lit("name"), F.col("name_val")))
-    links = (edits.where("new_value IS NOT NULL").select(F.col("_token").alias("a"), token(field_part, F.col("new_value")).alias("b"))
-             .union(rows.where("code_val IS NOT NULL").select("_token", token(F.lit("code"), F.col("code_val")))))
-    groups = connected_components(links)
+    groups = connected_components(edits.where("_tied IS NOT NULL").select(F.col("_token").alias("a"), F.col("_tied").alias("b")).union(
+        rows.where("code_val IS NOT NULL").select("_token", token(F.lit("code"), F.col("code_val")))))
 
     def grouped(df):
         return df.join(groups, df["_token"] == groups["id"], "left").withColumn(
-            "_group", F.coalesce("component", "_token")).drop("id", "component", "_token")
+            "_group", F.coalesce("component", "_token")).drop("id", "component", "_token", "_tied")
 
     edits = grouped(edits)
     reached = grouped(rows).join(edits.select("_group").distinct(), "_group", "left_semi")
-    return reached.unionByName(edits, allowMissingColumns=True).groupBy("entity", "_group").applyInPandas(_replay, _REPLAY_SCHEMA)
-
-
-# -- updates ---------------------------------------------------------------------------
-
-def _fact_targets(updates: DataFrame, profiles: DataFrame) -> DataFrame:
-    prof = profiles.select(F.col("first_response_id").alias("response_id"), F.col("migrant_id").alias("_target"))
-    return updates.join(prof, "response_id", "left")
-
-
-def _fact_update_outcomes(updates: DataFrame, tables: dict, profiles: DataFrame) -> DataFrame:
-    facts = updates.where(F.col("entity").isin(list(FACT_TABLES)))
-    t = _fact_targets(facts, profiles)
-    mig = tables["migrations"].select(F.col("migration_id").alias("_mid"))
-    mgr = tables["migrants"].select(F.col("migrant_id").alias("_gid"))
-    t = t.join(mig, t["_target"] == mig["_mid"], "left").join(mgr, t["_target"] == mgr["_gid"], "left")
-    exists = F.when(F.col("entity") == "migration", F.col("_mid").isNotNull()).otherwise(F.col("_gid").isNotNull())
-    age_ok = F.col("new_value").rlike(r"^[+-]?\d{1,9}$") & (F.col("new_value").try_cast("int") >= 0)
-    cleared = F.col("new_value").isNull()  # these columns may be null
-    valid = (F.when(F.col("entity") == "migration",
-                    (F.col("field") == "migration_status") & (cleared | F.col("new_value").isin(C.STATUSES)))
-              .when(F.col("field") == "age", cleared | F.coalesce(age_ok, F.lit(False)))
-              .when(F.col("field") == "socioeconomic_level", cleared | F.col("new_value").isin(C.LEVELS))
-              .otherwise(F.lit(False)))
-    valid = F.coalesce(valid, F.lit(False))
-    outcome = F.when(~exists, F.lit("no_match")).when(valid, F.lit("applied")).otherwise(F.lit("rejected"))
-    known = F.when(F.col("entity") == "migration", F.col("field") == "migration_status").otherwise(
-        F.col("field").isin("age", "socioeconomic_level"))
-    reason = F.when(outcome == "rejected", F.when(F.coalesce(known, F.lit(False)), "value not allowed").otherwise("unknown field"))
-    return t.select("edit_id", "entity", "seq", "field", "new_value", "edited_at", "db_user",
-                    F.col("_target").alias("target"), outcome.alias("outcome"), reason.alias("reason"))
-
-
-def apply_updates(spark: SparkSession, tables: dict, profiles: DataFrame, edits: DataFrame):
-    """Returns (outcomes with the reasons of rejections, touched rows for the audit, updated tables)."""
-    updates = ordered_edits(edits, "update")
-    facts = _fact_update_outcomes(updates, tables, profiles)
-    replay = _replay_dimensions(tables, updates)
-    replay = replay.checkpoint(eager=True)
-
-    dim_out = replay.where(F.col("kind") == "outcome").select("edit_id", "entity", "outcome", "matched", "reason")
-    fact_out = facts.select("edit_id", "entity", "outcome",
-                            F.when(F.col("outcome") == "applied", 1).otherwise(0).cast("long").alias("matched"), "reason")
-    outcomes = dim_out.unionByName(fact_out)
-
-    table_of = F.create_map(*[x for e, d in DIMENSIONS.items() for x in (F.lit(e), F.lit(d.table))],
-                            *[x for e, (tb, _) in FACT_TABLES.items() for x in (F.lit(e), F.lit(tb))])
-    upd_info = updates.select("edit_id", "edited_at", "db_user")
-    dim_touch = replay.where(F.col("kind") == "touched").select("edit_id", "entity", F.col("row_id").alias("affected_id"))
-    fact_touch = facts.where(F.col("outcome") == "applied").select("edit_id", "entity", F.col("target").alias("affected_id"))
-    touched = dim_touch.unionByName(fact_touch).join(upd_info, "edit_id").select(
-        "edit_id", table_of[F.col("entity")].alias("affected_table"), "affected_id",
-        F.lit("Update").alias("action_type"), F.col("edited_at").alias("action_timestamp"), "db_user")
-
-    new_tables = dict(tables)
-    final = replay.where(F.col("kind") == "final")
-    for dim in DIMENSIONS.values():
-        t = tables[dim.table]
-        name_col = "name" if "name" in t.columns else "description"
-        f = final.where(F.col("entity") == dim.entity).select(
-            F.col("row_id").alias(dim.id_col), F.col("name").alias("_n"), F.col("code").alias("_c"), F.lit(True).alias("_hit"))
-        j = t.join(f, dim.id_col, "left")
-        cols = []
-        for c in t.columns:
-            if c == name_col:
-                cols.append(F.when(F.col("_hit"), F.col("_n")).otherwise(F.col(c)).alias(c))
-            elif c == "iso_code" and dim.entity == "country":
-                cols.append(F.when(F.col("_hit"), F.col("_c")).otherwise(F.col(c)).alias(c))
-            else:
-                cols.append(F.col(c))
-        new_tables[dim.table] = j.select(*cols)
-    applied = facts.where(F.col("outcome") == "applied")
-    last = F.max_by(F.col("new_value"), F.col("seq"))
-    mig_new = applied.where(F.col("entity") == "migration").groupBy("target").agg(last.alias("_status"), F.lit(True).alias("_set"))
-    m = tables["migrations"].join(mig_new, tables["migrations"]["migration_id"] == mig_new["target"], "left")
-    new_tables["migrations"] = m.select(*[F.when(F.col("_set"), F.col("_status")).otherwise(F.col("migration_status")).alias(c) if c == "migration_status"
-                                         else F.col(c) for c in tables["migrations"].columns])
-    levels = F.broadcast(C.socioeconomic_levels(spark).select(F.col("description").alias("_lvl"), "level_id"))
-    mg = applied.where(F.col("entity") == "migrant").join(levels, F.col("new_value") == F.col("_lvl"), "left")
-    mg_new = mg.groupBy("target").agg(
-        F.max_by(F.when(F.col("field") == "age", F.col("new_value").try_cast("int")),
-                 F.when(F.col("field") == "age", F.col("seq"))).alias("_age"),
-        F.max_by(F.when(F.col("field") == "socioeconomic_level", F.col("level_id")),
-                 F.when(F.col("field") == "socioeconomic_level", F.col("seq"))).alias("_lvl_id"),
-        F.bool_or(F.col("field") == "age").alias("_age_set"),
-        F.bool_or(F.col("field") == "socioeconomic_level").alias("_lvl_set"))
-    g = tables["migrants"].join(mg_new, tables["migrants"]["migrant_id"] == mg_new["target"], "left")
-    new_tables["migrants"] = g.select(*[
-        F.when(F.col("_age_set"), F.col("_age")).otherwise(F.col("age")).alias("age") if c == "age" else
-        F.when(F.col("_lvl_set"), F.col("_lvl_id")).otherwise(F.col("socioeconomic_level_id")).cast("long").alias(c) if c == "socioeconomic_level_id" else
-        F.col(c) for c in tables["migrants"].columns])
-    return outcomes, touched, new_tables
-
-
-# -- deletions ---------------------------------------------------------------------------
-
-def _resolve(edits_g: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Outcome per delete edit and deletion seq per target group.
-
-    ``edits_g``: (edit_id, entity, seq, gkey); ``groups``: (gkey, n_rows, block) where
-    ``block`` is the seq after which every row referring to the group is gone.
-    The first edit after the block deletes the group; earlier ones are
-    refused, later ones find nothing.
+    both = reached.unionByName(edits, allowMissingColumns=True).na.fill(0, ["row_id", "edit_id", "seq"])
+    return written(edits.sparkSession, both, "edited-names")
+
+
+def _free_after(tables: dict, gone: dict[str, DataFrame], entities: tuple) -> DataFrame:
+    """(entity, row_id, free_after): the position in the edits after which no row refers to a row any more.
+
+    ``gone`` has row_id and seq of each deleted row by table.  References are
+    counted, so that only the few deleted rows have to be looked up.
     """
-    j = edits_g.join(groups, "gkey", "left")
-    first_free = (j.where(F.col("n_rows").isNotNull() & (F.col("seq") > F.col("block")))
-                   .groupBy("gkey").agg(F.min("seq").alias("del_seq")))
-    j = j.join(first_free, "gkey", "left")
-    outcome = (F.when(F.col("n_rows").isNull(), F.lit("no_match"))
-                .when(F.col("seq") == F.col("del_seq"), F.lit("deleted"))
-                .when(F.col("del_seq").isNotNull() & (F.col("seq") > F.col("del_seq")), F.lit("no_match"))
-                .otherwise(F.lit("refused")))
-    out = j.select("edit_id", "entity", "seq", "gkey", outcome.alias("outcome"),
-                   F.when(outcome.isin("deleted", "refused"), F.col("n_rows")).otherwise(F.lit(0)).cast("long").alias("matched"))
-    return out, first_free
-
-
-def _blocks(ref: DataFrame, ref_col: str, ref_del: DataFrame | None, ref_id: str) -> DataFrame:
-    """(target id, block): the last deletion seq among rows of ``ref`` pointing at each target."""
-    r = ref.select(F.col(ref_col).alias("_tid"), F.col(ref_id).alias("_rid"))
-    if ref_del is None:
-        r = r.withColumn("_b", F.lit(BIG))
-    else:
-        r = r.join(ref_del.select(F.col("row_id").alias("_rid"), "del_seq"), "_rid", "left").withColumn(
-            "_b", F.coalesce("del_seq", F.lit(BIG)))
-    return r.groupBy("_tid").agg(F.max("_b").alias("_block"))
-
-
-def _dim_groups(table: DataFrame, dim: Dimension, blocks: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
-    rows = table.select(F.col(dim.id_col).alias("row_id"), F.col(dim.key).cast("string").alias("gkey"))
-    for i, b in enumerate(blocks):
-        rows = rows.join(b.withColumnRenamed("_block", f"_b{i}"), rows["row_id"] == b["_tid"], "left").drop("_tid")
-    block = F.greatest(F.lit(0), *[F.coalesce(F.col(f"_b{i}"), F.lit(0)) for i in range(len(blocks))]) \
-        if blocks else F.lit(0)
-    rows = rows.withColumn("block", block.cast("long")).select("row_id", "gkey", "block")
-    groups = rows.groupBy("gkey").agg(F.count(F.lit(1)).alias("n_rows"), F.max("block").alias("block"))
-    return rows, groups
-
-
-def apply_deletes(tables: dict, profiles: DataFrame, edits: DataFrame):
-    """Returns (outcomes, deleted rows for the audit, tables without the deleted rows)."""
-    deletes = ordered_edits(edits, "delete")
-    prof = profiles.select(F.col("first_response_id").alias("response_id"),
-                           F.col("migrant_id").cast("string").alias("_fact_key"))
-    deletes = deletes.join(prof, "response_id", "left")
-    gkey = F.when(F.col("entity").isin(list(FACT_TABLES)), F.col("_fact_key")).otherwise(F.col("natural_key"))
-    deletes = deletes.withColumn("gkey", gkey.cast("string"))
-
-    def edits_of(entity):
-        return deletes.where(F.col("entity") == entity).select("edit_id", "entity", "seq", "gkey")
-
-    def row_dels(rows, first_free):
-        return rows.join(first_free, "gkey").select("row_id", "del_seq", "gkey")
-
-    links = tables["migration_risk"].select("migration_id").unionByName(
-        tables["migration_impact"].select("migration_id"))
-    results, deleted = [], {}
-    # migrations: referenced by links, which edits never delete
-    mig = tables["migrations"]
-    mig_rows = mig.select(F.col("migration_id").alias("row_id"), F.col("migration_id").cast("string").alias("gkey"))
-    linked = links.groupBy(F.col("migration_id").alias("_tid")).agg(F.lit(BIG).alias("_block"))
-    mig_rows = mig_rows.join(linked, mig_rows["row_id"] == linked["_tid"], "left").select(
-        "row_id", "gkey", F.coalesce("_block", F.lit(0)).cast("long").alias("block"))
-    out, ff = _resolve(edits_of("migration"), mig_rows.groupBy("gkey").agg(F.count(F.lit(1)).alias("n_rows"),
-                                                                         F.max("block").alias("block")))
-    results.append(out)
-    deleted["migrations"] = row_dels(mig_rows, ff)
-    # migrants: referenced by migrations
-    mgr_rows = tables["migrants"].select(F.col("migrant_id").alias("row_id"),
-                                         F.col("migrant_id").cast("string").alias("gkey"))
-    b = _blocks(mig, "migrant_id", deleted["migrations"], "migration_id")
-    mgr_rows = mgr_rows.join(b, mgr_rows["row_id"] == b["_tid"], "left").select(
-        "row_id", "gkey", F.coalesce("_block", F.lit(0)).cast("long").alias("block"))
-    out, ff = _resolve(edits_of("migrant"), mgr_rows.groupBy("gkey").agg(F.count(F.lit(1)).alias("n_rows"),
-                                                                       F.max("block").alias("block")))
-    results.append(out)
-    deleted["migrants"] = row_dels(mgr_rows, ff)
-    # countries: statistics (never deleted), migrants, migrations
-    d = DIMENSIONS["country"]
-    rows, groups = _dim_groups(tables["countries"], d, [
-        _blocks(tables["global_statistics"], "country_id", None, "id"),
-        _blocks(tables["migrants"], "origin_country_id", deleted["migrants"], "migrant_id"),
-        _blocks(mig, "destination_country_id", deleted["migrations"], "migration_id")])
-    out, ff = _resolve(edits_of("country"), groups)
-    results.append(out)
-    deleted["countries"] = row_dels(rows, ff)
-    # regions: countries
-    rows, groups = _dim_groups(tables["regions"], DIMENSIONS["region"], [
-        _blocks(tables["countries"], "region_id", deleted["countries"], "country_id")])
-    out, ff = _resolve(edits_of("region"), groups)
-    results.append(out)
-    deleted["regions"] = row_dels(rows, ff)
-    # motives: migrations; categories: motives
-    rows, groups = _dim_groups(tables["motives"], DIMENSIONS["motive"], [
-        _blocks(mig, "motive_id", deleted["migrations"], "migration_id")])
-    out, ff = _resolve(edits_of("motive"), groups)
-    results.append(out)
-    deleted["motives"] = row_dels(rows, ff)
-    rows, groups = _dim_groups(tables["motive_categories"], DIMENSIONS["motive_category"], [
-        _blocks(tables["motives"], "category_id", deleted["motives"], "motive_id")])
-    out, ff = _resolve(edits_of("motive_category"), groups)
-    results.append(out)
-    deleted["motive_categories"] = row_dels(rows, ff)
-    # risks and impacts: links, never deleted
-    for ent, link_table, link_col in [("risk", "migration_risk", "risk_id"), ("impact", "migration_impact", "impact_id")]:
-        dim = DIMENSIONS[ent]
-        rows, groups = _dim_groups(tables[dim.table], dim, [_blocks(tables[link_table], link_col, None, "id")])
-        out, ff = _resolve(edits_of(ent), groups)
-        results.append(out)
-        deleted[dim.table] = row_dels(rows, ff)
-    known = list(DIMENSIONS) + list(FACT_TABLES)
-    other = deletes.where(~F.col("entity").isin(known)).select(
-        "edit_id", "entity", "seq", "gkey", F.lit("no_match").alias("outcome"), F.lit(0).cast("long").alias("matched"))
-    outcomes = results[0]
-    for r in results[1:] + [other]:
-        outcomes = outcomes.unionByName(r)
-    info = deletes.select("edit_id", "seq", "edited_at", "db_user")
-    audit = None
-    new_tables = dict(tables)
-    id_cols = {d.table: d.id_col for d in DIMENSIONS.values()}
-    id_cols.update({t: c for t, c in FACT_TABLES.values()})
-    for table, rows_del in deleted.items():
-        a = rows_del.join(info, rows_del["del_seq"] == info["seq"]).select(
-            "edit_id", F.lit(table).alias("affected_table"), F.col("row_id").alias("affected_id"),
-            F.lit("Delete").alias("action_type"), F.col("edited_at").alias("action_timestamp"), "db_user")
-        audit = a if audit is None else audit.unionByName(a)
-        gone = rows_del.select(F.col("row_id").alias(id_cols[table]))
-        new_tables[table] = tables[table].join(gone, id_cols[table], "left_anti")
-    return outcomes.select("edit_id", "entity", "outcome", "matched"), audit, new_tables
-
-
-# -- creations ------------------------------------------------------------------------------
-
-CREATABLE = {"region": ("regions", "region_id"), "motive_category": ("motive_categories", "category_id"),
-             "country": ("countries", "country_id"), "motive": ("motives", "motive_id")}
-
-
-def _accepted_creates(open_: DataFrame) -> DataFrame:
-    """Creates that get their unique name and code when all are inserted in the order of ``seq``.
-
-    Each pass accepts the creates that are first for all their keys, then drops
-    the rest of those keys; creates that only a dropped one stood before are
-    settled by the next pass.
+    parts = []
+    for entity in entities:
+        for table, id_col, column in DIMENSIONS[entity].referrers:
+            rows = tables[table].where(F.col(column).isNotNull())
+            parts.append(rows.groupBy(F.col(column).alias("row_id")).agg(F.count(F.lit(1)).alias("left")).select(
+                F.lit(entity).alias("entity"), "row_id", "left", F.lit(0).cast("long").alias("seq")))
+            if table in gone:
+                deleted = gone[table].select(F.col("row_id").alias(id_col), "seq")
+                parts.append(rows.select(id_col, F.col(column).alias("row_id")).join(deleted, id_col).select(
+                    F.lit(entity).alias("entity"), "row_id", F.lit(-1).cast("long").alias("left"), "seq"))
+    return reduce(DataFrame.unionByName, parts).groupBy("entity", "row_id").agg(
+        F.when(F.sum("left") > 0, NEVER).otherwise(F.max("seq")).alias("free_after"))
+
+
+def replay_dimensions(tables: dict, named: DataFrame, gone: dict[str, DataFrame]) -> DataFrame:
+    """What the edits of ``group_by_names`` do, level by level; adds the deleted rows to ``gone``."""
+    levels = []
+    for entities in LEVELS:
+        own = named.where(F.col("entity").isin(*entities)).join(_free_after(tables, gone, entities), ["entity", "row_id"], "left")
+        level = written(named.sparkSession, own.na.fill(0, ["free_after"]).groupBy("entity", "_group").applyInPandas(_replay, _REPLAY_SCHEMA), "replayed-names")
+        for entity in entities:
+            gone[DIMENSIONS[entity].table] = level.where((F.col("kind") == "gone") & (F.col("entity") == entity)).select("row_id", "seq")
+        levels.append(level)
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _new_ids(tables: dict, replayed: DataFrame, last_ids: dict[str, int]) -> DataFrame:
+    """(entity, row_id, new_id) of the created rows: each table's ids go on in the order of the edits."""
+    inserted = replayed.where("kind = 'outcome' AND outcome = 'inserted'").select("entity", "seq")
+    ranked = assign_keys(inserted, ["entity", "seq"], "rank")
+    first = ranked.groupBy("entity").agg(F.min("rank").alias("first"))
+    last = reduce(DataFrame.unionByName, [tables[d.table].agg(F.greatest(F.max(d.id_col), F.lit(last_ids.get(d.table, 0))).alias("last")).select(
+        F.lit(e).alias("entity"), "last") for e, d in DIMENSIONS.items() if d.creatable])
+    # One row per kind of dimension.
+    ranked = ranked.join(F.broadcast(first), "entity").join(F.broadcast(last), "entity")
+    return ranked.select("entity", (-F.col("seq")).alias("row_id"), (F.col("last") + F.col("rank") - F.col("first") + 1).alias("new_id"))
+
+
+def _edited_dimension(tables: dict, dim: Dimension, replayed: DataFrame) -> DataFrame:
+    """The rows that are left, with their last names and codes, and the new ones."""
+    t = tables[dim.table]
+    own = replayed.where(F.col("entity") == dim.entity)
+    final = own.where("kind = 'final'").select(F.col("row_id").alias(dim.id_col), F.col("name").alias("_name"), F.col("code").alias("_code"),
+                                               F.lit(True).alias("_final"))
+    gone = own.where("kind = 'gone'").select(F.col("row_id").alias(dim.id_col))
+    values = {"name": "_name", "description": "_name"} | ({"iso_code": "_code"} if dim.entity == "country" else {})
+    rows = t.join(gone, dim.id_col, "left_anti").join(final, dim.id_col, "left").select(
+        *[F.when(F.col("_final"), F.col(values[c])).otherwise(F.col(c)).alias(c) if c in values else c for c in t.columns])
+    added = own.where("kind = 'final' AND created").select(
+        *[(F.col("row_id") if c == dim.id_col else F.col(values[c][1:]) if c in values else F.lit(None)).cast(t.schema[c].dataType).alias(c)
+          for c in t.columns])
+    return rows.unionByName(added)
+
+
+# -- all edits ------------------------------------------------------------------------------------
+
+def replay_edits(spark: SparkSession, tables: dict, profiles: DataFrame, edits: DataFrame, last_ids: dict[str, int] | None = None) -> Replayed:
+    """Apply ``edits`` (with ``seq``) to ``tables``; nothing in the tables' own storage changes.
+
+    ``last_ids`` names the largest id that a table ever gave, where it isn't among its rows any more.
     """
-    accepted = None
-    open_ = open_.checkpoint()
-    while not open_.isEmpty():
-        by_name, by_code = Window.partitionBy("entity", "new_value"), Window.partitionBy("entity", "code")
-        first = (F.col("seq") == F.min("seq").over(by_name)) & (
-            F.col("code").isNull() | (F.col("seq") == F.min("seq").over(by_code)))
-        told = open_.withColumn("_first", first)
-        taken = F.max("_first").over(by_name) | (F.col("code").isNotNull() & F.max("_first").over(by_code))
-        told = told.withColumn("_taken", taken).checkpoint()
-        now = told.where("_first").select("seq")
-        accepted = now if accepted is None else accepted.union(now)
-        open_ = told.where("NOT _taken").drop("_first", "_taken")
-    return accepted if accepted is not None else open_.select("seq")
-
-
-def apply_creates(spark: SparkSession, tables: dict, edits: DataFrame):
-    """Returns (outcomes with new_id, inserted rows for the audit, tables with the new rows)."""
-    creates = ordered_edits(edits, "create")
-    valid = F.col("new_value").isNotNull() & F.col("entity").isin(list(CREATABLE))
-    c = creates.withColumn("_valid", valid)
-    existing = None
-    for ent, (table, _) in CREATABLE.items():
-        t = tables[table]
-        names = t.select(F.lit(ent).alias("entity"), F.lit("name").alias("_k"), F.col("name").alias("_v"))
-        existing = names if existing is None else existing.unionByName(names)
-        if ent == "country":
-            existing = existing.unionByName(t.select(F.lit(ent).alias("entity"), F.lit("code").alias("_k"),
-                                                     F.col("iso_code").alias("_v")))
-    existing = existing.where(F.col("entity").isin("region", "motive_category", "country")).distinct()
-    en = existing.where(F.col("_k") == "name").select("entity", F.col("_v").alias("new_value"), F.lit(True).alias("_in_n"))
-    ec = existing.where(F.col("_k") == "code").select("entity", F.col("_v").alias("natural_key"), F.lit(True).alias("_in_c"))
-    c = c.join(en, ["entity", "new_value"], "left").join(ec, ["entity", "natural_key"], "left")
-    in_table = F.coalesce("_in_n", F.lit(False)) | (
-        (F.col("entity") == "country") & F.coalesce("_in_c", F.lit(False)))
-    c = c.withColumn("_cand", F.col("_valid") & ~in_table & F.col("entity").isin("region", "motive_category", "country"))
-    # An earlier create that was inserted blocks later ones with its name (or, for countries, its code).
-    accepted = _accepted_creates(c.where("_cand").select(
-        "entity", "seq", "new_value", F.when(F.col("entity") == "country", F.col("natural_key")).alias("code")))
-    c = c.join(accepted.select("seq", F.lit(True).alias("_accepted")), "seq", "left")
-    dup_earlier = F.col("_cand") & F.col("_accepted").isNull()
-    outcome = (F.when(~F.col("_valid"), F.lit("rejected"))
-                .when(in_table & (F.col("entity") != "motive"), F.lit("duplicate"))
-                .when(dup_earlier, F.lit("duplicate"))
-                .otherwise(F.lit("inserted")))
-    c = c.withColumn("outcome", outcome)
-    ins = c.where(F.col("outcome") == "inserted")
-    order = F.array_position(F.array(*[F.lit(e) for e in CREATABLE]), F.col("entity"))
-    ranked = assign_keys(ins.withColumn("_eord", order), ["_eord", "seq"], "_g")
-    firsts = ranked.groupBy("entity").agg(F.min("_g").alias("_g0"))
-    maxes = None
-    for ent, (table, idc) in CREATABLE.items():
-        m = tables[table].agg(F.coalesce(F.max(idc), F.lit(0)).alias("_max")).select(F.lit(ent).alias("entity"), "_max")
-        maxes = m if maxes is None else maxes.unionByName(m)
-    ranked = ranked.join(F.broadcast(firsts), "entity").join(F.broadcast(maxes), "entity")
-    ranked = ranked.withColumn("new_id", (F.col("_max") + F.col("_g") - F.col("_g0") + 1).cast("long"))
-    outcomes = c.join(ranked.select("edit_id", "new_id"), "edit_id", "left").select(
-        "edit_id", "entity", "outcome", "new_id")
-    table_of = F.create_map(*[x for e, (t, _) in CREATABLE.items() for x in (F.lit(e), F.lit(t))])
-    audit = ranked.select("edit_id", table_of[F.col("entity")].alias("affected_table"),
-                          F.col("new_id").alias("affected_id"), F.lit("Insert").alias("action_type"),
-                          F.col("edited_at").alias("action_timestamp"), "db_user")
-    new_tables = dict(tables)
-    for ent, (table, idc) in CREATABLE.items():
-        t = tables[table]
-        r = ranked.where(F.col("entity") == ent)
-        vals = {idc: F.col("new_id"), "name": F.col("new_value")}
-        if ent == "country":
-            vals["iso_code"] = F.col("natural_key")
-        new_rows = r.select(*[vals.get(col, F.lit(None)).cast(t.schema[col].dataType).alias(col) for col in t.columns])
-        new_tables[table] = t.unionByName(new_rows)
-    return outcomes, audit, new_tables
+    facts = replay_facts(tables, profiles, edits)
+    gone = {table: facts.where(f"entity = '{entity}' AND outcome = 'deleted'").select(F.col("target").alias("row_id"), "seq")
+            for entity, (table, _) in FACT_TABLES.items()}
+    replayed = replay_dimensions(tables, group_by_names(tables, edits), gone)
+    ids = _new_ids(tables, replayed, last_ids or {})
+    replayed = replayed.join(ids, ["entity", "row_id"], "left").withColumn("created", F.col("row_id") < 0).withColumn(
+        "row_id", F.coalesce("new_id", "row_id")).drop("new_id")
+    replayed = written(spark, replayed, "replayed")
+
+    found = replayed.where("kind = 'outcome'").select("edit_id", "outcome", "matched", "reason").unionByName(
+        facts.select("edit_id", "outcome", F.col("outcome").isin("applied", "deleted", "refused").cast("long").alias("matched"), "reason"))
+    rows = replayed.where("kind = 'touched'").select("edit_id", "row_id", "outcome").unionByName(
+        facts.where("outcome IN ('applied', 'deleted')").select("edit_id", F.col("target").alias("row_id"), "outcome"))
+    new = rows.where("outcome = 'inserted'").select("edit_id", F.col("row_id").alias("new_id"))
+    # An entity that the warehouse doesn't have matches nothing.
+    outcomes = edits.select("edit_id", "entity", "action").join(found, "edit_id", "left").join(new, "edit_id", "left").na.fill(
+        {"outcome": "no_match", "matched": 0})
+    actions = _map({"inserted": "Insert", "applied": "Update", "deleted": "Delete"})
+    touched = rows.join(edits.select("edit_id", "entity", "edited_at", "db_user"), "edit_id").select(
+        "edit_id", _map(TABLE_OF)[F.col("entity")].alias("affected_table"), F.col("row_id").alias("affected_id"),
+        actions[F.col("outcome")].alias("action_type"), F.col("edited_at").alias("action_timestamp"), "db_user")
+    changed = {d.table: _edited_dimension(tables, d, replayed) for d in DIMENSIONS.values()} | _edited_facts(spark, tables, facts)
+    return Replayed(outcomes, touched, tables | changed)

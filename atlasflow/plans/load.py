@@ -205,9 +205,9 @@ def add_missing_periods(periods: DataFrame, profiles: DataFrame) -> DataFrame:
     return periods.unionByName(added.select((F.col("_last") + F.col("_n")).alias("period_id"), F.col("year").cast("int")))
 
 
-def continue_ids(profiles: DataFrame, migrants: DataFrame) -> DataFrame:
-    """Profiles whose migrant ids follow the largest one in ``migrants``."""
-    last = F.broadcast(migrants.agg(F.coalesce(F.max("migrant_id"), F.lit(0)).alias("_last"), F.lit(1).alias("_one")))
+def continue_ids(profiles: DataFrame, migrants: DataFrame, at_least: int = 0) -> DataFrame:
+    """Profiles whose migrant ids follow the largest one in ``migrants``, or ``at_least`` if larger ids were given before."""
+    last = F.broadcast(migrants.agg(F.greatest(F.max("migrant_id"), F.lit(at_least)).alias("_last"), F.lit(1).alias("_one")))
     joined = profiles.withColumn("_one", F.lit(1)).join(last, "_one")
     return joined.withColumn("migrant_id", F.col("migrant_id") + F.col("_last")).drop("_one", "_last")
 

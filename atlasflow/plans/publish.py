@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atlasflow import catalogs as C
 from atlasflow.plans import views as V
-from atlasflow.plans.reports import table_row_counts
+from atlasflow.plans.maintain import store_warehouse
 from atlasflow.plans.warehouse import Warehouse
 from atlasflow.session import path_exists
-from atlasflow.sources.sinks import csv_rows, csv_sink, json_sink
+from atlasflow.sources.sinks import csv_sink, json_sink
+from atlasflow.sources.table_store import TableStore
 
 LOG = logging.getLogger(__name__)
 MANIFEST_VIEWS = "view STRING, rows BIGINT, ok BOOLEAN"
@@ -38,8 +39,7 @@ def export_views(wh: Warehouse, out_dir: str, views: dict | None = None) -> Data
     for name, fn in chosen.items():
         path = f"{out_dir.rstrip('/')}/{name}"
         try:
-            csv_sink(fn(wh), path)
-            manifest.append((name, csv_rows(spark, path), True))
+            manifest.append((name, csv_sink(fn(wh), path), True))
         except Exception:  # one view's failure must not stop the others
             LOG.exception("view %s was not exported", name)
             manifest.append((name, 0, False))
@@ -56,15 +56,18 @@ def export_documents(wh: Warehouse, out_dir: str) -> DataFrame:
             df = wh.table(name)
             if df.isEmpty():
                 continue
-            json_sink(df, path)
-            manifest.append((name, spark.read.json(path).count()))
+            manifest.append((name, json_sink(df, path)))
         except Exception:  # one table's failure must not stop the others
             LOG.exception("table %s was not exported", name)
     return spark.createDataFrame(manifest, MANIFEST_DOCS)
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, log=print) -> DataFrame:
-    """Run every phase into ``out_dir``; returns (table_name, rows) per warehouse table."""
+    """Run every phase into ``out_dir``; returns (table_name, rows) per warehouse table.
+
+    ``out_dir`` then holds a stored warehouse, which record edits and later loads
+    can change.  Building it again only repeats what a stop had left out.
+    """
     out_dir = out_dir.rstrip("/")
     wh = Warehouse(spark, source_dir, out_dir=f"{out_dir}/warehouse", keep_steps=True)
     timings = {}
@@ -87,17 +90,23 @@ def build_warehouse(spark: SparkSession, source_dir: str, out_dir: str, log=prin
     timings["clean"] = time.time() - start
 
     start = time.time()
-    tables = wh.tables()  # parents first; each keyed table is written once
+    wh.tables()  # parents first; each keyed table is written once
     timings["load"] = time.time() - start
 
     start = time.time()
+    store = TableStore(spark, out_dir)
+    if not store.latest():
+        store_warehouse(wh, store)
     V.register_views(wh, "patched")
     timings["publish"] = time.time() - start
 
     start = time.time()
-    export_views(wh, f"{out_dir}/export")
+    failed = [r.view for r in export_views(wh, f"{out_dir}/export").collect() if not r.ok]
     timings["export"] = time.time() - start
+    if failed:
+        log(f"not exported: {', '.join(failed)}")
 
     for phase, secs in timings.items():
         log(f"phase {phase}: {secs:.2f}s")
-    return table_row_counts(tables)
+    rows = store.rows(1)
+    return spark.createDataFrame([(t, rows[t]) for t in C.WAREHOUSE_TABLES], "table_name STRING, rows BIGINT")

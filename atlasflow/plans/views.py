@@ -141,12 +141,12 @@ def vw_audit_summary(wh) -> DataFrame:
             .orderBy("affected_table", enum_order("action_type", C.AUDIT_ACTIONS)))
 
 
-def vw_audit_summary_after_edits(wh, edits: DataFrame) -> DataFrame:
-    """Audit entries per table and action over the load's log and the log of the record edits."""
-    entries = (wh.audit().select("affected_table", "action_type", "action_timestamp", F.lit(False).alias("edit"))
-               .unionByName(edits.select("affected_table", "action_type", "action_timestamp", F.lit(True).alias("edit"))))
+def vw_audit_summary_after_edits(audit: DataFrame, edits: DataFrame) -> DataFrame:
+    """Audit entries per table and action, and how many of them record edits caused; ``audit`` holds those of ``edits`` too."""
+    columns = ["affected_table", "action_type", "action_timestamp"]
+    entries = audit.select(*columns, F.lit(False).alias("edit")).unionByName(edits.select(*columns, F.lit(True).alias("edit")))
     return (entries.groupBy("affected_table", "action_type")
-            .agg(F.count(F.lit(1)).alias("total_acciones"), F.max("action_timestamp").alias("ultima_vez"),
+            .agg(F.count_if(~F.col("edit")).alias("total_acciones"), F.max("action_timestamp").alias("ultima_vez"),
                  F.count_if("edit").alias("edit_acciones"), F.max(F.when(F.col("edit"), F.col("action_timestamp"))).alias("last_edit"))
             .orderBy("affected_table", enum_order("action_type", C.AUDIT_ACTIONS)))
 

@@ -217,20 +217,20 @@ class Warehouse:
         return self._written("recovered_statistics", build)
 
     # -- survey history -----------------------------------------------------------
-    def earlier_profiles(self) -> DataFrame:
-        """Profiles that left before the warehouse's first survey year; their ids continue the migrants'."""
+    def earlier_profiles(self, last_id: int) -> DataFrame:
+        """Profiles that left before the warehouse's first survey year; their ids follow ``last_id``."""
         before = (1, C.SURVEY_YEARS[0] - 1)
         return self._written("earlier_profiles", lambda: L.continue_ids(L.survey_profiles(
-            CL.clean_survey(self.survey_extract(), self.raw("survey_codebook"), before), self.countries(), self.home), self.migrants()))
-
-    def history(self) -> dict[str, DataFrame]:
-        """The rows that the earlier survey years add to each table; written once, so a repeated run adds nothing."""
-        periods = self._written("history/all_periods", lambda: L.add_missing_periods(self.periods(), self.earlier_profiles()))
-        migrants = self._written("history/migrants", lambda: L.load_migrants(self.earlier_profiles(), self.countries(), self.spark))
-        migrations = self._written("history/migrations", lambda: L.load_survey_facts(
-            self.earlier_profiles(), self.countries(), periods, self.spark))
+            CL.clean_survey(self.survey_extract(), self.raw("survey_codebook"), before), self.countries(), self.home), self.migrants(), last_id))
+
+    def history(self, last_id: int) -> dict[str, DataFrame]:
+        """The rows that the earlier survey years add to each table."""
+        profiles = self.earlier_profiles(last_id)
+        periods = self._written("history/all_periods", lambda: L.add_missing_periods(self.periods(), profiles))
+        migrants = self._written("history/migrants", lambda: L.load_migrants(profiles, self.countries(), self.spark))
+        migrations = self._written("history/migrations", lambda: L.load_survey_facts(profiles, self.countries(), periods, self.spark))
         added = {"periods": periods.join(self.periods(), "period_id", "left_anti"), "migrants": migrants, "migrations": migrations}
-        return {**added, "audit": self._written("history/audit", lambda: L.load_audit_log(added))}
+        return {**added, "audit": L.load_audit_log(added)}
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table by name."""

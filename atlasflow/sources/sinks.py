@@ -1,25 +1,28 @@
 """Sinks: header CSV folders, JSON Lines documents and Parquet tables.
 
-Every writer replaces its target folder and is partition-parallel; counts
-reported back are read from what was written.
+Every writer replaces its target folder, is partition-parallel and returns the
+rows written, which Spark counts on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').option(
-        "encoding", "UTF-8").csv(path)
+def counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return how many rows it wrote, without reading them again."""
+    rows = Observation()
+    write(df.observe(rows, F.count(F.lit(1)).alias("rows")))
+    return rows.get.get("rows", 0)
 
 
-def csv_rows(spark: SparkSession, path: str) -> int:
-    """Data rows in a header CSV folder."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).count()
+def csv_sink(df: DataFrame, path: str) -> int:
+    """UTF-8 CSV with a header."""
+    return counted(df, lambda rows: rows.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path))
 
 
 def flat_documents(df: DataFrame) -> DataFrame:
@@ -35,6 +38,6 @@ def flat_documents(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def json_sink(df: DataFrame, path: str) -> None:
+def json_sink(df: DataFrame, path: str) -> int:
     """JSON Lines, one flat object per row, nulls written as null."""
-    flat_documents(df).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return counted(flat_documents(df), lambda rows: rows.write.mode("overwrite").option("ignoreNullFields", False).json(path))

@@ -1,86 +1,145 @@
-"""Record updates against a plain sequential replay; all edits and names are made up."""
+"""Record edits against a plain sequential replay; all records and edits are made up."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from atlasflow import catalogs as C
 from atlasflow.plans import edits as ED
 
-ENTITY_FIELDS = {"country": ["name", "iso_code", "capital"], "region": ["name"], "risk": ["description"], "impact": ["description"]}
-
-
-def _sequential(rows, edits):
-    """rows: entity -> {id: [name, code]}; returns edit_id -> (outcome, matched, reason) and changes rows."""
-    out = {}
-    for edit_id, entity, key, field, value in edits:
-        table, at = rows[entity], 1 if entity == "country" else 0
-        hit = [i for i, r in table.items() if key is not None and r[at] == key]
-        col = {"name": 0, "description": 0, "iso_code": 1}.get(field)
-        if not hit:
-            out[edit_id] = ("no_match", 0, None)
-        elif col is None:
-            out[edit_id] = ("rejected", 0, "unknown field")
-        elif value is None and col == 0:
-            out[edit_id] = ("rejected", 0, "must not be null")
-        elif field != "description" and value is not None and any(r[col] == value for i, r in table.items() if i not in hit):
-            out[edit_id] = ("rejected", 0, "already used by another row")
+SCHEMAS = {
+    "regions": "region_id BIGINT, name STRING",
+    "countries": "country_id BIGINT, name STRING, iso_code STRING, region_id BIGINT",
+    "motive_categories": "category_id BIGINT, name STRING",
+    "motives": "motive_id BIGINT, name STRING, category_id BIGINT",
+    "risks": "risk_id BIGINT, description STRING, type STRING",
+    "impacts": "impact_id BIGINT, type STRING, description STRING",
+    "migrants": "migrant_id BIGINT, age INT, origin_country_id BIGINT, socioeconomic_level_id BIGINT",
+    "migrations": "migration_id BIGINT, migrant_id BIGINT, destination_country_id BIGINT, motive_id BIGINT, migration_status STRING",
+    "migration_risk": "id BIGINT, migration_id BIGINT, risk_id BIGINT",
+    "migration_impact": "id BIGINT, migration_id BIGINT, impact_id BIGINT",
+    "global_statistics": "id BIGINT, country_id BIGINT",
+}
+REFERENCES = {"region": [("countries", "region_id")], "motive_category": [("motives", "category_id")], "motive": [("migrations", "motive_id")],
+              "country": [("migrants", "origin_country_id"), ("migrations", "destination_country_id"), ("global_statistics", "country_id")],
+              "risk": [("migration_risk", "risk_id")], "impact": [("migration_impact", "impact_id")],
+              "migration": [("migration_risk", "migration_id"), ("migration_impact", "migration_id")], "migrant": [("migrations", "migrant_id")]}
+UNIQUE = {"region": ["name"], "motive_category": ["name"], "country": ["name", "iso_code"]}
+FIELDS = {"migration": ["migration_status"], "migrant": ["age", "socioeconomic_level"], "country": ["name", "iso_code"], "risk": ["description"],
+          "impact": ["description"]}
+
+
+def columns(table):
+    return [c.split()[0] for c in SCHEMAS[table].split(", ")]
+
+
+def sequential(tables, edits, profiles):
+    """Apply the edits one at a time; tables map a name to {id: row as a dict}.  Returns outcomes and touched rows."""
+    outcomes, touched = {}, []
+    last = {t: max(rows, default=0) for t, rows in tables.items()}
+    for edit_id, entity, action, key, response, field, value in edits:
+        table, rows = ED.TABLE_OF[entity], tables[ED.TABLE_OF[entity]]
+        name = "description" if entity in ("risk", "impact") else "name"
+        if action == "create":
+            new = {name: value} | ({"iso_code": key} if entity == "country" else {})
+            if entity not in ("region", "country", "motive", "motive_category") or value is None:
+                outcomes[edit_id] = ("rejected", 0, None)
+            elif any(r[c] == new[c] for r in rows.values() for c in UNIQUE.get(entity, []) if new[c] is not None):
+                outcomes[edit_id] = ("duplicate", 0, None)
+            else:
+                last[table] += 1
+                rows[last[table]] = dict.fromkeys(columns(table)) | new | {columns(table)[0]: last[table]}
+                outcomes[edit_id] = ("inserted", 1, last[table])
+                touched.append((edit_id, table, last[table], "Insert"))
+            continue
+        if entity in ("migration", "migrant"):
+            hits = [i for i in rows if i == profiles.get(response)]
+        else:
+            hits = [i for i, r in rows.items() if key is not None and r["iso_code" if entity == "country" else name] == key]
+        if not hits:
+            outcomes[edit_id] = ("no_match", 0, None)
+        elif action == "delete":
+            if any(r[c] in hits for t, c in REFERENCES[entity] for r in tables[t].values()):
+                outcomes[edit_id] = ("refused", len(hits), None)
+            else:
+                outcomes[edit_id] = ("deleted", len(hits), None)
+                touched += [(edit_id, table, i, "Delete") for i in hits]
+                for i in hits:
+                    del rows[i]
         else:
-            for i in hit:
-                table[i][col] = value
-            out[edit_id] = ("applied", len(hit), None)
-    return out
+            column, new = field, value
+            bad = field not in FIELDS.get(entity, ["name"]) or value is None and field in ("name", "description")
+            bad |= field == "migration_status" and value not in (*C.STATUSES, None)
+            if field == "age" and value is not None:
+                bad |= not value.lstrip("+-").isdigit() or int(value) < 0
+                new = None if bad else int(value)
+            if field == "socioeconomic_level":
+                bad |= value not in (*C.LEVELS, None)
+                column, new = "socioeconomic_level_id", None if bad or value is None else C.LEVELS.index(value) + 1
+            bad |= value is not None and field in UNIQUE.get(entity, []) and any(r[field] == value for i, r in rows.items() if i not in hits)
+            outcomes[edit_id] = ("rejected", 0, None) if bad else ("applied", len(hits), None)
+            if not bad:
+                touched += [(edit_id, table, i, "Update") for i in hits]
+                for i in hits:
+                    rows[i][column] = new
+    return outcomes, sorted(touched)
 
 
-def test_dimension_updates_like_a_sequential_replay(spark):
-    rng = random.Random(5)
-    names, codes = [f"n{i}" for i in range(14)], [f"c{i}" for i in range(14)]
-    rows = {"country": {i: [names[i], codes[i] if i else None] for i in range(8)}, "region": {i: [names[i], None] for i in range(6)},
-            "risk": {i: [names[i // 2], None] for i in range(8)}, "impact": {1: ["n1", None]}}
+def made_up(rng):
+    """A small warehouse with rows that nothing refers to, and edits that meet again and again."""
+    names, codes = [f"n{i}" for i in range(12)], [f"c{i}" for i in range(12)]
+    rows = {
+        "regions": [(i, names[i]) for i in range(1, 6)],
+        "countries": [(i, names[i], codes[i] if i > 1 else None, rng.choice([1, 2, None])) for i in range(1, 9)],
+        "motive_categories": [(i, names[i]) for i in range(1, 5)], "motives": [(i, names[i // 2], rng.choice([1, 2])) for i in range(1, 8)],
+        "risks": [(i, names[i // 2], "x") for i in range(1, 8)], "impacts": [(1, "x", "n1"), (2, "x", "n2")],
+        "migrants": [(i, 28, rng.choice([1, 2, 7]), 3) for i in range(1, 31)],
+        "migrations": [(i, i, rng.choice([1, 3, 8]), rng.choice([1, 2, 6]), "Established") for i in range(1, 31) if i != 9],
+        "migration_risk": [(i, rng.randrange(1, 9), rng.choice([1, 2])) for i in range(1, 9)],
+        "migration_impact": [(1, 20, 1)], "global_statistics": [(1, 3), (2, 4)]}
     edits = []
-    for edit_id in range(300):
-        entity = rng.choice(list(ENTITY_FIELDS))
-        field = rng.choice(ENTITY_FIELDS[entity])
-        edits.append((edit_id, entity, rng.choice([None, *(codes if entity == "country" else names)]), field,
-                      rng.choice([None, *(codes if field == "iso_code" else names)])))
-
-    def table(entity, id_col, name_col, code=False):
-        data = [(i, r[0], r[1]) for i, r in rows[entity].items()]
-        df = spark.createDataFrame(data, f"{id_col} BIGINT, {name_col} STRING, iso_code STRING")
-        return df if code else df.drop("iso_code")
-
-    none = spark.createDataFrame([], "name STRING, motive_id BIGINT, category_id BIGINT")
-    tables = {"countries": table("country", "country_id", "name", True), "regions": table("region", "region_id", "name"),
-              "risks": table("risk", "risk_id", "description"), "impacts": table("impact", "impact_id", "description"),
-              "motives": none, "motive_categories": none}
-    updates = spark.createDataFrame([(*e, e[0]) for e in edits],
-                                    "edit_id BIGINT, entity STRING, natural_key STRING, field STRING, new_value STRING, seq BIGINT")
-    told = ED._replay_dimensions(tables, updates).cache()
-    got = {r.edit_id: (r.outcome, r.matched, r.reason) for r in told.where("kind = 'outcome'").collect()}
-    want = _sequential(rows, edits)
-    assert got == want and {"applied", "rejected", "no_match"} == {w[0] for w in want.values()}
-    for r in told.where("kind = 'final'").collect():
-        assert [r.name, r.code] == rows[r.entity][r.row_id]
-    touched = told.where("kind = 'touched'").groupBy("edit_id").agg(F.count("*").alias("n")).collect()
-    assert {r.edit_id: r.n for r in touched} == {i: w[1] for i, w in want.items() if w[1]}
-
-
-def test_fact_updates_apply_nulls_and_tell_why_not(spark):
-    rows = [(1, "migration", 10, "migration_status", "Returned"), (2, "migration", 10, "migration_status", None),
-            (3, "migration", 11, "migration_status", "Lost"), (4, "migrant", 10, "age", "-1"), (5, "migrant", 10, "age", None),
-            (6, "migrant", 11, "socioeconomic_level", "High"), (7, "migrant", 99, "age", "30"), (8, "migrant", 11, "hat", "x")]
-    edits = spark.createDataFrame([(*r, "update", r[0]) for r in rows],
-                                  "edit_id BIGINT, entity STRING, response_id BIGINT, field STRING, new_value STRING, action STRING, seq BIGINT")
-    edits = edits.select("*", F.lit(None).cast("string").alias("natural_key"), F.current_timestamp().alias("edited_at"), F.lit("me").alias("db_user"))
-    ids = "country_id region_id risk_id impact_id motive_id category_id".split()
-    none = spark.createDataFrame([], ", ".join(f"{c} BIGINT" for c in ids) + ", name STRING, iso_code STRING")
-    tables = {d.table: none for d in ED.DIMENSIONS.values()}
-    tables["migrations"] = spark.createDataFrame([(1, "Established"), (2, "Established")], "migration_id BIGINT, migration_status STRING")
-    tables["migrants"] = spark.createDataFrame([(1, 28, 3), (2, 28, 3)], "migrant_id BIGINT, age INT, socioeconomic_level_id BIGINT")
-    profiles = spark.createDataFrame([(10, 1), (11, 2)], "first_response_id BIGINT, migrant_id BIGINT")
-    outcomes, touched, new = ED.apply_updates(spark, tables, profiles, edits)
-    assert {r.edit_id: (r.outcome, r.reason) for r in outcomes.collect()} == {
-        1: ("applied", None), 2: ("applied", None), 3: ("rejected", "value not allowed"), 4: ("rejected", "value not allowed"),
-        5: ("applied", None), 6: ("applied", None), 7: ("no_match", None), 8: ("rejected", "unknown field")}
-    assert sorted(r.edit_id for r in touched.collect()) == [1, 2, 5, 6]
-    assert {tuple(r) for r in new["migrations"].collect()} == {(1, None), (2, "Established")}
-    assert {tuple(r) for r in new["migrants"].collect()} == {(1, None, 3), (2, 28, 5)}
+    for edit_id in range(900):
+        entity = rng.choice([*ED.TABLE_OF, "migration", "migrant"])
+        field = rng.choice([*FIELDS.get(entity, ["name"]), rng.choice(["hat", *FIELDS.get(entity, ["name"])])])
+        values = {"age": ["-1", "30", "+4", "x"], "migration_status": [*C.STATUSES, "lost"], "socioeconomic_level": [*C.LEVELS, "high"],
+                  "iso_code": codes}.get(field, names)
+        action = rng.choices(["update", "delete", "create"], [4, 3, 1])[0]
+        key = rng.choice([None, *(codes if entity == "country" else names), *(codes if entity == "country" else names)])
+        edits.append((edit_id, entity, action, key, rng.randrange(100, 133), field,
+                      rng.choice([None, *(names if action == "create" else values), *values])))
+    return rows, edits, {100 + i: i for i in range(1, 31)}
+
+
+def replayed(spark, rows, edits, profiles, **more):
+    tables = {t: spark.createDataFrame(rows[t], schema) for t, schema in SCHEMAS.items()}
+    table = spark.createDataFrame([(*e, e[0] + 1) for e in edits], "edit_id BIGINT, entity STRING, action STRING, natural_key STRING, "
+                                  "response_id BIGINT, field STRING, new_value STRING, seq BIGINT")
+    table = table.withColumn("edited_at", F.current_timestamp()).withColumn("db_user", F.lit("me"))
+    own = spark.createDataFrame(list(profiles.items()), "first_response_id BIGINT, migrant_id BIGINT")
+    return ED.replay_edits(spark, tables, own, table, **more)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_mixed_edits_like_a_sequential_replay(spark, seed):
+    rows, edits, profiles = made_up(random.Random(seed))
+    want_tables = {t: {r[0]: dict(zip(columns(t), r)) for r in data} for t, data in rows.items()}
+    want, touched = sequential(want_tables, edits, profiles)
+    done = replayed(spark, rows, edits, profiles)
+    assert {r.edit_id: (r.outcome, r.matched, r.new_id) for r in done.outcomes.collect()} == want
+    assert {w[0] for w in want.values()} == {"applied", "no_match", "rejected", "deleted", "refused", "inserted", "duplicate"}
+    assert sorted((r.edit_id, r.affected_table, r.affected_id, r.action_type) for r in done.touched.collect()) == touched
+    for name, left in want_tables.items():
+        assert sorted((tuple(r) for r in done.tables[name].collect()), key=str) == sorted((tuple(r.values()) for r in left.values()), key=str), name
+
+
+def test_reasons_and_ids_that_are_never_given_again(spark):
+    rows = {t: [] for t in SCHEMAS} | {"regions": [(3, "a"), (5, "b")], "migrants": [(1, 28, 1, 3)]}
+    edits = [(0, "region", "delete", "b", None, None, None), (1, "region", "create", None, None, None, "c"), (2, "region", "update", "a", None, "name", "c"),
+             (3, "region", "update", "a", None, "hat", "c"), (4, "region", "update", "a", None, "name", None), (5, "risk", "create", None, None, None, "r"),
+             (6, "migrant", "update", None, 7, "age", "old"), (7, "migrant", "update", None, 7, "hat", "x"), (8, "ship", "update", "a", None, "name", "x")]
+    done = replayed(spark, rows, edits, {7: 1}, last_ids={"regions": 8})
+    assert {r.edit_id: (r.outcome, r.reason, r.new_id) for r in done.outcomes.collect()} == {
+        0: ("deleted", None, None), 1: ("inserted", None, 9), 2: ("rejected", "already used by another row", None), 3: ("rejected", "unknown field", None),
+        4: ("rejected", "must not be null", None), 5: ("rejected", "can't be created by an edit", None), 6: ("rejected", "value not allowed", None),
+        7: ("rejected", "unknown field", None), 8: ("no_match", None, None)}

@@ -1,4 +1,4 @@
-"""Record creations and field splitting against sequential Python, and builds after new input; all rows are made up."""
+"""Field splitting against sequential Python, and builds after new input; all rows are made up."""
 
 import csv
 
@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from atlasflow import jobs
 from atlasflow.plans.analyses import focus_rank_history
-from atlasflow.plans.edits import _accepted_creates
 from atlasflow.sources.delimited import split_fields
 from atlasflow.sources.tables import source_state
 
@@ -19,19 +18,6 @@ def test_split_fields_like_csv(spark):
         assert got[i] == (next(csv.reader([line])) or [""]), line
 
 
-def test_creates_follow_accepted_rows_only(spark):
-    creates = [(1, "country", "Newland", "Q1"), (2, "country", "Newland", "Q2"), (3, "country", "Otherland", "Q2"),
-               (4, "region", "Newland", None), (5, "region", "Newland", None), (6, "country", "Third", "Q2"), (7, "country", "Third", "Q3")]
-    used, want = set(), []
-    for seq, entity, name, code in creates:
-        keys = {(entity, "name", name), *([(entity, "code", code)] if code else [])}
-        if not keys & used:
-            used |= keys
-            want.append(seq)
-    rows = spark.createDataFrame(creates, "seq long, entity string, new_value string, code string")
-    assert sorted(r.seq for r in _accepted_creates(rows).collect()) == want == [1, 3, 4, 7]
-
-
 def test_new_rows_change_the_state_of_a_source(spark, tmp_path):
     table = str(tmp_path / "stock.parquet")
     spark.range(3).write.parquet(table)
