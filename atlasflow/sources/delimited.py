@@ -66,8 +66,9 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     text = F.when(F.col("encoding") == "latin-1", F.decode("raw", "ISO-8859-1")).otherwise(
         F.expr("make_valid_utf8(cast(CASE WHEN encoding = 'utf-8-sig' AND line_no = 1 AND hex(substring(raw, 1, 3)) = 'EFBBBF' "
                "THEN substring(raw, 4) ELSE raw END AS STRING))"))
-    out = joined.withColumn("text", text).withColumn("fields", split_fields(F.col("text")))
-    return out.withColumn("n_fields", F.size("fields"))
+    # Generated columns are computed once a line: filters and projections above can't repeat the splitting.
+    split = joined.withColumn("text", text).select("*", F.explode(F.array(split_fields(F.col("text")))).alias("fields"))
+    return split.withColumn("n_fields", F.size("fields"))
 
 
 def field_by_name(fields: Column, header: Column, name: str) -> Column:
