@@ -406,6 +406,11 @@ def cleaning_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.cleaning_report(_wh(spark, source_dir))
 
 
+def demographic_fetch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per request key of the demographics service: pages and items read, why reading stopped and where to go on."""
+    return R.demographic_fetch_report(read_table(spark, source_dir, "demographic_pages"))
+
+
 def unmatched_statistics_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).unmatched_statistics()
 

@@ -53,7 +53,7 @@ def json_number(c) -> F.Column:
     return F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
 
 
-def _int_text(c) -> F.Column:
+def json_integer(c) -> F.Column:
     """JSON scalar text to an integer: whole numbers only, else null."""
     v = json_number(c)
     return F.when(v == F.floor(v), v.try_cast("long"))
@@ -98,7 +98,7 @@ def flatten_indicator_json(pages: DataFrame, y0: int, y1: int, ok_status: int =
         "fetch_id", "request_code",
         F.explode(F.from_json(rows_text, INDICATOR_ROWS)).alias("_r"))
     value = json_number(F.col("_r")["value"])
-    year = _int_text(F.col("_r")["date"])
+    year = json_integer(F.col("_r")["date"])
     out = exploded.select(
         "fetch_id",
         F.col("request_code").alias("iso"),
@@ -115,7 +115,7 @@ def parse_demographic_page(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_items", F.when(is_json_object(F.col("body")), items)).withColumn(
         "_ok", (F.col("http_status") == 200) & is_json_object(F.col("body"))
         & F.coalesce(F.size("_items") > 0, F.lit(False))).withColumn(
-        "_max_pages", F.coalesce(_int_text(parsed["maxPages"]), F.lit(1)))
+        "_max_pages", F.coalesce(json_integer(parsed["maxPages"]), F.lit(1)))
 
 
 def flatten_demographic_items(pages: DataFrame) -> DataFrame:
@@ -127,11 +127,11 @@ def flatten_demographic_items(pages: DataFrame) -> DataFrame:
     exploded = pages.select("page_id", "origin_code", "asylum_code",
                             F.posexplode("_items").alias("item_no", "_it"))
     it = F.col("_it")
-    counts = [F.coalesce(_int_text(it[c]), F.lit(0)).cast("long").alias(c) for c in DEMOGRAPHIC_COUNTS]
+    counts = [F.coalesce(json_integer(it[c]), F.lit(0)).cast("long").alias(c) for c in DEMOGRAPHIC_COUNTS]
     return exploded.select(
         "page_id",
         (F.col("item_no") + 1).cast("int").alias("item_no"),
-        _int_text(it["year"]).cast("int").alias("anio"),
+        json_integer(it["year"]).cast("int").alias("anio"),
         F.coalesce(it["coo_name"], F.col("origin_code")).alias("pais_origen"),
         F.coalesce(it["coo"], F.col("origin_code")).alias("iso_origen"),
         F.coalesce(it["coa_name"], F.col("asylum_code")).alias("pais_destino"),
