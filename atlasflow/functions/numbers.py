@@ -87,6 +87,11 @@ def clip_lower(c, floor: float) -> Column:
     return F.when(col < floor, F.lit(floor)).otherwise(col)
 
 
+def default_out_of_range(c, low: float, high: float, default) -> Column:
+    """The value if it lies from ``low`` to ``high``; ``default`` for all others, nulls included."""
+    return F.when(_col(c).between(low, high), _col(c)).otherwise(F.lit(default))
+
+
 def extract_year(c) -> Column:
     """First run of four digits in a text, as an integer."""
     return F.regexp_extract(_col(c), r"(\d{4})", 1).try_cast("int")

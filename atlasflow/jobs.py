@@ -20,6 +20,7 @@ from atlasflow.plans import clean as CL
 from atlasflow.plans import countries as CO
 from atlasflow.plans import edits as ED
 from atlasflow.plans import extract as X
+from atlasflow.plans import hotspots as H
 from atlasflow.plans import views as V
 from atlasflow.plans import analyses as A
 from atlasflow.plans import insights as I
@@ -376,6 +377,26 @@ def incident_route_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.incident_route_totals(_wh(spark, source_dir).clean_incidents())
 
 
+def incident_hotspots(spark: SparkSession, source_dir: str, radius_km: float = 100.0) -> DataFrame:
+    """Incidents and victims within a radius of each incident."""
+    raw = X.extract_incidents(_wh(spark, source_dir).raw("incident_lines"), (("Coordinates", "coordinates"),))
+    return H.incident_hotspots(H.with_place(CL.clean_incidents(raw, ("coordinates",)), "coordinates"), radius_km)
+
+
+def refugee_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.refugee_age_profile(_wh(spark, source_dir).clean_demographics())
+
+
+def return_curves(spark: SparkSession, source_dir: str, survey_year: int = 2024) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return I.return_curves(wh.raw("survey_responses"), wh.raw("survey_codebook"), survey_year)
+
+
+def migration_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return CO.migration_rates(stock_balance(spark, source_dir), wh.population_extract(), wh.countries())
+
+
 def focus_rank_history(spark: SparkSession, source_dir: str, focus: str = C.HOME_NAME) -> DataFrame:
     return A.focus_rank_history(_best(spark, source_dir), focus)
 

@@ -159,10 +159,10 @@ def incidents_typed(raw: DataFrame) -> DataFrame:
     return out
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
-    """Distinct incident rows over the sixteen columns, with their first line id."""
+def clean_incidents(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct incident rows over the sixteen columns, and ``more`` as they are, with their first line id."""
     df = incidents_typed(raw).where(INCIDENTS_IN_RANGE)
-    return distinct_rows(df, INCIDENT_COLUMNS, "first_line_id", "line_id")
+    return distinct_rows(df, [*INCIDENT_COLUMNS, *more], "first_line_id", "line_id")
 
 
 def classify_keywords(c, rules, default) -> F.Column:

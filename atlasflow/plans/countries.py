@@ -6,7 +6,7 @@ are broadcast; the sources themselves are only joined to them and grouped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
@@ -90,6 +90,20 @@ def stock_balance(stock: DataFrame, countries: DataFrame) -> DataFrame:
         "year", "country_id", "country", "immigrants", "emigrants", (F.col("immigrants") - F.col("emigrants")).alias("net"))
 
 
+def migration_rates(balance: DataFrame, population: DataFrame, countries: DataFrame) -> DataFrame:
+    """Immigrants as a share of all countries' and of the own population, with the country's rank in each year."""
+    people = (with_named_country(population.where("population > 0"), "country", countries).where("country_id IS NOT NULL")
+              .groupBy("country_id", "year").agg(F.max("population").cast("long").alias("population")))
+    # Both windows run over one row per country and year.
+    world = F.sum("immigrants").over(Window.partitionBy("year"))
+    rows = balance.join(people, ["country_id", "year"], "left").withColumn("world_share", F.when(world != 0, F.col("immigrants") / world * 100))
+    for side in ("immigrants", "emigrants"):
+        rows = rows.withColumn(f"{side}_pct", F.col(side) / F.col("population") * 100)
+    rank = F.rank().over(Window.partitionBy("year").orderBy(F.desc_nulls_last("immigrants_pct"))).cast("long")
+    return rows.select(F.col("year").cast("int").alias("year"), "country_id", "country", "immigrants", "emigrants", "world_share", "population",
+                       "immigrants_pct", "emigrants_pct", F.when(F.col("immigrants_pct").isNotNull(), rank).alias("rank"))
+
+
 def stock_names_left_out(stock: DataFrame, countries: DataFrame) -> DataFrame:
     """(name, lines): names at either end of a stock line that are no country, such as World."""
     ends = _stock_ends(stock, countries).select(F.explode(F.array(

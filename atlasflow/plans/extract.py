@@ -19,7 +19,7 @@ from atlasflow.sources.payloads import (
     DEMOGRAPHIC_COUNTS, flatten_country_json, flatten_demographic_items,
     flatten_indicator_json, parse_demographic_page,
 )
-from atlasflow.sources.tables import require_columns
+from atlasflow.sources.tables import find_columns, replace_values, require_columns
 
 # Incident columns kept by the warehouse: (header name, output column).
 INCIDENT_FIELDS = [
@@ -117,17 +117,41 @@ def extract_wide_indicator(indicator_wide: DataFrame, series: str = C.NET_MIGRAT
     return out.where(F.col("migracion_neta").isNotNull())
 
 
+#: Series of the wide sheet and the columns that they fill.
+PANEL_SERIES = {"SM.POP.NETM": "net_migration", "SM.POP.OUTF": "outflow", "SM.POP.INFL": "inflow", "SP.POP.MIDY": "population"}
+
+
+def indicator_panel(sheet: DataFrame, names: dict[str, str] | None = None) -> DataFrame:
+    """One row per country code and year with all series of a wide sheet side by side.
+
+    The sheet's columns are found by a phrase in their header, its years by
+    their digits.  A figure is the mean of the different ones given; cells that
+    are no decimal number give none.  ``names`` lists country names to replace.
+    """
+    found = find_columns(sheet, {"country": "country name", "iso": "country code", "series": "series code"})
+    years = found.columns[3:]
+    if not years:
+        found, years = found.withColumn("y0", F.lit(None).cast("string")), ["y0"]
+    rows = found.select(F.trim("country").alias("country"), F.trim("iso").alias("iso"), F.trim("series").alias("series"), *years)
+    long = (replace_values(rows, "country", names or {}).where(F.col("series").isin(list(PANEL_SERIES)) & (F.col("iso") != ""))
+            .unpivot(["country", "iso", "series"], years, "year", "cell")
+            .select("country", "iso", "series", F.substring("year", 2, 4).cast("int").alias("year"), parse_number("cell").alias("value")).where("value IS NOT NULL"))
+    figures = long.groupBy("iso", "year", "series", "value").agg(F.min("country").alias("country"))  # each figure once
+    return figures.groupBy("iso", "year").agg(
+        F.min("country").alias("country"), *[F.avg(F.when(F.col("series") == s, F.col("value"))).alias(c) for s, c in PANEL_SERIES.items()])
+
+
 def incident_records(incident_lines: DataFrame) -> DataFrame:
     """All non-header incident lines, decoded and split, with field counts."""
     lines = decoded_lines(incident_lines)
     return lines.where(F.col("line_no") > 1)
 
 
-def extract_incidents(incident_lines: DataFrame) -> DataFrame:
-    """The sixteen warehouse columns of every record that is not over-long."""
+def extract_incidents(incident_lines: DataFrame, more: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """The sixteen warehouse columns, and ``more`` (header, column), of every record that is not over-long."""
     rec = incident_records(incident_lines).where(F.col("n_fields") <= F.col("expected"))
     return rec.select("line_id", *[field_by_name(F.col("fields"), F.col("header"), h).alias(c)
-                                   for h, c in INCIDENT_FIELDS])
+                                   for h, c in (*INCIDENT_FIELDS, *more)])
 
 
 def detect_incident_encodings(incident_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
-from atlasflow.functions.numbers import expand_two_digit_year
+from atlasflow.functions.numbers import expand_two_digit_year, safe_ratio
 from atlasflow.functions.tags import extract_tags
 from atlasflow.functions.text import strip_ws
 from atlasflow.plans.extract import decoded, destination_labels
@@ -116,3 +116,37 @@ def weighted_motives_by_state(responses: DataFrame, codebook: DataFrame, years:
     # The window runs over the grouped sums: one row per state and motive.
     whole = F.sum("people").over(Window.partitionBy("state"))
     return sums.withColumn("pct", F.when(whole == 0, 0.0).otherwise(F.col("people") / whole * 100))
+
+
+AGE_GROUPS = {"0-4": "0_4", "5-11": "5_11", "12-17": "12_17", "18-59": "18_59", "60+": "60"}
+
+
+def refugee_age_profile(clean: DataFrame) -> DataFrame:
+    """People of each sex and age group per year and origin, and their share of all of them."""
+    cells = [(sex, group, f"{sex[0].lower()}_{column}") for sex in ("Female", "Male") for group, column in AGE_GROUPS.items()]
+    everybody = sum(F.col(c) for _, _, c in cells)
+    rows = clean.withColumn("_all", everybody).select("anio", "iso_origen", "_all", F.inline(F.array(*[
+        F.struct(F.lit(sex).alias("sex"), F.lit(group).alias("age_group"), F.col(c).cast("long").alias("people")) for sex, group, c in cells])))
+    return rows.select(F.col("anio").cast("int").alias("anio"), "iso_origen", "sex", "age_group", "people",
+                       safe_ratio(F.col("people") * 100.0, "_all").alias("share"))
+
+
+def return_curves(responses: DataFrame, codebook: DataFrame, survey_year: int = 2024) -> DataFrame:
+    """Share of emigrants still abroad after each number of years, per destination (Kaplan-Meier estimate).
+
+    Those who haven't returned count as at risk up to ``survey_year``.
+    Responses without a usable departure or return year are left out.
+    """
+    labels = F.broadcast(destination_labels(codebook)).withColumnRenamed("code", "p4_7c")
+    left, back = expand_two_digit_year("p4_8"), expand_two_digit_year("p4_10_2")
+    rows = responses.join(labels, "p4_7c", "left").select(
+        F.coalesce("label", F.lit(C.DEFAULT_DESTINATION)).alias("destination"), left.alias("left"), back.alias("back"), "p4_10_2", "cond_resid")
+    usable = rows.where("left IS NOT NULL AND (back >= left OR p4_10_2 IS NULL AND NOT cond_resid <=> 2)")
+    counts = usable.groupBy("destination", (F.coalesce("back", F.lit(survey_year)) - F.col("left")).alias("years")).agg(
+        F.count("back").alias("returned"), F.count(F.lit(1)).alias("_ended"))
+    # The windows run over one row per destination and number of years.
+    by_years = Window.partitionBy("destination").orderBy("years")
+    at_risk = F.sum("_ended").over(by_years.rowsBetween(0, Window.unboundedFollowing))
+    rows = counts.withColumn("at_risk", at_risk).where("returned > 0")
+    return rows.select("destination", F.col("years").cast("int").alias("years"), "at_risk", "returned",
+                       F.product(1 - F.col("returned") / F.col("at_risk")).over(by_years).alias("still_abroad"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
+from atlasflow.functions.numbers import default_out_of_range
 from atlasflow.functions.text import strip_ws
 from atlasflow.operators.keys import assign_keys
 from atlasflow.plans.clean import coerce_enum
@@ -186,10 +187,10 @@ def load_migrants(profiles: DataFrame, countries: DataFrame, spark: SparkSession
     df = profiles.withColumn("_cname", F.lower(strip_ws("origin_country")))
     df = df.join(by_name, df["_cname"] == by_name["_lname"], "left")
     df = df.join(levels, df["socioeconomic_level"] == levels["_lvl"], "left")
-    age = F.lit(C.DEFAULT_AGE)
     return df.select(
         "migrant_id",
-        F.when(age.between(*C.AGE_RANGE), age).otherwise(F.lit(C.DEFAULT_AGE)).cast("int").alias("age"),
+        # The survey doesn't ask for the age, so every migrant has the default.
+        default_out_of_range(F.lit(None).cast("int"), *C.AGE_RANGE, C.DEFAULT_AGE).alias("age"),
         coerce_enum("sex", C.SEXES, C.DEFAULT_SEX).alias("sex"),
         F.coalesce("_by_name", "_home_id").cast("long").alias("origin_country_id"),
         F.coalesce("_lvl_id", F.lit(middle)).cast("long").alias("socioeconomic_level_id"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,3 +36,26 @@ def require_columns(df: DataFrame, required: list[str]) -> DataFrame:
         filler = [F.lit(None).cast("string").alias(c) if c in missing else F.col(c) for c in required]
         return df.select(*filler).where("false")
     return df.select(*required)
+
+
+def find_columns(df: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
+    """The first column whose header contains each phrase, whatever its case and padding, under a name of its own.
+
+    ``phrases`` maps new names to phrases.  If a phrase isn't found, the result
+    is empty.  Columns whose header holds four digits in a row come along as
+    ``y`` and that year; the first of several counts.
+    """
+    headers = [(c, " ".join(c.lower().split())) for c in df.columns]
+    found = {name: next((c for c, header in headers if phrase.lower() in header), None) for name, phrase in phrases.items()}
+    years = {}
+    for column, header in headers:
+        year = re.search(r"\d{4}", header)
+        if year and column not in found.values():
+            years.setdefault(f"y{year[0]}", column)
+    columns = [(F.col(f"`{c}`") if c else F.lit(None).cast("string")).alias(name) for name, c in {**found, **years}.items()]
+    return df.select(*columns).where(F.lit(None not in found.values()))
+
+
+def replace_values(df: DataFrame, column: str, values: Mapping[str, str]) -> DataFrame:
+    """Replace listed values of a column; all others pass."""
+    return df.replace(dict(values), subset=[column]) if values else df
