@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
 from atlasflow.functions.numbers import nan_to_null, parse_number, round_half_even
-from atlasflow.sources.delimited import decoded_lines, field_by_name, file_encodings
+from atlasflow.sources.delimited import decoded_lines, file_encodings, with_named_fields
 from atlasflow.sources.paging import pages_read
 from atlasflow.sources.payloads import (
     DEMOGRAPHIC_COUNTS, flatten_country_json, flatten_demographic_items,
@@ -149,9 +149,9 @@ def incident_records(incident_lines: DataFrame) -> DataFrame:
 
 def extract_incidents(incident_lines: DataFrame, more: tuple[tuple[str, str], ...] = ()) -> DataFrame:
     """The sixteen warehouse columns, and ``more`` (header, column), of every record that is not over-long."""
+    wanted = (*INCIDENT_FIELDS, *more)
     rec = incident_records(incident_lines).where(F.col("n_fields") <= F.col("expected"))
-    return rec.select("line_id", *[field_by_name(F.col("fields"), F.col("header"), h).alias(c)
-                                   for h, c in (*INCIDENT_FIELDS, *more)])
+    return with_named_fields(rec, wanted).select("line_id", *[c for _, c in wanted])
 
 
 def detect_incident_encodings(incident_lines: DataFrame) -> DataFrame:

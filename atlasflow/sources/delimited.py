@@ -8,6 +8,8 @@ Fields are split with one regular expression per line inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,8 +73,13 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     return split.withColumn("n_fields", F.size("fields"))
 
 
-def field_by_name(fields: Column, header: Column, name: str) -> Column:
-    """The field under header ``name`` (null when absent, short or empty)."""
-    pos = F.array_position(header, F.lit(name))
-    value = F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
-    return F.when(value == "", F.lit(None)).otherwise(value)
+def with_named_fields(lines: DataFrame, names: Sequence[tuple[str, str]]) -> DataFrame:
+    """Add a column for each (header, column): the line's field under that header, null if absent, short or empty.
+
+    All fields are looked up by one small expression: one for each would make
+    the generated code too long for the JVM to compile.
+    """
+    places = F.transform(F.array(*[F.lit(header) for header, _ in names]), lambda name: F.array_position("header", name).cast("int"))
+    values = F.transform(places, lambda at: F.nullif(F.get("fields", at - 1), F.lit("")))
+    found = lines.select("*", F.explode(F.array(values)).alias("_values"))
+    return found.select(*lines.columns, *[F.col("_values")[i].alias(column) for i, (_, column) in enumerate(names)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from atlasflow import catalogs as C
 from atlasflow.plans import clean as CL
 from atlasflow.plans import extract as X
+from atlasflow.sources.delimited import with_named_fields
 from atlasflow.streaming.incremental import run_incremental, stream_table
 
 
@@ -46,10 +47,9 @@ def stream_incident_lines(spark: SparkSession, source_dir: str, work: str, max_f
     quarantined lines with their raw bytes).
     """
     def derive(landed: DataFrame) -> DataFrame:
-        rec = X.incident_records(landed)
-        fields = [X.field_by_name(F.col("fields"), F.col("header"), h).alias(c) for h, c in X.INCIDENT_FIELDS]
+        rec = with_named_fields(X.incident_records(landed), X.INCIDENT_FIELDS)
         return rec.select("file_name", "line_id", "line_no", "raw", F.col("n_fields").cast("int").alias("n_fields"),
-                          F.col("expected").cast("int").alias("expected"), *fields)
+                          F.col("expected").cast("int").alias("expected"), *X.INCIDENT_COLUMNS)
 
     rows = run_incremental(spark, stream_table(spark, source_dir, "incident_lines", max_files), work, ["file_name"], derive)
     if rows is None:
