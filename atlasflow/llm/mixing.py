@@ -43,7 +43,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], max_repeats: int)
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
+                weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, row_col: str | None = None) -> DataFrame:
     """Choose how often each document enters a mix in which every source has its target share of words.
 
     A document's size is its number of words (runs of characters other than
@@ -54,12 +54,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     source) and ``taken``: its words times the number of copies in the mix, from
     0 to ``max_repeats``.  Null and empty texts have no words; rows without a
     source are a source of their own.  The order within a source depends on the
-    ids alone, so reruns agree; rows with the same id stand side by side.  Other
+    ids alone, so reruns agree; rows with the same id stand side by side.  Where ids
+    may repeat or be missing, name a unique column by ``row_col``: it comes back in
+    place of the id, so that each row can be told its own number of copies.  Other
     input columns are ignored.
     """
     spark = docs.sparkSession
     rows = docs.select(
-        F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(id_col, F.lit("mix")).alias("turn"),
+        F.col(row_col or id_col).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(id_col, F.lit("mix")).alias("turn"),
         F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"))
     rows = written(spark, rows, "sizes")
     ranges = 1 << max(4, math.ceil(math.log2(max(rows.count(), 1) / _ROWS_A_RANGE)) if rows.count() else 0)
@@ -76,7 +78,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     queued = written(spark, (
         rows.withColumn("upto", F.sum("size").over(upto))
         .join(parts, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
-        .select("id", "turn", "size", "source_size", "target", (F.col("upto") + F.col("earlier")).alias("upto"))), "queues")
+        .select("row", "id", "turn", "size", "source_size", "target", (F.col("upto") + F.col("earlier")).alias("upto"))), "queues")
 
     def finish(copy):
         # A source without words has no target and is never served.
@@ -100,5 +102,5 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     taken = sum((F.when((finish(F.lit(copy)) < end) | ((finish(F.lit(copy)) == end) & (F.col("turn") <= turn)), F.col("size"))
                  .otherwise(0) for copy in range(max_repeats)), F.lit(0).cast("long"))
-    return queued.select(F.col("id").alias(id_col), "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
+    return queued.select(F.col("row").alias(row_col or id_col), "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
                          taken.alias("taken"))
