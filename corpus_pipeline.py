@@ -43,9 +43,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents of the final mix, with their number of copies in it."""
-    mix = (mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(F.max(F.expr("taken div size")).cast("int").alias("copies"))
-           .withColumnRenamed("doc_id", "mixed_id"))
-    return docs.join(mix, docs.doc_id.eqNullSafe(mix.mixed_id)).drop("mixed_id")
+    # Ids may repeat or be missing, so each row is known by a number of its own.
+    rows = written(spark, docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    mix = mix_sources(rows, row_col="__row").where("taken > 0").select("__row", F.expr("CAST(taken DIV size AS INT)").alias("copies"))
+    return rows.join(mix, "__row").drop("__row")
 
 
 STAGES = [
