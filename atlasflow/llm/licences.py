@@ -96,7 +96,9 @@ def find_licences(docs: DataFrame, templates: Mapping[str, str] | None = None, i
 
     Words are runs of letters and digits in lower case.  A paragraph is what
     stands between empty lines; one of a single line counts once.  Sentences end
-    with a full stop, exclamation or question mark before white space.
+    with a full stop, exclamation or question mark before white space; a run has
+    at most two more of them than the longest template, while lines and
+    paragraphs are compared as a whole whatever they hold.
 
     Returns, for each row, the id, ``n_notices`` and ``notices``: for each of
     these parts whose best template has a score of at least ``threshold``, the

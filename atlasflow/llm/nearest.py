@@ -9,7 +9,6 @@ the windows are sure to have covered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +22,9 @@ _LINES = 48
 _ENOUGH = 24  # collisions that call for verification
 _FIRST_RADIUS = 0.2
 _GROWTH = 1.25
-_SHARD_ROWS = 1 << 16
+_SHARD_ROWS = 1 << 13
 _QUERY_BLOCK = 4096
+_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
 class Vectors(NamedTuple):
@@ -72,33 +72,20 @@ class Shard:
             radius *= _GROWTH
 
 
-def _search(queries: Vectors, k: int, seed: int):
-    width = queries.values.shape[1]
-
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        held, rows = [], 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, _SHARD_ROWS):
-                held.append(batch.slice(at, _SHARD_ROWS))
-                rows += held[-1].num_rows
-                if rows >= _SHARD_ROWS:
-                    yield pa.Table.from_batches(held).combine_chunks()
-                    held, rows = [], 0
-        if rows:
-            yield pa.Table.from_batches(held).combine_chunks()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search(k: int, seed: int):
+    """The ``k`` nearest vectors of one shard to each query of one block."""
+    def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        if not len(vectors) or not len(queries):
+            return _FOUND.empty_table()
+        width = len(queries["vector"][0])
+        shard_vectors, asked = (_vectors(t["id"].combine_chunks(), t["vector"].combine_chunks(), width) for t in (vectors, queries))
         lines = np.random.default_rng(seed).standard_normal((width, _LINES))
-        projected = (queries.values / queries.norms[:, None]) @ lines
-        for table in shards(batches):
-            shard = Shard(_vectors(table["id"].combine_chunks(), table["vector"].combine_chunks(), width), lines)
-            query, vector, score = [], [], []
-            for i, values, norm, at in zip(queries.ids, queries.values, queries.norms, projected):
-                found, cosines = shard.nearest(i, values, norm, at, k)
-                query.append(np.full(len(found), i))
-                vector.append(shard.vectors.ids[found])
-                score.append(cosines)
-            yield pa.record_batch([pa.array(np.concatenate(x)) for x in (query, vector, score)], ["query_id", "vec_id", "score"])
+        shard, projected = Shard(shard_vectors, lines), (asked.values / asked.norms[:, None]) @ lines
+        parts = []
+        for i, values, norm, at in zip(asked.ids, asked.values, asked.norms, projected):
+            found, cosines = shard.nearest(i, values, norm, at, k)
+            parts.append((np.full(len(found), i), shard_vectors.ids[found], cosines))
+        return pa.Table.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], schema=_FOUND)
 
     return run
 
@@ -115,7 +102,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
                        k: int = 5, seed: int = 1) -> DataFrame:
     """The ``k`` vectors with the largest cosine to each query, as far as the search finds them.
 
-    The queries are sent to the vectors in blocks.  Null, zero and non-finite
+    Each block of queries meets each shard of vectors in a task of its own.  Null, zero and non-finite
     vectors take no part, nor do rows without an id or vectors of another length
     than the query's.  A row with the query's own id is no neighbour; a query id
     that occurs again is asked once.
@@ -124,18 +111,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     cosine; ties go to the smaller id.  Other input columns are ignored.
     """
     spark = vectors.sparkSession
-    rows = usable_vectors(vectors, id_col, vector_col)
+    rows = written(spark, usable_vectors(vectors, id_col, vector_col).withColumn("read", F.monotonically_increasing_id()), "vectors")
     asked = written(spark, usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
-    widths = asked.groupBy(F.size("vector").alias("width")).count().collect()
-    found = spark.createDataFrame([], "query_id long, vec_id long, score double")
-    for width, count in sorted(map(tuple, widths)):
-        blocks = -(-count // _QUERY_BLOCK)
-        same = F.size("vector") == width
-        for block in range(blocks):
-            part = asked.where(same & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).toArrow().combine_chunks()
-            if part.num_rows:
-                search = _search(_vectors(part["id"].combine_chunks(), part["vector"].combine_chunks(), width), k, seed)
-                found = found.union(rows.where(same).mapInArrow(search, found.schema))
+    shards, blocks = rows.count() // _SHARD_ROWS + 1, asked.count() // _QUERY_BLOCK + 1
+
+    def dealt(df: DataFrame, by: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        """Rows spread over their own parts, with a copy for each part of the other side."""
+        return df.select("id", "vector", F.size("vector").alias("width"), F.pmod(F.xxhash64(by), F.lit(parts)).cast("int").alias(own),
+                         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(other))
+
+    keys = ["width", "shard", "block"]
+    found = (dealt(rows, "read", "shard", shards, "block", blocks).groupBy(*keys)
+             .cogroup(dealt(asked, "id", "block", blocks, "shard", shards).groupBy(*keys))
+             .applyInArrow(_search(k, seed), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from atlasflow.session import fresh_work_path
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PRIME, _FACTOR = (1 << 31) - 1, 1_103_515_245
 #: Stands for a missing id: it is below all others.
 NO_ID = -(1 << 63)
 
@@ -62,13 +63,13 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def id_bucket(ids: np.ndarray, buckets: int) -> np.ndarray:
-    """Bucket of each row id, the same as ``id_bucket_column`` gives."""
-    return (ids ^ (ids >> 16)) % buckets
+    """Bucket of each row id, the same as ``id_bucket_column`` gives; ids in regular steps spread evenly too."""
+    return ids % _PRIME * _FACTOR % _PRIME % buckets
 
 
 def id_bucket_column(id_col: str, buckets: int):
     column = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
-    return F.pmod(column.bitwiseXOR(F.shiftright(column, 16)), F.lit(buckets)).cast("int")
+    return F.pmod(F.pmod(F.pmod(column, F.lit(_PRIME)) * _FACTOR, F.lit(_PRIME)), F.lit(buckets)).cast("int")
 
 
 def spread(lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

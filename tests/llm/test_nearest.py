@@ -1,7 +1,9 @@
 """Nearest neighbours against exact search: results for odd rows, and recall on made-up clusters."""
 
 import numpy as np
+import pytest
 
+from atlasflow.llm import nearest
 from atlasflow.llm.nearest import nearest_neighbours
 
 
@@ -15,7 +17,10 @@ def exact(rows, queries, k):
     return out
 
 
-def test_recall_on_clusters(spark):
+@pytest.mark.parametrize("block", [1 << 12, 17])
+def test_recall_on_clusters(spark, monkeypatch, block):
+    monkeypatch.setattr(nearest, "_SHARD_ROWS", 50 * block)
+    monkeypatch.setattr(nearest, "_QUERY_BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 40))
     rows = {i: (centres[i % 12] + 0.7 * rng.standard_normal(40)) for i in range(3000)}
