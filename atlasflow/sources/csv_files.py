@@ -5,27 +5,66 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atlasflow.session import path_exists
+from atlasflow.session import path_exists, written
 from atlasflow.sources.tables import require_columns, table_path
 
 
+_FORMAT = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every record after the header, read by as many tasks as the file has splits.
+
+    A line begins a record where the quotes before it in the file are even in
+    number.  Each split counts its own quotes; sums over the splits then tell
+    every split whether it begins inside a quoted field.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("n"), F.regexp_count("value", F.lit('"')).alias("quotes"))
+    own = Window.partitionBy("file", "split").orderBy("n")
+    odd = F.coalesce(F.sum("quotes").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    lines = lines.withColumn("odd", odd).withColumn("header", (F.col("split") == 0) & (F.row_number().over(own) == 1))
+    # The line at which the present record began, if the split began outside (0) or inside (1) of quotes.
+    lines = written(spark, lines.select("*", *[F.max(F.when(F.col("odd") == k, F.col("n"))).over(own).alias(f"start{k}") for k in (0, 1)]), "csv-lines")
+
+    # One row per split from here on.
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"), F.max("start0").alias("last0"), F.max("start1").alias("last1"))
+    splits = splits.withColumn("inside", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
+    splits = splits.withColumn("last", F.when(F.col("inside") == 0, F.col("last0")).otherwise(F.col("last1")))
+    splits = splits.select("file", "split", "inside", F.last("last", ignorenulls=True).over(earlier).alias("open"))
+
+    lines = lines.join(splits, ["file", "split"])
+    record = F.coalesce(F.when(F.col("inside") == 0, F.col("start0")).otherwise(F.col("start1")), F.col("open"))
+    lines = lines.select("file", "n", "value", "quotes", "header", record.alias("record"))
+    alone = (F.col("record") == F.col("n")) & (F.col("quotes") % 2 == 0)
+    # Only records with line breaks have to be put together.
+    several = lines.where(~alone).groupBy("file", "record").agg(F.max("header").alias("header"), F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("n", "value"))), lambda line: line.value), "\n").alias("value"))
+    records = lines.where(alone).select("header", "value").unionByName(several.select("header", "value")).where("NOT header")
+    return records.select(F.regexp_replace("value", "\r$", "").alias("record")).where("record <> ''")
+
+
 def read_csv_file(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame | None:
     """A UTF-8 file with a header (or a folder of such parts), all columns as text; empty fields are null.
 
-    Quoted fields may hold commas, quotes and line breaks, so one file is read
-    by one task: split large inputs into part files. None where the file is
-    missing or has no bytes; without a required column the table is empty.
+    Quoted fields may hold commas, quotes and line breaks.  Lines end with a
+    newline, with or without a carriage return.  A large file is read by many
+    tasks.  None where the file is missing or has no bytes; without a required
+    column the table is empty.
     """
     if not path_exists(spark, path):
         return None
-    rows = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    if not rows.columns:
+    columns = spark.read.option("header", True).options(**_FORMAT).csv(path).columns
+    if not columns:
         return None
-    rows = rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
+    fields = ", ".join(f"f{i} STRING" for i in range(len(columns)))
+    rows = csv_records(spark, path).select(F.from_csv("record", fields, _FORMAT).alias("r"))
+    rows = rows.select(*[F.nullif(F.col(f"r.f{i}"), F.lit("")).alias(c) for i, c in enumerate(columns)])
     return require_columns(rows, list(required)) if set(required) - set(rows.columns) else rows
 
 
