@@ -191,17 +191,6 @@ def impacts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "impact_id BIGINT, type STRING, description STRING")
 
 
-def literal_catalogs(spark: SparkSession) -> dict[str, DataFrame]:
-    """The six fixed catalogs of the warehouse, keyed by table name."""
-    return {
-        "periods": periods(spark),
-        "socioeconomic_levels": socioeconomic_levels(spark),
-        "motive_categories": motive_categories(spark),
-        "motives": motives(spark),
-        "impacts": impacts(spark),
-        "base_risks": base_risks(spark),
-    }
-
 
 def code_map(mapping: dict) -> "F.Column":
     """A literal map column from a small code table."""

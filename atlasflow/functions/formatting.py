@@ -21,9 +21,3 @@ def format_label(count, pct, thousands: bool = True) -> Column:
     p = F.col(pct) if isinstance(pct, str) else pct
     return F.concat(format_count(count, thousands), F.lit(" ("),
                     F.format_string("%.1f", p), F.lit("%)"))
-
-
-def label_case(cond: Column, when_true, when_false) -> Column:
-    a = when_true if isinstance(when_true, Column) else F.lit(when_true)
-    b = when_false if isinstance(when_false, Column) else F.lit(when_false)
-    return F.when(cond, a).otherwise(b)

@@ -32,10 +32,6 @@ def nan_to_null(c) -> Column:
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
 
 
-def trunc_to_long(c) -> Column:
-    """Truncate toward zero to a 64-bit integer (null stays null)."""
-    return _col(c).try_cast("long")
-
 
 def expand_two_digit_year(c) -> Column:
     """Two-digit survey year to a calendar year.
@@ -63,10 +59,6 @@ def round_half_even(c, digits: int = 0) -> Column:
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
-def round_half_up(c, digits: int = 0) -> Column:
-    """Round halves away from zero, as SQL ROUND does on exact decimals."""
-    return F.round(_col(c), digits)
-
 
 def safe_ratio(a, b, on_zero=0.0) -> Column:
     """a / b, or ``on_zero`` when b is 0 (null stays null)."""

@@ -19,9 +19,6 @@ def extract_tags(c, vocabulary: Sequence[str]) -> Column:
     return F.filter(terms, lambda t: label.contains(t))
 
 
-def has_tag(tags, tag: str) -> Column:
-    return F.array_contains(tags, F.lit(tag))
-
 
 def match_any_tag(tags, wanted: Sequence[str]) -> Column:
     """True when the tag array shares a term with ``wanted``."""

@@ -45,8 +45,3 @@ def shorten(c, n: int, ellipsis: str = "...") -> Column:
     """The text itself if at most n characters, else its first n plus an ellipsis."""
     col = _col(c)
     return F.when(F.length(col) > n, F.concat(F.substring(col, 1, n), F.lit(ellipsis))).otherwise(col)
-
-
-def prefix_before(c, sep: str) -> Column:
-    """The text before the first separator (all of it when absent)."""
-    return F.substring_index(_col(c), sep, 1)

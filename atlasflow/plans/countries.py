@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
-from atlasflow.functions.text import strip_ws
+from atlasflow.functions.text import normalize_text, strip_ws
 from atlasflow.plans.load import resolve_country, statistics_rows
 
 
 def _folded(c) -> F.Column:
-    return F.lower(strip_ws(c))
+    return normalize_text(c, "lower")
 
 
 def _ids_by_name(countries: DataFrame) -> DataFrame:

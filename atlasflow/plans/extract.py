@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
-from atlasflow.functions.numbers import nan_to_null, parse_number, round_half_even
+from atlasflow.functions.numbers import extract_year, nan_to_null, parse_number, round_half_even
 from atlasflow.sources.delimited import decoded_lines, file_encodings, with_named_fields
 from atlasflow.sources.paging import pages_read
 from atlasflow.sources.payloads import (
@@ -113,7 +113,7 @@ def extract_wide_indicator(indicator_wide: DataFrame, series: str = C.NET_MIGRAT
         F.col("country_name").alias("pais"),
         F.col("country_code").alias("iso"),
         round_half_even(value).cast("long").alias("migracion_neta"),
-        F.regexp_extract("_col", r"(\d{4})", 1).cast("int").alias("anio"))
+        extract_year("_col").alias("anio"))
     return out.where(F.col("migracion_neta").isNotNull())
 
 

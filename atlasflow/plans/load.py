@@ -7,7 +7,9 @@ dimensions, and each load also yields the audit rows it writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atlasflow import catalogs as C
@@ -47,26 +49,27 @@ def country_candidates(clean_countries: DataFrame, regions: DataFrame, home_name
 
 
 def accept_unique(cands: DataFrame, keys: list[str], order: str, eligible: F.Column | None = None) -> DataFrame:
-    """Adds ``_accepted``: the row is eligible and no earlier accepted row shares a key value.
+    """Insert rows in ``order`` into a table whose ``keys`` are unique; adds ``_accepted`` and ``_dup_`` and each key.
 
-    Exact for at most one key whose values repeat: rows are unique in every
-    other key except possibly the last (the appended home row), which is
-    checked against all accepted rows.  Null keys never collide.
+    A row is accepted if it is eligible and no earlier accepted row holds one of
+    its key values; nulls never collide.  The candidates are a short, bounded
+    list, as one task goes through them.
     """
-    ok = eligible if eligible is not None else F.lit(True)
-    df = cands.withColumn("_eligible", ok)
-    # Earlier eligible row with the same first key (first eligible per value wins).
-    w = Window.partitionBy(keys[0]).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    dup = F.coalesce(F.max(F.when(F.col("_eligible"), F.lit(True))).over(w), F.lit(False)) & F.col(keys[0]).isNotNull()
-    df = df.withColumn("_dup0", dup)
-    for k in keys[1:]:
-        w2 = Window.partitionBy(k).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.coalesce(F.max(F.when(F.col("_eligible") & ~F.col("_dup0"), F.lit(True))).over(w2), F.lit(False))
-        df = df.withColumn(f"_dup_{k}", prior & F.col(k).isNotNull())
-    acc = F.col("_eligible") & ~F.col("_dup0")
-    for k in keys[1:]:
-        acc = acc & ~F.col(f"_dup_{k}")
-    return df.withColumn("_accepted", acc)
+    row = F.struct(order, *keys, F.coalesce(eligible if eligible is not None else F.lit(True), F.lit(False)).alias("eligible"))
+    nothing = F.array().cast("array<string>")
+    told = "array<struct<place: long, " + ", ".join(f"dup{i}: boolean" for i in range(len(keys))) + ", accepted: boolean>>"
+
+    def insert(state, r):
+        dups = [F.coalesce(F.array_contains(state[f"held{i}"], r[k]), F.lit(False)) for i, k in enumerate(keys)]
+        accepted = r.eligible & ~reduce(F.Column.__or__, dups)
+        held = [F.when(accepted & r[k].isNotNull(), F.array_append(state[f"held{i}"], r[k])).otherwise(state[f"held{i}"]) for i, k in enumerate(keys)]
+        outcome = F.struct(r[order].cast("long").alias("place"), *[d.alias(f"dup{i}") for i, d in enumerate(dups)], accepted.alias("accepted"))
+        return F.struct(*[h.alias(f"held{i}") for i, h in enumerate(held)], F.array_append(state["told"], outcome).alias("told"))
+
+    start = F.struct(*[nothing.alias(f"held{i}") for i in range(len(keys))], F.array().cast(told).alias("told"))
+    outcomes = cands.agg(F.aggregate(F.array_sort(F.collect_list(row)), start, insert, lambda state: state["told"]).alias("told"))
+    outcomes = outcomes.select(F.inline("told")).toDF("_place", *[f"_dup_{k}" for k in keys], "_accepted")
+    return cands.join(F.broadcast(outcomes), F.col(order) == F.col("_place")).drop("_place")
 
 
 def load_countries(candidates: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def check_country_constraints(candidates: DataFrame, regions: DataFrame) -> Data
     cands = candidates.join(reg_ids, candidates["region_id"] == reg_ids["_rid"], "left")
     region_ok = F.col("region_id").isNull() | F.col("_rid").isNotNull()
     df = accept_unique(cands, ["name", "iso_code"], "position", base_ok & region_ok)
-    rules = base + [("name_unique", F.col("_dup0")), ("iso_unique", F.col("_dup_iso_code")),
+    rules = base + [("name_unique", F.col("_dup_name")), ("iso_unique", F.col("_dup_iso_code")),
                     ("region_exists", ~region_ok)]
     violations = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     return df.select("position", "name", "iso_code", violations.alias("violations"))

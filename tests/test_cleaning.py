@@ -116,3 +116,12 @@ def test_incidents(spark):
     assert rows(clean.select("first_line_id", "incident_year", "number_of_dead", "cause_of_death")) == [(3, 2015, 2, "Drowning"), (4, 2024, 0, "Unknown")]
     assert rows(CL.derive_risk_catalog(clean)) == [("Drowning", "Physical", 3)]
     assert I.incident_route_totals(clean).agg(F.sum("incidents")).first()[0] == 2
+
+
+def test_a_rejected_row_blocks_no_later_one(spark):
+    rows = [(1, "A", "x", True), (2, "B", "x", True), (3, "B", "y", True), (4, None, None, True), (5, None, "y", True), (6, "C", "z", False), (7, "C", "z", None), (8, "C", "z", True)]
+    cands = spark.createDataFrame(rows, "position INT, name STRING, iso_code STRING, fine BOOLEAN")
+    told = {r.position: (r._accepted, r._dup_name, r._dup_iso_code) for r in L.accept_unique(cands, ["name", "iso_code"], "position", F.col("fine")).collect()}
+    assert [i for i, t in told.items() if t[0]] == [1, 3, 4, 8]
+    assert told[2] == (False, False, True) and told[5] == (False, False, True) and told[6] == (False, False, False)
+    assert L.accept_unique(cands.limit(0), ["name"], "position").count() == 0

@@ -9,6 +9,7 @@ from atlasflow.plans import analyses as A
 from atlasflow.plans import countries as CO
 from atlasflow.plans import views as V
 from atlasflow.plans.lookup import lookup_records
+from atlasflow.plans.warehouse import warehouse_for
 
 TABLES = {
     "regions": ("region_id BIGINT, name STRING", [(1, "North"), (2, "South")]),
@@ -128,3 +129,10 @@ def test_stock_balance_and_profiles(spark, tables):
         (1, "Meridia", "MX", "North", 99, 0.0, 0.0, None, 4, 0), (2, "Ada", "AD", "South", 15, 0.0, 0.0, None, 1, 4),
         (3, "Bo", "BO", "Unknown", 7, 2.0, 2.0, 8, 0, 0), (4, "Caldora", "CU", "North", 0, 0.0, 0.0, None, 0, 0)]
     assert [p[1] for p in profile("DA")] == ["Ada"] and profile("%") == []
+
+
+def test_patched_views_replace_the_originals(spark, sf0001):
+    wh = warehouse_for(spark, sf0001)
+    for variant, region in (("original", "region"), ("patched", "iso_code")):
+        assert V.register_views(wh, variant) == list(V.PUBLISHED)
+        assert spark.table("vw_origin_countries").columns[1] == region
