@@ -76,6 +76,17 @@ def statistics_sources(api: DataFrame, wide: DataFrame, population: DataFrame, s
     return a.unionByName(b).unionByName(p).unionByName(s)
 
 
+def statistics_shaped(df: DataFrame) -> DataFrame:
+    """Codes and names in one form, and totals without their sign."""
+    return df.select(F.upper(strip_ws("iso")).alias("iso"), strip_ws("pais").alias("pais"),
+                     "anio", magnitude("value").alias("total_migrantes"), "fuente", "_src", "_ord")
+
+
+def first_statistics(shaped: DataFrame) -> DataFrame:
+    """The first row of each country, year and source."""
+    return dedup_keep_first(shaped, ["iso", "pais", "anio", "fuente"], ["_src", "_ord"])
+
+
 def statistics_with_shares(df: DataFrame) -> DataFrame:
     """Absolute totals and each row's share of its (year, source) total.
 
@@ -84,8 +95,7 @@ def statistics_with_shares(df: DataFrame) -> DataFrame:
     broadcast back instead of a window that would put a whole source-year
     in one task.
     """
-    shaped = df.select(F.upper(strip_ws("iso")).alias("iso"), strip_ws("pais").alias("pais"),
-                       "anio", magnitude("value").alias("total_migrantes"), "fuente", "_src", "_ord")
+    shaped = statistics_shaped(df)
     sums = shaped.groupBy("anio", "fuente").agg(F.sum("total_migrantes").alias("_sum"))
     joined = shaped.join(F.broadcast(sums), ["anio", "fuente"])
     share = F.when(F.col("_sum") == 0, F.lit(None).cast("double")).otherwise(
@@ -98,8 +108,7 @@ def harmonize_statistics(api: DataFrame, wide: DataFrame, population: DataFrame,
     """(iso, pais, anio, total_migrantes, fuente, world_percentage) from four sources."""
     sources = statistics_sources(api, wide, population, stock, home)
     rows = statistics_with_shares(sources.where(STATISTICS_KEYED).where(STATISTICS_YEARS))
-    kept = dedup_keep_first(rows, ["iso", "pais", "anio", "fuente"], ["_src", "_ord"])
-    return kept.select("iso", "pais", "anio", "total_migrantes", "fuente", "world_percentage")
+    return first_statistics(rows).select("iso", "pais", "anio", "total_migrantes", "fuente", "world_percentage")
 
 
 def clean_stock(stock: DataFrame) -> DataFrame:
@@ -146,7 +155,11 @@ def survey_validated(df: DataFrame, codebook: DataFrame) -> DataFrame:
 
 def clean_survey(decoded: DataFrame, codebook: DataFrame, years: tuple[int, int] = C.SURVEY_YEARS) -> DataFrame:
     """Distinct emigrant profiles of some departure years with the smallest response id of each."""
-    df = survey_validated(survey_in_range(survey_with_years(decoded), years), codebook)
+    return distinct_profiles(survey_with_years(decoded), codebook, years)
+
+
+def distinct_profiles(responses: DataFrame, codebook: DataFrame, years: tuple[int, int] = C.SURVEY_YEARS) -> DataFrame:
+    df = survey_validated(survey_in_range(responses, years), codebook)
     return distinct_rows(df, SURVEY_PROFILE, "first_response_id", "response_id")
 
 
@@ -161,8 +174,11 @@ def incidents_typed(raw: DataFrame) -> DataFrame:
 
 def clean_incidents(raw: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """Distinct incident rows over the sixteen columns, and ``more`` as they are, with their first line id."""
-    df = incidents_typed(raw).where(INCIDENTS_IN_RANGE)
-    return distinct_rows(df, [*INCIDENT_COLUMNS, *more], "first_line_id", "line_id")
+    return distinct_incidents(incidents_typed(raw), more)
+
+
+def distinct_incidents(typed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    return distinct_rows(typed.where(INCIDENTS_IN_RANGE), [*INCIDENT_COLUMNS, *more], "first_line_id", "line_id")
 
 
 def classify_keywords(c, rules, default) -> F.Column:

@@ -46,3 +46,19 @@ def test_audit_summary_counts_both_logs(spark, sf0001):
     assert sum(r.edit_acciones for r in rows) == edits
     assert sum(r.total_acciones for r in rows) == edits + sum(r.total_acciones for r in jobs.vw_audit_summary(spark, sf0001).collect())
     assert all((r.last_edit is None) == (r.edit_acciones == 0) for r in rows)
+
+
+def test_cleaning_report_follows_the_rows(spark, sf0001):
+    steps = {}
+    for r in jobs.cleaning_report(spark, sf0001).collect():
+        assert r.removed == r.rows_in - r.rows_out >= 0
+        steps.setdefault(r.dataset, []).append(r)
+    wanted = {"countries": (jobs.extract_country_catalog, jobs.clean_countries), "survey": (jobs.decode_survey, jobs.clean_survey),
+              "incidents": (jobs.extract_incidents, jobs.clean_incidents), "stock": (jobs.extract_migrant_stock, jobs.clean_stock),
+              "demographics": (jobs.extract_demographics_api, jobs.clean_demographics)}
+    for dataset, (extract, clean) in wanted.items():
+        rows = steps[dataset]
+        assert (rows[0].step, rows[-1].step) == ("raw", "clean")
+        assert (rows[0].rows_in, rows[-1].rows_out) == (extract(spark, sf0001).count(), clean(spark, sf0001).count())
+        assert all(a.rows_out == b.rows_in for a, b in zip(rows, rows[1:]))
+    assert steps["statistics"][-1].rows_out == jobs.harmonize_statistics(spark, sf0001).count()
