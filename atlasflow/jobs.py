@@ -575,14 +575,15 @@ def vw_audit_summary_after_edits(spark: SparkSession, source_dir: str) -> DataFr
 def _store(spark: SparkSession, source_dir: str, purpose: str) -> TableStore:
     """The warehouse stored at ``source_dir``.
 
-    A folder of raw tables is only read: the job gets a warehouse of its own
-    below the checkpoint folder, loaded when it runs first.
+    A folder of raw tables is only read: each job then gets a warehouse of its
+    own beside the session's tables, loaded when it runs first.
     """
     store = TableStore(spark, source_dir)
     if not store.latest():
-        store = TableStore(spark, work_path(spark, "warehouses", f"{build_digest(spark, source_dir)}-{purpose}"))
+        wh = _wh(spark, source_dir)
+        store = TableStore(spark, f"{wh.out_dir}/{purpose}")
         if not store.latest():
-            M.store_warehouse(_wh(spark, source_dir), store)
+            M.store_warehouse(wh, store)
     return store
 
 
