@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atlasflow.session import path_exists, written
 from atlasflow.sources.tables import require_columns, table_path
@@ -15,6 +20,32 @@ from atlasflow.sources.tables import require_columns, table_path
 _FORMAT = {"escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _record_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each line whether it is its file's first, and the line at which its record began.
+
+    ``start0`` holds if the split began outside of quotes, ``start1`` if inside.
+    A task reads the lines of a split in order, so they needn't be sorted.
+    """
+    split_of, quotes, starts = None, 0, [-1, -1]
+    for batch in batches:
+        size = batch.num_rows
+        files, splits, n, own = (batch.column(c) for c in ("file", "split", "n", "quotes"))
+        n, own, header, found = n.to_numpy(), own.to_numpy(), np.zeros(size, bool), np.full((2, size), -1)
+        other = pc.or_(*[pc.not_equal(c.slice(1), c.slice(0, max(size - 1, 0))) for c in (files, splits)])
+        bounds = [0, *(np.flatnonzero(other.to_numpy(zero_copy_only=False)) + 1), size] if size else []
+        for a, b in pairwise(bounds):
+            here = files[a].as_py(), splits[a].as_py()
+            if here != split_of:
+                split_of, quotes, starts, header[a] = here, 0, [-1, -1], here[1] == 0
+            total = quotes + np.cumsum(own[a:b])
+            odd, quotes = (total - own[a:b]) % 2, total[-1]
+            for k in (0, 1):
+                found[k, a:b] = np.maximum(np.maximum.accumulate(np.where(odd == k, n[a:b], -1)), starts[k])
+                starts[k] = found[k, b - 1]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(header), *[pa.array(f, mask=f < 0) for f in found]],
+                                         names=[*batch.schema.names, "header", "start0", "start1"])
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of every record after the header, read by as many tasks as the file has splits.
 
@@ -25,11 +56,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("n"), F.regexp_count("value", F.lit('"')).alias("quotes"))
-    own = Window.partitionBy("file", "split").orderBy("n")
-    odd = F.coalesce(F.sum("quotes").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    lines = lines.withColumn("odd", odd).withColumn("header", (F.col("split") == 0) & (F.row_number().over(own) == 1))
-    # The line at which the present record began, if the split began outside (0) or inside (1) of quotes.
-    lines = written(spark, lines.select("*", *[F.max(F.when(F.col("odd") == k, F.col("n"))).over(own).alias(f"start{k}") for k in (0, 1)]), "csv-lines")
+    schema = T.StructType([*lines.schema, T.StructField("header", T.BooleanType()), *[T.StructField(f"start{k}", T.LongType()) for k in (0, 1)]])
+    lines = written(spark, lines.mapInArrow(_record_starts, schema), "csv-lines")
 
     # One row per split from here on.
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -38,7 +66,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.withColumn("last", F.when(F.col("inside") == 0, F.col("last0")).otherwise(F.col("last1")))
     splits = splits.select("file", "split", "inside", F.last("last", ignorenulls=True).over(earlier).alias("open"))
 
-    lines = lines.join(splits, ["file", "split"])
+    lines = lines.join(F.broadcast(splits), ["file", "split"])
     record = F.coalesce(F.when(F.col("inside") == 0, F.col("start0")).otherwise(F.col("start1")), F.col("open"))
     lines = lines.select("file", "n", "value", "quotes", "header", record.alias("record"))
     alone = (F.col("record") == F.col("n")) & (F.col("quotes") % 2 == 0)

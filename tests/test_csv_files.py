@@ -41,3 +41,15 @@ def test_part_files_and_odd_files(spark, tmp_path):
     (tmp_path / "header.csv").write_text("a,b\n")
     assert read_csv_file(spark, str(tmp_path / "none.csv")) is None and read_csv_file(spark, str(tmp_path / "missing.csv")) is None
     assert read_csv_file(spark, str(tmp_path / "header.csv")).count() == 0
+
+
+def test_lines_are_not_shuffled_to_find_records(spark, tmp_path):
+    (tmp_path / "table.csv").write_text('a,b\n1,2\n3,"4\n5"\n')
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the file were large
+    try:
+        records = csv_records(spark, str(tmp_path / "table.csv"))
+        assert sorted(r.record for r in records.collect()) == ["1,2", '3,"4\n5"']
+        assert "SortMergeJoin" not in records._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
