@@ -7,6 +7,7 @@ import pytest
 
 from atlasflow.plans.countries import migration_rates
 from atlasflow.plans.extract import indicator_panel
+from atlasflow.plans import hotspots
 from atlasflow.plans.hotspots import incident_hotspots, with_place
 from atlasflow.plans.insights import refugee_age_profile, return_curves
 
@@ -60,6 +61,16 @@ def test_hotspots_like_all_pairs(spark, radius):
     assert got == {i: (len(js) - 1, sum(rows[j][1] for j in js)) for i, js in near.items()}
 
 
+def test_crowded_blocks_are_divided(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, rng.randrange(4), 35 + rng.gauss(0, 0.9), 14 + rng.gauss(0, 0.9)) for i in range(200)]
+    table = spark.createDataFrame(rows, "first_line_id BIGINT, total_dead_and_missing BIGINT, latitude DOUBLE, longitude DOUBLE")
+    whole = sorted(tuple(r) for r in incident_hotspots(table).collect())
+    monkeypatch.setattr(hotspots, "_TOGETHER", 60)
+    assert sorted(tuple(r) for r in incident_hotspots(table).collect()) == whole
+    assert len(whole) == 200 and sum(r[3] for r in whole) > 0
+
+
 def test_indicator_panel_finds_its_columns(spark):
     rows = [("1", " Ada ", "x", "AA", "SM.POP.NETM", "..", "3"), ("2", "Ada", "x", " AA", "SM.POP.NETM", "-1.5", "5"), ("2", "Ada", "x", " AA", "SM.POP.NETM", "-1.5", None),
             ("7", "Ada", "x", "AA", "SP.POP.MIDY", "nan", "9"), ("7", "Bel", "x", "", "SP.POP.MIDY", "1", "9"), ("7", "Bel", "x", "BB", "OTHER", "1", "9")]
