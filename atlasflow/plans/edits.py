@@ -312,10 +312,13 @@ def _free_after(tables: dict, gone: dict[str, DataFrame], entities: tuple) -> Da
 
 def replay_dimensions(tables: dict, named: DataFrame, gone: dict[str, DataFrame]) -> DataFrame:
     """What the edits of ``group_by_names`` do, level by level; adds the deleted rows to ``gone``."""
-    levels = []
+    spark, levels = named.sparkSession, []
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for entities in LEVELS:
         own = named.where(F.col("entity").isin(*entities)).join(_free_after(tables, gone, entities), ["entity", "row_id"], "left")
-        level = written(named.sparkSession, own.na.fill(0, ["free_after"]).groupBy("entity", "_group").applyInPandas(_replay, _REPLAY_SCHEMA), "replayed-names")
+        # The rows are few bytes but slow to replay: a fixed number of partitions keeps Spark from merging them into one task.
+        own = own.na.fill(0, ["free_after"]).repartition(tasks, "entity", "_group")
+        level = written(spark, own.groupBy("entity", "_group").applyInPandas(_replay, _REPLAY_SCHEMA), "replayed-names")
         for entity in entities:
             gone[DIMENSIONS[entity].table] = level.where((F.col("kind") == "gone") & (F.col("entity") == entity)).select("row_id", "seq")
         levels.append(level)

@@ -143,3 +143,21 @@ def test_reasons_and_ids_that_are_never_given_again(spark):
         0: ("deleted", None, None), 1: ("inserted", None, 9), 2: ("rejected", "already used by another row", None), 3: ("rejected", "unknown field", None),
         4: ("rejected", "must not be null", None), 5: ("rejected", "can't be created by an edit", None), 6: ("rejected", "value not allowed", None),
         7: ("rejected", "unknown field", None), 8: ("no_match", None, None)}
+
+
+def test_groups_of_names_are_replayed_by_many_tasks(spark, monkeypatch):
+    tasks, write = [], ED.written
+
+    def counted(session, df, name):
+        if name == "replayed-names":
+            tasks.append(df.rdd.getNumPartitions())
+        return write(session, df, name)
+
+    monkeypatch.setattr(ED, "written", counted)
+    tables = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
+    named = spark.createDataFrame([("motive", "edit", i, i, "create", f"made up {i}", f"group {i}", 0) for i in range(1, 20)],
+                                  "entity STRING, kind STRING, edit_id BIGINT, seq BIGINT, action STRING, new_value STRING, _group STRING, row_id BIGINT")
+    named = named.select("*", *[F.lit(None).cast("string").alias(c) for c in ("field", "natural_key", "name_val", "code_val")])
+    replayed = ED.replay_dimensions(tables, named, {})
+    assert replayed.where("kind = 'outcome' AND outcome = 'inserted'").count() == 19
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 2
