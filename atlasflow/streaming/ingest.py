@@ -47,7 +47,7 @@ def stream_incident_lines(spark: SparkSession, source_dir: str, work: str, max_f
     quarantined lines with their raw bytes).
     """
     def derive(landed: DataFrame) -> DataFrame:
-        rec = with_named_fields(X.incident_records(landed), X.INCIDENT_FIELDS)
+        rec = with_named_fields(X.incident_records(landed, [h for h, _ in X.INCIDENT_FIELDS]), X.INCIDENT_COLUMNS)
         return rec.select("file_name", "line_id", "line_no", "raw", F.col("n_fields").cast("int").alias("n_fields"),
                           F.col("expected").cast("int").alias("expected"), *X.INCIDENT_COLUMNS)
 

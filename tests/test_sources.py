@@ -104,3 +104,10 @@ def test_paging_rules(spark):
     read = pages_read(parse_demographic_page(df).drop("body"), ["origin_code", "asylum_code"])
     got = sorted((r["origin_code"], r["page"]) for r in read.collect())
     assert got == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1), ("d", 1), ("d", 2), ("e", 1)]
+
+
+def test_places_of_headers_are_found_once_a_file(spark):
+    from atlasflow.sources.delimited import decoded_lines, with_named_fields
+    lines = spark.createDataFrame([("f", 1, b"a, b,c"), ("f", 2, b'1,"2,x",'), ("g", 1, b"b,a"), ("g", 2, b"3")], "file_name STRING, line_no INT, raw BINARY")
+    found = with_named_fields(decoded_lines(lines, ["b", "none", "c"]), ["x", "y", "z"]).where("line_no = 2").orderBy("file_name")
+    assert [tuple(r) for r in found.select("places", "x", "y", "z").collect()] == [([2, 0, 3], "2,x", None, None), ([1, 0, 0], "3", None, None)]
