@@ -155,9 +155,9 @@ def test_groups_of_names_are_replayed_by_many_tasks(spark, monkeypatch):
 
     monkeypatch.setattr(ED, "written", counted)
     tables = {t: spark.createDataFrame([], schema) for t, schema in SCHEMAS.items()}
-    named = spark.createDataFrame([("motive", "edit", i, i, "create", f"made up {i}", f"group {i}", 0) for i in range(1, 20)],
+    named = spark.createDataFrame([(("motive", "region")[i % 2], "edit", i, i, "create", f"made up {i}", f"group {i}", 0) for i in range(1, 39)],
                                   "entity STRING, kind STRING, edit_id BIGINT, seq BIGINT, action STRING, new_value STRING, _group STRING, row_id BIGINT")
     named = named.select("*", *[F.lit(None).cast("string").alias(c) for c in ("field", "natural_key", "name_val", "code_val")])
     replayed = ED.replay_dimensions(tables, named, {})
-    assert replayed.where("kind = 'outcome' AND outcome = 'inserted'").count() == 19
+    assert replayed.where("kind = 'outcome' AND outcome = 'inserted'").count() == 38
     assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))] * 2
